@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.salary import yearly_amounts, yearly_pay
 from jobtide.operators import agency, board
 from jobtide.operators.days import daily_counts
+from jobtide.operators.dimensions import with_department
 from jobtide.operators.quantiles import exact_quantiles
 from jobtide.operators.ranking import count_offers, most_offers
 from jobtide.operators.stacking import both_feeds
@@ -57,7 +58,7 @@ def salary_by_occupation(offers: DataFrame) -> DataFrame:
 def employer_concentration(offers: DataFrame, communes: DataFrame) -> DataFrame:
     """The largest employer's share and the Herfindahl index, by department and family."""
     named = offers.dropna(subset="rome_code").where(agency.named_employer().isNotNull())
-    placed = _in_departments(named.withColumnRenamed("lieu_travail", "code_commune"), communes)
+    placed = with_department(named.withColumnRenamed("lieu_travail", "code_commune"), communes)
     employers = placed.groupBy("code_departement", _family("rome_code"), "entreprise").count()
     total = F.sum("count")
     return employers.groupBy("code_departement", "famille").agg(
@@ -72,7 +73,7 @@ def occupation_specialisation(offers: DataFrame, communes: DataFrame) -> DataFra
     """Each occupation's share of a department's offers, divided by its share in the country."""
     coded = offers.dropna(subset="rome_code").withColumnRenamed("lieu_travail", "code_commune")
     counts = materialize(
-        count_offers(_in_departments(coded, communes), "code_departement", "rome_code")
+        count_offers(with_department(coded, communes), "code_departement", "rome_code")
     )
     total = F.sum("nombre_offres")
     local_share = F.col("nombre_offres") / total.over(Window.partitionBy("code_departement"))
@@ -87,7 +88,7 @@ def top_employers(loaded: DataFrame, communes: DataFrame, top: int = 10) -> Data
     within = ["run_date", "code_departement"]
     named = loaded.where(F.col("nom_entreprise") != agency.NO_EMPLOYER)
     employers = (
-        _in_departments(named, communes)
+        with_department(named, communes)
         .groupBy(*within, "nom_entreprise")
         .agg(
             F.count("*").alias("nombre_offres"),
@@ -152,8 +153,3 @@ def _mentions(title: str, terms: Sequence[str]) -> list[Column]:
 
 def _family(occupation: str) -> Column:
     return F.substring(occupation, 1, 1).alias("famille")
-
-
-def _in_departments(offers: DataFrame, communes: DataFrame) -> DataFrame:
-    real = communes.where(F.col("code_commune") != agency.NO_COMMUNE)
-    return offers.join(real.select("code_commune", "code_departement").dropna(), "code_commune")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.parsing import postcode_number
 from jobtide.functions.text import blank_to_null
+from jobtide.operators.agency import NO_COMMUNE
 from jobtide.operators.stacking import stacked
 from jobtide.schemas import Schema, text_columns
 from jobtide.sources.literals import literal_rows
@@ -137,6 +138,12 @@ def drift(stored: Dimensions, newest_entries: DataFrame) -> DataFrame:
     )
 
 
+def with_department(offers: DataFrame, communes: DataFrame) -> DataFrame:
+    """The offers whose ``code_commune`` is a real commune in a known ``code_departement``."""
+    real = communes.where(F.col("code_commune") != NO_COMMUNE)
+    return offers.join(real.select("code_commune", "code_departement").dropna(), "code_commune")
+
+
 def _typed(entries: DataFrame, dimension: Dimension, place: Column) -> DataFrame:
     attributes = [
         (postcode_number(name) if name == "code_postal" else blank_to_null(name)).alias(name)

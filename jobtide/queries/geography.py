@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.analytics import geography
+from jobtide.analytics import basins, geography
 from jobtide.operators import board
 from jobtide.queries.inputs import Archive
 
@@ -29,3 +29,9 @@ def offers_within_reach(spark: SparkSession, archive: str, max_km: float = 20) -
 def hiring_zones(spark: SparkSession, archive: str, cells_per_degree: int = 16) -> DataFrame:
     """Connected areas of dense hiring, across commune borders."""
     return geography.hiring_zones(Archive(spark, archive).board_lines, cells_per_degree)
+
+
+def recruiting_basins(spark: SparkSession, archive: str) -> DataFrame:
+    """The communes divided into basins in which the same employers recruit."""
+    tables = Archive(spark, archive)
+    return basins.recruiting_basins(tables.agency_lines, tables.communes)
