@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import computed_once
 from jobtide.functions.parsing import leading_date
 from jobtide.functions.places import postal_area
 from jobtide.functions.salary import yearly_amounts
-from jobtide.functions.text import short_or_digest, simplified
+from jobtide.functions.text import simplified
 from jobtide.operators import agency, board, postcodes
+from jobtide.operators.skew import never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.schemas import UNIFIED_OFFER
 
@@ -66,10 +68,10 @@ def unified_offers(
 
 
 def with_vacancy_key(offers: DataFrame) -> DataFrame:
-    """Unified offers with a key for their title, employer and postal area; null if one is missing."""
-    area, separator = postal_area(F.col("code_postal")), F.lit(" ")
-    key = F.concat(simplified("titre"), separator, simplified("entreprise"), separator, area)
-    return offers.withColumn("vacancy", key).withColumn("vacancy", short_or_digest("vacancy"))
+    """Unified offers with a key for title, employer and postal area; null if one is missing."""
+    area, space = postal_area(F.col("code_postal")), F.lit(" ")
+    text = F.concat(simplified("titre"), space, simplified("entreprise"), space, area)
+    return offers.withColumn("vacancy", computed_once(text))
 
 
 def matches(keyed: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
@@ -88,7 +90,8 @@ def matches(keyed: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
         .withColumn("date_creation", F.date_sub("date_creation", "days_apart"))
         .select("vacancy", "date_creation", F.col("offer_id").alias("board_offer_id"), "days_apart")
     )
-    return from_agency.join(from_board, ["vacancy", "date_creation"]).drop("vacancy")
+    pairs = from_agency.join(never_broadcast(from_board), ["vacancy", "date_creation"])
+    return pairs.drop("vacancy")
 
 
 def coverage_by_area(keyed: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:

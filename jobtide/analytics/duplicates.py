@@ -7,7 +7,7 @@ from jobtide.functions.text import fingerprint, simplified
 from jobtide.operators import agency
 from jobtide.operators.components import links_within, with_component
 from jobtide.operators.skew import with_group_totals
-from jobtide.operators.spelling import with_gap_patterns
+from jobtide.operators.spelling import one_edit_links
 from jobtide.session import materialize
 
 
@@ -53,8 +53,7 @@ def employer_name_groups(lines: DataFrame, min_length: int = 8) -> DataFrame:
         .withColumn("form", F.ifnull("letters", "entreprise"))
     )
     comparable = workplaces.where(F.char_length("letters") >= min_length).select("form", "commune")
-    patterns = with_gap_patterns(comparable.dropna().distinct(), "form")
-    links = links_within(patterns, ["commune", "pattern"], "form")
+    links = one_edit_links(comparable.dropna().distinct(), "form", within="commune")
     names = workplaces.groupBy("entreprise", "form").agg(F.sum("count").alias("offers"))
     groups = with_group_totals(
         with_component(names, "form", links, "group_id"),

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import computed_once
 from jobtide.functions.geo import on_globe
 from jobtide.functions.parsing import decimal_number, postcode_number
 from jobtide.operators import board, postcodes
 from jobtide.operators.components import with_component
 from jobtide.operators.days import last_run_date
 from jobtide.operators.proximity import sites_within
-from jobtide.operators.skew import with_group_totals
+from jobtide.operators.skew import spread, with_group_totals
 from jobtide.operators.spelling import within_edits
 from jobtide.session import materialize
 
@@ -23,8 +24,9 @@ def spelling_suggestions(cleaned: DataFrame, directory: DataFrame, edits: int =
         postcodes.with_tolerant_key(cleaned.groupBy("lieu").count())
         .groupBy("place_key")
         .agg(F.sum("count").alias("offer_rows"))
+        .where(F.col("place_key") != "")
         .join(known, "place_key", "left_anti")
-    ).dropna()
+    )
     entries = known.withColumnRenamed("place_key", "suggestion")
     closest = (
         within_edits(unmatched.select("place_key"), "place_key", entries, "suggestion", edits)
@@ -38,8 +40,9 @@ def spelling_suggestions(cleaned: DataFrame, directory: DataFrame, edits: int =
 
 def located_offers(lines: DataFrame) -> DataFrame:
     """Each board offer that has usable coordinates, once."""
-    position = (decimal_number(name).alias(name) for name in _POSITION)
-    return _on_globe(board.distinct_offers(lines, *position))
+    position = F.struct(*(decimal_number(name).alias(name) for name in _POSITION))
+    offers = board.distinct_offers(lines, *_POSITION).withColumn("at", computed_once(position))
+    return _on_globe(offers.select("offer_id", "last_seen", "at.*"))
 
 
 def nearest_postcode(lines: DataFrame, directory: DataFrame, max_km: float = 20) -> DataFrame:
@@ -50,7 +53,7 @@ def nearest_postcode(lines: DataFrame, directory: DataFrame, max_km: float = 20)
         .agg(F.min(postcode_number("code_postal")).alias("code_postal"))
         .dropna()
     )
-    offers = located_offers(lines).select("offer_id", *_POSITION)
+    offers = spread(located_offers(lines).select("offer_id", *_POSITION), "offer_id")
     nearest = (
         sites_within(offers, sites, max_km, keep_lone_points=True)
         .groupBy("offer_id")
@@ -76,7 +79,7 @@ def offers_within_reach(lines: DataFrame, directory: DataFrame, max_km: float =
     point = F.when(repeatable, F.struct(*_POSITION)).alias("point")
     counts = ("nombre_offres", "online_offers")
     reached = (
-        sites_within(points, sites, max_km)
+        sites_within(spread(points, *_POSITION), sites, max_km)
         .groupBy("code_commune", "centres", point)
         .agg(*(F.when(repeatable, F.max(n)).otherwise(F.sum(n)).alias(n) for n in counts))
     )

@@ -12,6 +12,7 @@ from jobtide.operators.days import daily_counts
 from jobtide.operators.dimensions import with_department
 from jobtide.operators.quantiles import exact_quantiles
 from jobtide.operators.ranking import count_offers, most_offers
+from jobtide.operators.skew import spread
 from jobtide.operators.stacking import both_feeds
 from jobtide.session import materialize
 
@@ -112,7 +113,8 @@ def demand_cube(loaded: DataFrame, communes: DataFrame) -> DataFrame:
         .count()
     )
     subsets = [["run_date", *kept] for size in range(4) for kept in combinations(attributes, size)]
-    cube = finest.groupingSets(subsets, "run_date", *attributes).agg(
+    groups = spread(finest, *finest.columns).groupingSets(subsets, "run_date", *attributes)
+    cube = groups.agg(
         F.grouping_id().cast("int").alias("subtotal"),
         F.sum("count").alias("nombre_offres"),
         F.count_distinct("employer").alias("employers"),
@@ -129,8 +131,8 @@ def keyword_demand(
     """
     terms = list(dict.fromkeys(terms))
     counts = both_feeds(
-        agency.clean_columns(agency_lines, *_mentions("intitule", terms)),
-        board.clean_columns(board_lines, *_mentions("titre", terms)),
+        agency.clean(agency_lines, _mentions("intitule", terms)),
+        board.clean(board_lines, _mentions("titre", terms)),
     )
     patterns = counts.groupBy("feed", "run_date", "in_title", "in_description").count()
     per_term = patterns.select("*", F.posexplode(F.lit(terms)).alias("term_no", "term"))

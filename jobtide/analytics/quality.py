@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.places import place_key
-from jobtide.functions.text import blank_to_null, short_or_digest
-from jobtide.operators import agency, board
+from jobtide.functions.text import blank_to_null, fingerprint
+from jobtide.operators import agency, board, postcodes
 from jobtide.operators.days import daily_counts, every_run_date
 from jobtide.operators.dimensions import CONTRACT, INDUSTRY, OCCUPATION, Dimensions
 from jobtide.operators.identity import once_per_day
@@ -99,7 +98,7 @@ def column_profile(agency_lines: DataFrame, board_lines: DataFrame) -> DataFrame
     return cells.groupBy("feed", "run_date", "field_name").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.isnull("value")).alias("missing_rows"),
-        F.count_distinct(short_or_digest("value")).alias("distinct_values"),
+        F.count_distinct(F.when(F.isnotnull("value"), fingerprint("value"))).alias("distinct_values"),
         F.max(F.char_length("value")).alias("max_length"),
     )
 
@@ -115,8 +114,8 @@ def volume_alerts(
 
     ``alert`` marks a count below ``min_share`` of a median that is at least ``min_usual``.
     """
-    contracts = agency.clean_columns(agency_lines, F.col("type_contrat").alias("segment"))
-    sectors = board.clean_columns(board_lines, F.col("secteur").alias("segment"))
+    contracts = agency.clean(agency_lines, [F.col("type_contrat").alias("segment")])
+    sectors = board.clean(board_lines, [F.col("secteur").alias("segment")])
     counts = both_feeds(
         daily_counts(contracts, "segment", every_run_date(agency_lines)),
         daily_counts(sectors, "segment", every_run_date(board_lines)),
@@ -130,5 +129,5 @@ def volume_alerts(
 
 def _with_lookup_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     matches = lookup.groupBy("place_key").agg(F.count("*").alias("lookup_rows"))
-    keyed = rows.withColumn("place_key", place_key("lieu"))
+    keyed = postcodes.with_place_key(rows)
     return keyed.join(matches, "place_key", "left").fillna({"lookup_rows": 0})

@@ -17,8 +17,6 @@ _OFFER_SKETCH_BITS = 16
 # The rank of an estimated quantile is off by one row in this many at most.
 _QUANTILE_ACCURACY = 1000
 
-DAILY_SUMMARY = {"feed": "string", "sketch": "binary"}
-
 
 def distinct_employers(agency_lines: DataFrame) -> DataFrame:
     """About how many different employers recruit in each commune, and in all of them."""
@@ -37,7 +35,7 @@ def distinct_employers(agency_lines: DataFrame) -> DataFrame:
 def daily_summaries(agency_lines: DataFrame, board_lines: DataFrame) -> DataFrame:
     """One sketch of the offers of each feed and day; null for a day with only stray lines."""
     days = sightings(agency_lines, board_lines).groupBy("feed", "run_date")
-    sketches = days.agg(F.hll_sketch_agg("fingerprint", _OFFER_SKETCH_BITS).alias("sketch"))
+    sketches = days.agg(F.hll_sketch_agg("fingerprint.high", _OFFER_SKETCH_BITS).alias("sketch"))
     return feed_days(agency_lines, board_lines).join(sketches, ["feed", "run_date"], "left")
 
 

@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import Text, blank_to_null, squeeze_spaces
+from jobtide.functions.text import Text, squeeze_spaces
 
 # Characters with an ASCII spelling that Unicode decomposition does not give.
 _SPELLED_OUT = {"œ": "oe", "æ": "ae", "ß": "ss", "’": "'"}
@@ -47,8 +47,7 @@ def place_key(location: Text) -> Column:
 
 def tolerant_key(name: Text) -> Column:
     """A key for both sides of a match that ignores case, accents, apostrophes and spacing."""
-    words = squeeze_spaces(_separate_words(fold_to_ascii(F.lower(name))))
-    return blank_to_null(_shorten_saint(words))
+    return _shorten_saint(squeeze_spaces(_separate_words(fold_to_ascii(F.lower(name)))))
 
 
 def postal_area(postcode: Column) -> Column:
@@ -61,4 +60,5 @@ def _shorten_saint(text: Column) -> Column:
 
 
 def _separate_words(text: Column) -> Column:
-    return F.translate(text, "-'", "  ")
+    space = F.lit(" ")
+    return F.replace(F.replace(text, F.lit("-"), space), F.lit("'"), space)

@@ -16,6 +16,11 @@ def blank_to_null(text: Text) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def longer_than(text: Text, code_points: int) -> Column:
+    """Whether a text exceeds a length. Code points are counted only if the bytes exceed it."""
+    return (F.octet_length(text) > code_points) & (F.char_length(text) > code_points)
+
+
 def squeeze_spaces(text: Text) -> Column:
     """Runs of spaces made one, and outer spaces removed."""
     return F.trim(F.regexp_replace(text, " {2,}", " "))
@@ -38,17 +43,11 @@ def mentions(texts: Iterable[Text], terms: Iterable[str]) -> Column:
 
 
 def fingerprint(*texts: Text) -> Column:
-    """32 bytes that stand for a combination of texts, with null equal to empty text.
+    """128 bits that stand for a combination of whole texts, with null equal to empty text.
 
-    Grouping on this SHA-256 digest instead of on whole offers keeps descriptions out of a shuffle.
-    Each text is preceded by its length, so no choice of characters can move a border between two.
+    Grouping on them instead of on the texts keeps descriptions out of a shuffle. They are two
+    differently seeded xxHash64 values: among a trillion different offers, the chance that any two
+    share both is about 1e-15. Each text is hashed by itself, so borders between texts count.
     """
     filled = [F.ifnull(text, F.lit("")) for text in texts]
-    pieces = [piece for text in filled for piece in (F.octet_length(text), text)]
-    return F.unhex(F.sha2(F.concat_ws(":", *pieces), 256))
-
-
-def short_or_digest(text: Text) -> Column:
-    """At most 32 bytes that stand for one text: the text itself if shorter, else its digest."""
-    is_short = F.octet_length(text) < 32
-    return F.when(is_short, F.encode(text, "UTF-8")).otherwise(F.unhex(F.sha2(text, 256)))
+    return F.struct(*(F.xxhash64(F.lit(half), *filled).alias(half) for half in ("high", "low")))

@@ -1,13 +1,16 @@
 """Themes of tasks and skills, discovered in the descriptions instead of listed by hand.
 
-Most of a description is boilerplate. So stock sentences and widespread words are removed first, and
-offers are then clustered by the direction of their remaining words.
+Most of a description is boilerplate, so stock sentences and widespread words are removed first.
+Offers are then split into many clusters by their remaining words, which gives small trades a chance
+beside large ones, and clusters that say much the same are joined into one theme.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.models.tokens import words
@@ -16,7 +19,7 @@ from jobtide.operators.stacking import both_feeds
 from jobtide.session import materialize
 from jobtide.sources.literals import literal_rows
 
-THEMES = 20
+CLUSTERS = 48
 NO_THEME = 0
 TERMS_SHOWN = 8
 
@@ -24,20 +27,27 @@ TERMS_SHOWN = 8
 STOCK_SENTENCE_SHARE = 0.02
 COMMON_WORD_SHARE = 0.08
 
+# Clusters are one theme if the cosine between their centres is at least this.
+SAME_THEME = 0.4
+
 _MIN_OFFERS = 3
 _MAX_STOCK_SENTENCES = 1000
 _MAX_VOCABULARY = 20_000
-_MAX_ITERATIONS = 12
+_MAX_ITERATIONS = 8
+
+_THEMES = {"cluster": "int", "theme_id": "int", "top_terms": "string"}
 
 
-def skill_themes(agency_lines: DataFrame, board_lines: DataFrame, count: int = THEMES) -> DataFrame:
-    """Up to ``count`` themes with their leading terms and their number of offers in each feed.
+def skill_themes(
+    agency_lines: DataFrame, board_lines: DataFrame, clusters: int = CLUSTERS
+) -> DataFrame:
+    """The themes with their leading terms and their number of offers in each feed.
 
     Every offer counts once. Those without a telling word fall under ``NO_THEME``.
     """
     feed = F.col("feed")
     return (
-        offer_themes(agency_lines, board_lines, count)
+        offer_themes(agency_lines, board_lines, clusters)
         .groupBy("theme_id", "top_terms")
         .agg(
             F.count("*").alias("nombre_offres"),
@@ -47,59 +57,65 @@ def skill_themes(agency_lines: DataFrame, board_lines: DataFrame, count: int = T
     )
 
 
-def offer_themes(agency_lines: DataFrame, board_lines: DataFrame, count: int = THEMES) -> DataFrame:
+def offer_themes(
+    agency_lines: DataFrame, board_lines: DataFrame, clusters: int = CLUSTERS
+) -> DataFrame:
     """``feed``, ``offer_id``, ``theme_id`` and the theme's ``top_terms`` for every offer."""
     texts = both_feeds(
         agency.distinct_offers(agency_lines, "description"),
         board.distinct_offers(board_lines, "description"),
     )
-    sentences = F.array_distinct(F.split("description", r"[.!?…]\s+|[.!?…]$|\n"))
-    offers = materialize(texts.select("feed", "offer_id", sentences.alias("sentences")))
-    total = offers.count()
-    offers = materialize(_without_stock_sentences(offers, total))
-    vocabulary = _telling_words(offers, total)
-    is_telling = F.exists("tokens", lambda word: word.isin(vocabulary))
-    plain = offers.where(~is_telling).select(
-        "feed",
-        "offer_id",
-        F.lit(NO_THEME).alias("theme_id"),
-        F.lit(None).cast("string").alias("top_terms"),
+    texts = materialize(texts.select("feed", "offer_id", "description"))
+    total = texts.count()
+    offers = materialize(texts.select("feed", "offer_id", _own_words(texts, total).alias("tokens")))
+    counter = CountVectorizer(
+        inputCol="tokens",
+        outputCol="counts",
+        minDF=_MIN_OFFERS,
+        maxDF=max(total * COMMON_WORD_SHARE, _MIN_OFFERS),
+        vocabSize=_MAX_VOCABULARY,
+    ).fit(offers)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(offers))
+    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
+    if vocabulary := counter.vocabulary:
+        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=1)
+        model = k_means.fit(vectors.where(is_telling))
+        vectors, themes = model.transform(vectors), _themes(model.clusterCenters(), vocabulary)
+    else:
+        vectors, themes = vectors.withColumn("prediction", F.lit(0)), []
+    return (
+        vectors.withColumn("cluster", F.when(is_telling, F.col("prediction")))
+        .join(literal_rows(offers.sparkSession, _THEMES, themes), "cluster", "left")
+        .select("feed", "offer_id", "theme_id", "top_terms")
+        .fillna({"theme_id": NO_THEME})
     )
-    if not vocabulary:
-        return plain
-    return plain.union(_clustered(offers.where(is_telling), vocabulary, count).select(plain.columns))
 
 
-def _without_stock_sentences(offers: DataFrame, total: int) -> DataFrame:
-    """The offers with the words of their own sentences as ``tokens``."""
-    frequent = offers.select(F.explode("sentences").alias("sentence")).agg(
+def _own_words(texts: DataFrame, total: int) -> Column:
+    """The words of a description outside the sentences that many of the texts share."""
+    sentences = F.split("description", r"[.!?…\n]\s*")
+    frequent = texts.select(F.explode(F.array_distinct(sentences)).alias("sentence")).agg(
         F.expr(f"approx_top_k(sentence, {_MAX_STOCK_SENTENCES})")
     )
     least = max(total * STOCK_SENTENCE_SHARE, _MIN_OFFERS)
-    stock = [sentence for sentence, uses in frequent.first()[0] if uses > least]
-    own = F.array_join(F.filter("sentences", lambda sentence: ~sentence.isin(stock)), " ")
-    return offers.select("feed", "offer_id", words(own, min_length=3).alias("tokens"))
-
-
-def _telling_words(offers: DataFrame, total: int) -> list[str]:
-    """The most used of the words that are neither rare nor common."""
-    uses = offers.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    telling = uses.where(F.col("count").between(_MIN_OFFERS, total * COMMON_WORD_SHARE))
-    return [row["word"] for row in telling.orderBy(F.desc("count"), "word").take(_MAX_VOCABULARY)]
-
-
-def _clustered(offers: DataFrame, vocabulary: list[str], count: int) -> DataFrame:
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts").transform(offers)
-    directions = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=count, maxIter=_MAX_ITERATIONS, seed=1).fit(directions)
-
-    def leading_terms(centre: np.ndarray) -> str:
-        leading = np.argsort(-centre, kind="stable")[:TERMS_SHOWN]
-        return ", ".join(vocabulary[place] for place in leading if centre[place] > 0)
-
-    themes = literal_rows(
-        offers.sparkSession,
-        {"prediction": "int", "theme_id": "int", "top_terms": "string"},
-        ((no, no + 1, leading_terms(centre)) for no, centre in enumerate(model.clusterCenters())),
-    )
-    return model.transform(directions).join(themes, "prediction")
+    stock = [sentence for sentence, offers in frequent.first()[0] if offers > least]
+    own = F.filter(sentences, lambda sentence: ~sentence.isin(stock))
+    return words(F.array_join(own, " "), min_length=3)
+
+
+def _themes(centres: list[np.ndarray], vocabulary: list[str]) -> Iterator[tuple[int, int, str]]:
+    """Each cluster with its theme's id and terms. The two closest are joined until none are."""
+    groups, sums = [[cluster] for cluster in range(len(centres))], np.array(centres)
+    while True:
+        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        cosines = np.triu(directions @ directions.T, 1)
+        if cosines.max() < SAME_THEME:
+            break
+        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
+        groups[kept] += groups.pop(absorbed)
+        sums[kept] += sums[absorbed]
+        sums = np.delete(sums, absorbed, axis=0)
+    for theme_id, (group, weights) in enumerate(zip(groups, sums, strict=True), NO_THEME + 1):
+        leading = np.argsort(-weights, kind="stable")[:TERMS_SHOWN]
+        terms = ", ".join(vocabulary[word] for word in leading if weights[word] > 0)
+        yield from ((cluster, theme_id, terms) for cluster in group)

@@ -1,6 +1,6 @@
 """The employment agency's offers, from search responses to rows of the offer table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.parsing import leading_date
 from jobtide.functions.salary import salary_text
-from jobtide.functions.text import any_of, blank_to_null, fingerprint, mentions
+from jobtide.functions.text import any_of, blank_to_null, fingerprint, longer_than, mentions
 from jobtide.operators import identity, paging
+from jobtide.operators.identity import Columns
 from jobtide.schemas import AGENCY_OFFER, AGENCY_TABLE
 
 SERVICE = paging.SearchService(
@@ -103,16 +104,12 @@ def filled(lines: DataFrame) -> DataFrame:
     return identified(lines).fillna(DEFAULTS)
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """Each day's distinct offers, with defaults filled in.
+def clean(lines: DataFrame, columns: Columns = tuple(AGENCY_OFFER)) -> DataFrame:
+    """Each day's distinct offers with defaults filled in: ``run_date`` and the given columns.
 
-    Filling comes second, so offers that differ only in a null against its default both stay.
+    Offers that differ only in a null against its default both stay. Asking for fewer columns gives
+    the same number of rows, for a smaller shuffle.
     """
-    return identified(lines).select("run_date", *AGENCY_OFFER).distinct().fillna(DEFAULTS)
-
-
-def clean_columns(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """``clean(lines).select("run_date", *columns)`` without shuffling the other columns."""
     return identity.once_per_day(filled(lines), columns)
 
 
@@ -131,14 +128,12 @@ def valid_rows(cleaned: DataFrame) -> DataFrame:
     return _as_table_rows(cleaned.where(is_valid()))
 
 
-def load(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
-    """The rows of the offer table: valid ones in known communes."""
-    return valid_rows(cleaned).join(communes, "code_commune", "left_semi")
-
-
-def load_columns(lines: DataFrame, communes: DataFrame, *columns: Column | str) -> DataFrame:
-    """``load(clean(lines), communes).select("run_date", *columns)``, shuffling only those."""
-    return identity.once_per_day(load(filled(lines), communes), columns)
+def loaded(
+    lines: DataFrame, communes: DataFrame, columns: Sequence[str] = tuple(AGENCY_TABLE)
+) -> DataFrame:
+    """What cleaning and loading make of raw lines: ``run_date`` and the given table columns."""
+    offers = identity.once_per_day(valid_rows(filled(lines)), sorted({"code_commune", *columns}))
+    return offers.join(_codes(communes), "code_commune").select("run_date", *columns)
 
 
 def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
@@ -149,7 +144,7 @@ def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
     rejected = F.col("reasons").isNotNull()
     checked = cleaned.withColumn("reasons", blank_to_null(_reasons()))
     rows = _as_table_rows(checked.withColumn("date_text", F.when(rejected, F.col("date_creation"))))
-    known = communes.select("code_commune", F.lit(True).alias("known"))
+    known = _codes(communes).withColumn("known", F.lit(True))
     outcome = F.when(rejected, REJECTED).when(F.col("known"), LOADED).otherwise(HELD_BACK)
     return rows.join(known, "code_commune", "left").withColumn("outcome", outcome).drop("known")
 
@@ -183,6 +178,10 @@ def is_valid() -> Column:
     return ~any_of(_faults().values())
 
 
+def _codes(communes: DataFrame) -> DataFrame:
+    return communes.select("code_commune").distinct()
+
+
 def _as_table_rows(rows: DataFrame) -> DataFrame:
     typed = rows.withColumn("date_creation", leading_date("date_creation"))
     return typed.withColumnsRenamed(TABLE_NAMES)
@@ -196,7 +195,7 @@ def _identified_columns() -> dict[str, Column]:
 
 @cache
 def _faults() -> dict[str, Column]:
-    too_long = {name: F.char_length(name) > limit for name, limit in MAX_LENGTHS.items()}
+    too_long = {name: longer_than(name, limit) for name, limit in MAX_LENGTHS.items()}
     unreadable = F.col("date_creation").isNotNull() & leading_date("date_creation").isNull()
     return too_long | {"date_creation": unreadable}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.parsing import decimal_number, leading_date
 from jobtide.functions.text import any_of, blank_to_null, fingerprint
 from jobtide.operators import identity, paging
+from jobtide.operators.identity import Columns
 from jobtide.schemas import BOARD_OFFER
 
 SERVICE = paging.SearchService(
@@ -91,17 +92,11 @@ def recoded(offers: DataFrame) -> DataFrame:
     return offers.withColumns(_cleaned_columns())
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """Each day's distinct offers, recoded and typed.
+def clean(lines: DataFrame, columns: Columns = CLEANED_COLUMNS) -> DataFrame:
+    """Each day's distinct offers, recoded and typed: ``run_date`` and the given columns.
 
-    Offers that differ only in what is dropped afterwards, such as coordinates, all stay.
+    Offers that differ only in what is not returned, such as coordinates, all stay.
     """
-    distinct = offer_lines(lines).select("run_date", *BOARD_OFFER).distinct()
-    return recoded(distinct).select("run_date", *CLEANED_COLUMNS)
-
-
-def clean_columns(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """``clean(lines).select("run_date", *columns)`` without shuffling the other columns."""
     return identity.once_per_day(recoded(offer_lines(lines)), columns)
 
 

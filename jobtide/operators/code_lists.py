@@ -1,9 +1,12 @@
 """Entries of the downloaded code lists and of the board's category list."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.documents import json_array
+from jobtide.functions.evaluation import computed_once
 from jobtide.functions.text import blank_to_null
 from jobtide.operators.dimensions import COMMUNE, DIMENSIONS
 
@@ -29,16 +32,27 @@ def newest_entries(downloads: DataFrame) -> DataFrame:
 
 
 def _parsed(downloads: DataFrame) -> DataFrame:
+    return downloads.withColumn("entries", computed_once(_body_entries()))
+
+
+def _exploded(downloads: DataFrame) -> DataFrame:
+    numbered = F.posexplode("entries").alias("entry_no", "entry")
+    return downloads.select("download_id", "fetched_at", "list_name", numbered).select(
+        "download_id", "fetched_at", F.col("entry_no").cast("bigint"), "list_name", *_entry_fields()
+    )
+
+
+@cache
+def _body_entries() -> Column:
     name = F.col("list_name")
     code_list = json_array("body", _ENTRY_TYPE)
     categories = json_array("body", _ENTRY_TYPE, "results")
     is_code_list = name.isin([dimension.name for dimension in DIMENSIONS])
-    parsed = F.when(is_code_list, code_list).when(name == CATEGORIES, categories)
-    # Behind a generator, later filters cannot be pushed down and parse each body again.
-    return downloads.withColumn("entries", F.explode(F.array(parsed)))
+    return F.when(is_code_list, code_list).when(name == CATEGORIES, categories)
 
 
-def _exploded(downloads: DataFrame) -> DataFrame:
+@cache
+def _entry_fields() -> list[Column]:
     entry = F.col("entry")
     is_category = F.col("list_name") == CATEGORIES
     is_commune = F.col("list_name") == COMMUNE.name
@@ -48,11 +62,4 @@ def _exploded(downloads: DataFrame) -> DataFrame:
         "code_postal": F.when(is_commune, entry["codePostal"]),
         "code_departement": F.when(is_commune, entry["codeDepartement"]),
     }
-    numbered = F.posexplode("entries").alias("entry_no", "entry")
-    return downloads.select("download_id", "fetched_at", "list_name", numbered).select(
-        "download_id",
-        "fetched_at",
-        F.col("entry_no").cast("bigint").alias("entry_no"),
-        "list_name",
-        *(blank_to_null(value).alias(name) for name, value in values.items()),
-    )
+    return [blank_to_null(value).alias(name) for name, value in values.items()]

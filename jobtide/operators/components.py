@@ -8,7 +8,7 @@ length of its chains, and no pass adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.skew import with_group_totals
+from jobtide.operators.skew import never_broadcast, with_group_totals
 from jobtide.session import materialize
 
 
@@ -21,7 +21,7 @@ def links_within(members: DataFrame, keys: list[str], node: str) -> DataFrame:
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """The nodes with ``name``, the lowest node of their component. ``links`` has two columns."""
     lowest = _stars(links).toDF(node, name)
-    return nodes.join(lowest, node, "left").withColumn(name, F.ifnull(name, node))
+    return nodes.join(never_broadcast(lowest), node, "left").withColumn(name, F.ifnull(name, node))
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _stars(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high != low").distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 

@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def once_per_day(lines: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+
+def once_per_day(lines: DataFrame, columns: Columns) -> DataFrame:
     """``run_date`` and some columns, once for each offer and day on which it was collected."""
     return lines.select("run_date", "fingerprint", *columns).distinct().drop("fingerprint")
 
 
-def once_overall(lines: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+def once_overall(lines: DataFrame, columns: Columns) -> DataFrame:
     """Some columns once for each offer, with ``offer_id``, ``first_seen`` and ``last_seen``.
 
     An offer's id is the lowest id among its lines.

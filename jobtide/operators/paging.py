@@ -7,11 +7,13 @@ a slice's rows meet, so no task holds more of a slice than the service's page ca
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.documents import json_array
+from jobtide.functions.evaluation import computed_once
 
 NO_CONTENT = 204
 
@@ -42,8 +44,7 @@ class SearchService:
 
 def kept_offers(responses: DataFrame, service: SearchService, offer_type: str) -> DataFrame:
     """``run_date`` and an ``offer`` of the given type for each result on a kept page."""
-    # Behind a generator, the filter cannot be pushed down and parse each body a second time.
-    parsed = F.explode(F.array(_results(service, offer_type)))
+    parsed = computed_once(_results(service, offer_type))
     pages = (
         responses.where(F.col("page_no").between(1, service.max_pages))
         .select(*service.response_columns, parsed.alias("results"))
@@ -104,6 +105,7 @@ def _pages_by_slice(attempts: DataFrame, service: SearchService) -> DataFrame:
     )
 
 
+@cache
 def _results(service: SearchService, offer_type: str) -> Column:
     """A good attempt's results. The status plays no role: 200 also comes with cut-off bodies."""
     results = json_array("body", offer_type, service.results_key)

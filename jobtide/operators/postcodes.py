@@ -7,6 +7,7 @@ and otherwise splits the partitions of frequent places.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import computed_once
 from jobtide.functions.parsing import postcode_number
 from jobtide.functions.places import place_key, tolerant_key, town
 from jobtide.functions.text import blank_to_null
@@ -22,44 +23,52 @@ UNMATCHED = "unmatched"
 
 def lookup(directory: DataFrame) -> DataFrame:
     """``place_key`` and ``code_postal`` for each distinct name and postcode text."""
-    pairs = directory.select(
-        blank_to_null(F.lower("nom_de_la_commune")).alias("place_key"),
+    pairs = directory.where(F.col("nom_de_la_commune") != "").select(
+        F.lower("nom_de_la_commune").alias("place_key"),
         blank_to_null("code_postal").alias("code_postal"),
     )
-    named = pairs.dropna(subset="place_key").distinct()
-    numbered = named.withColumn("code_postal", postcode_number("code_postal"))
+    numbered = pairs.distinct().withColumn("code_postal", postcode_number("code_postal"))
     return numbered.unionByName(_whole_cities(directory))
 
 
+def with_place_key(offers: DataFrame) -> DataFrame:
+    """The offers with the ``place_key`` of their ``lieu``."""
+    return offers.withColumn("place_key", computed_once(place_key("lieu")))
+
+
 def with_every_postcode(offers: DataFrame, postcodes: DataFrame) -> DataFrame:
     """One row for each offer and each row of a ``lookup`` for its ``lieu``.
 
     A name with several postcodes multiplies its offers, and one with none loses them.
     """
-    keyed = offers.withColumn("place_key", place_key("lieu"))
-    return keyed.join(postcodes, "place_key").drop("place_key")
+    return with_place_key(offers).join(postcodes, "place_key").drop("place_key")
 
 
 def triage(offers: DataFrame, postcodes: DataFrame) -> DataFrame:
     """The rows of ``with_every_postcode`` and the offers it loses, told apart by ``outcome``."""
-    keyed = offers.withColumn("place_key", place_key("lieu"))
-    matched = keyed.join(postcodes.withColumn("outcome", F.lit(LOADED)), "place_key", "left")
-    return matched.fillna({"outcome": UNMATCHED}).drop("place_key")
+    found = postcodes.withColumn("outcome", F.lit(LOADED))
+    rows = with_place_key(offers).join(found, "place_key", "left").drop("place_key")
+    return rows.fillna({"outcome": UNMATCHED})
 
 
 def tolerant_lookup(directory: DataFrame) -> DataFrame:
     """The lowest ``code_postal`` for each tolerant ``place_key`` of the directory."""
     entries = directory.select(
-        tolerant_key("nom_de_la_commune").alias("place_key"),
+        computed_once(tolerant_key("nom_de_la_commune")).alias("place_key"),
         postcode_number("code_postal").alias("code_postal"),
     )
-    keys = entries.unionByName(_whole_cities(directory)).groupBy("place_key")
-    return keys.agg(F.min("code_postal").alias("code_postal")).dropna()
+    return (
+        entries.where(F.col("place_key") != "")
+        .unionByName(_whole_cities(directory))
+        .groupBy("place_key")
+        .agg(F.min("code_postal").alias("code_postal"))
+        .dropna()
+    )
 
 
 def with_tolerant_key(offers: DataFrame) -> DataFrame:
     """The offers with the tolerant ``place_key`` of their ``lieu``."""
-    return offers.withColumn("place_key", tolerant_key(town("lieu")))
+    return offers.withColumn("place_key", computed_once(tolerant_key(town("lieu"))))
 
 
 def with_one_postcode(offers: DataFrame, postcodes: DataFrame) -> DataFrame:

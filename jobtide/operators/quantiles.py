@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.skew import shuffle_partitions
 from jobtide.session import materialize
 
 
@@ -18,9 +19,8 @@ def exact_quantiles(
     """
     counts = rows.groupBy(key, value).agg(F.count("*").alias("rows"), F.count(value).alias("known"))
     # Range borders come from a sample, so they are written down before they are used twice.
-    ranges = materialize(
-        counts.repartitionByRange(key, value).withColumn("range_no", F.spark_partition_id())
-    )
+    in_order = counts.repartitionByRange(shuffle_partitions(rows), key, value)
+    ranges = materialize(in_order.withColumn("range_no", F.spark_partition_id()))
     known = F.sum("known")
     of_group = Window.partitionBy(key)
     offsets = (

@@ -1,4 +1,4 @@
-"""Group totals on every row, for groups of any size."""
+"""Keeping work evenly spread over the tasks."""
 
 from collections.abc import Sequence
 
@@ -17,7 +17,30 @@ def with_group_totals(
     and its totals are sent to the salts that it uses, so a small group is not copied and a hot one
     is shared by up to ``SALTS`` tasks. Rows with a null key are left out.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     aggregates = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"), *aggregates)
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    per_salt = groups.withColumn("salt", F.explode("salt"))
+    return salted.join(never_broadcast(per_salt), [*keys, "salt"]).drop("salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
+
+    Left alone, Spark sizes tasks by the bytes that go in, and would give few rows to a single task.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the offers.
+
+    Spark estimates sizes from compressed files and overlooks explosions, so it could otherwise
+    take such a side for small.
+    """
+    return rows.hint("merge")

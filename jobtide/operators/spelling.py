@@ -3,10 +3,11 @@
 An edit inserts, deletes or substitutes one code point.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import short_or_digest
+from jobtide.functions.text import fingerprint
+from jobtide.operators.skew import spread
 
 
 def within_edits(
@@ -37,7 +38,8 @@ def within_edits(
     )
     near_lengths = F.sequence(word_length - edits, word_length + edits)
     probes = (
-        words.withColumn("entry_length", F.explode(near_lengths))
+        spread(words, word)
+        .withColumn("entry_length", F.explode(near_lengths))
         .withColumn("piece_no", piece_numbers)
         .withColumn("shift", F.explode(F.lit(list(range(-edits, edits + 1)))))
         .where(is_possible)
@@ -50,15 +52,18 @@ def within_edits(
     )
 
 
-def with_gap_patterns(words: DataFrame, word: str) -> DataFrame:
-    """Each word once for every ``pattern`` that it fits: the word with one gap left open.
+def one_edit_links(words: DataFrame, word: str, within: str) -> DataFrame:
+    """Links that connect the distinct words of a group that are at most one edit apart.
 
-    The gap replaces a code point or stands between two. Two words share a pattern exactly when
-    they are at most one edit apart.
+    A *pattern* is a word with one gap left open, in place of a code point or between two. Words
+    are one edit apart exactly when they share a pattern, so each is linked to the lowest that does.
+    Only the gap tells them apart, so the alphabet bounds their number, however large the group is.
     """
     gap_no = F.col("gap_no")
     before = F.left(word, F.shiftright(gap_no, 1))
     after = F.substr(word, F.shiftright(gap_no + 1, 1) + 1)
-    pattern = F.concat_ws(":", F.shiftright(gap_no, 1), before, after)
-    gaps = words.withColumn("gap_no", F.explode(F.sequence(F.lit(0), 2 * F.char_length(word))))
-    return gaps.withColumn("pattern", short_or_digest(pattern)).drop("gap_no")
+    every_gap = F.explode(F.sequence(F.lit(0), 2 * F.char_length(word)))
+    gaps = spread(words, word, within).withColumn("gap_no", every_gap)
+    patterns = gaps.select(word, fingerprint(within, before, after).alias("pattern"))
+    lowest = F.min(word).over(Window.partitionBy("pattern.high", "pattern.low"))
+    return patterns.select(word, lowest.alias("lowest"))

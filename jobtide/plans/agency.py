@@ -1,6 +1,6 @@
 """The agency feed's stored data, and the three stages that produce it each day."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import agency
+from jobtide.operators.days import Days
 from jobtide.operators.ranking import count_offers
-from jobtide.schemas import AGENCY_TABLE
+from jobtide.schemas import AGENCY_TABLE, FINGERPRINT
 from jobtide.sources import formats
 from jobtide.sources.landing import LandingFolder
 from jobtide.sources.store import DatedTable
@@ -19,12 +20,10 @@ RECOVERED = "recovered"
 _STORED_ROWS = formats.parquet_format(
     {"id_offre": "bigint"}
     | AGENCY_TABLE
-    | {"reasons": "string", "date_text": "string", "fingerprint": "binary"}
+    | {"reasons": "string", "date_text": "string", "fingerprint": FINGERPRINT}
 )
 _UNKNOWN_COMMUNES = formats.parquet_format({"code_commune": "string", "nombre_offres": "bigint"})
 
-Days = Sequence[date]
-
 
 class RefusedDaysError(ValueError):
     """A strict load met invalid rows. ``invalid_rows`` has their number for each refused day."""
@@ -77,7 +76,7 @@ class AgencyOffers:
     def replace(self, cleaned: DataFrame, communes: DataFrame, days: Days) -> None:
         """Replace some days by their cleaned rows, and report the unknown communes."""
         rows = agency.triage(_of_days(cleaned, days), communes).withColumns(
-            {"id_offre": F.monotonically_increasing_id(), "fingerprint": F.lit(None).cast("binary")}
+            {"id_offre": F.monotonically_increasing_id(), "fingerprint": F.lit(None).cast(FINGERPRINT)}
         )
         self.stored.replace(rows, days)
         self._report_unknown_communes(days)

@@ -1,6 +1,6 @@
 """The board feed's stored data, and the stages that produce it each day."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import board, postcodes
-from jobtide.schemas import BOARD_TABLE
+from jobtide.operators.days import Days
+from jobtide.schemas import BOARD_OFFER_TYPED, BOARD_TABLE, FINGERPRINT
 from jobtide.sources import formats
 from jobtide.sources.landing import LandingFolder
 from jobtide.sources.store import DatedTable, StoredTable
 
-_STORED_ROWS = formats.parquet_format(BOARD_TABLE | {"lieu": "string", "fingerprint": "binary"})
-
-Days = Sequence[date]
+_STORED_ROWS = formats.parquet_format(BOARD_TABLE | {"lieu": "string", "fingerprint": FINGERPRINT})
 
 
 class BoardOffers:
@@ -44,7 +43,7 @@ class BoardOffers:
     def replace(self, cleaned: DataFrame, lookup: DataFrame, days: Days) -> None:
         """Replace some days by their cleaned rows."""
         rows = postcodes.triage(cleaned, lookup)
-        self.stored.replace(rows.withColumn("fingerprint", F.lit(None).cast("binary")), days)
+        self.stored.replace(rows.withColumn("fingerprint", F.lit(None).cast(FINGERPRINT)), days)
 
     def add_lines(self, lines: DataFrame, lookup: DataFrame, days: Days) -> None:
         """Clean and add raw lines of ``days``, except those that an earlier call has added."""
@@ -66,6 +65,11 @@ class BoardFeed:
         publish = self.raw.append if append else self.raw.replace
         publish(board.extract(responses.read(days)), days)
 
+    def extracted(self, days: Days | None = None) -> DataFrame:
+        """The rows of the raw files, with salaries and coordinates as numbers."""
+        typed = (f"try_cast({name} AS {kind})" for name, kind in BOARD_OFFER_TYPED.items())
+        return self.raw.read(days).selectExpr("run_date", *typed)
+
     def cleaned(self, days: Days) -> DataFrame:
         """The cleaned rows of the days' raw files. Only the load reads them, so none are stored."""
         return board.clean(self.raw.read(days))
@@ -75,9 +79,9 @@ class BoardFeed:
         lookup = postcodes.lookup(formats.read_postal_names(self._spark, postal_file))
         self.offers.replace(self.cleaned(days), lookup, days)
 
-    def archive(self, responses: LandingFolder, day: date) -> None:
-        """Add a day's flattened offers to the JSON archive, unless it has that day already."""
-        self.json_archive.append_once(board.extract(responses.read([day])), str(day))
+    def archive(self, day: date) -> None:
+        """Add a day's extracted offers to the JSON archive, unless it has that day already."""
+        self.json_archive.append_once(self.extracted([day]), str(day))
 
     def stages(
         self, responses: LandingFolder, postal_file: str

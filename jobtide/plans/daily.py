@@ -5,10 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from jobtide.operators.days import as_table
-from jobtide.operators.dimensions import COMMUNE
+from jobtide.operators.days import Days, as_table
 from jobtide.operators.stacking import both_feeds
-from jobtide.plans.agency import AgencyFeed, Days
+from jobtide.plans.agency import AgencyFeed
 from jobtide.plans.board import BoardFeed
 from jobtide.plans.warehouse import Landing, Warehouse
 from jobtide.session import run_together
@@ -34,18 +33,17 @@ def run_daily(
     again. If one feed fails, the other still runs to its end before the error is raised. The
     known ``communes`` are the warehouse's own unless others are given.
     """
-    if communes is None:
-        communes = warehouse.dimensions.tables[COMMUNE].read()
-    responses = landing.responses
-    stages = {
-        "agency": warehouse.agency.stages(responses["agency"], communes, strict=strict),
-        "board": warehouse.board.stages(responses["board"], landing.postal_directory),
-    }
 
     def run_feed(feed: str) -> None:
+        responses = landing.responses[feed]
+        if feed == "agency":
+            known = warehouse.communes() if communes is None else communes
+            stages = warehouse.agency.stages(responses, known, strict=strict)
+        else:
+            stages = warehouse.board.stages(responses, landing.postal_directory)
         # A day on which nothing landed is skipped: published empty, it would hide the day before.
-        landed = [day for day in responses[feed].days() if days is None or day in days]
-        _run_stages(stages[feed], landed, warehouse.progress(run_id, feed), stop_after)
+        landed = [day for day in responses.days() if days is None or day in days]
+        _run_stages(stages, landed, warehouse.progress(run_id, feed), stop_after)
 
     run_together(warehouse.spark, (partial(run_feed, feed) for feed in feeds))
 

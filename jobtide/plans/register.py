@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.analytics import history
 from jobtide.operators.days import feed_days
+from jobtide.schemas import FINGERPRINT
 from jobtide.session import run_together
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import StoredTable
 
 _OFFERS = parquet_format(
-    {"feed": "string", "fingerprint": "binary", "offer_id": "bigint", "days": "array<date>"}
+    {"feed": "string", "fingerprint": FINGERPRINT, "offer_id": "bigint", "days": "array<date>"}
 )
 _FEED_DAYS = parquet_format({"feed": "string", "run_date": "date"})
 

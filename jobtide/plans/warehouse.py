@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.plans.agency import AgencyFeed, Days
+from jobtide.operators.days import Days
+from jobtide.operators.dimensions import COMMUNE
+from jobtide.plans.agency import AgencyFeed
 from jobtide.plans.board import BoardFeed
 from jobtide.plans.dimensions import DimensionExport, DimensionStore
 from jobtide.plans.register import OfferRegister
@@ -53,6 +55,13 @@ class Warehouse:
             spark, f"{folder}/unified_offers", formats.parquet_format(UNIFIED_OFFER)
         )
 
+    def communes(self) -> DataFrame:
+        """The stored commune dimension, without which a load would hold every offer back."""
+        table = self.dimensions.tables[COMMUNE]
+        if not table.exists():
+            raise LookupError(f"{self.folder} has no dimensions yet")
+        return table.read()
+
     def progress(self, run_id: str, feed: str) -> Journal:
         """The record of what a run has finished for a feed."""
         return Journal(self.spark, f"{self.folder}/runs/{run_id}/{feed}")

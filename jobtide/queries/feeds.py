@@ -4,7 +4,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators import agency, board, postcodes
 from jobtide.operators.days import listed_days
@@ -13,7 +12,7 @@ from jobtide.plans.agency import RefusedDaysError
 from jobtide.plans.board import BoardOffers
 from jobtide.plans.daily import FEEDS, run_daily, stored_counts
 from jobtide.queries.inputs import Replay
-from jobtide.schemas import BOARD_OFFER_TYPED, BOARD_TABLE
+from jobtide.schemas import BOARD_TABLE
 from jobtide.session import run_together
 from jobtide.sources.literals import literal_rows
 
@@ -98,8 +97,7 @@ def board_extract(spark: SparkSession, archive: str) -> DataFrame:
     replay = Replay(spark, archive)
     responses = replay.land_responses("board")
     replay.warehouse.board.extract(responses, responses.days(), append=True)
-    typed = (F.col(name).cast(data_type) for name, data_type in BOARD_OFFER_TYPED.items())
-    return replay.warehouse.board.raw.read().select("run_date", *typed)
+    return replay.warehouse.board.extracted()
 
 
 def board_clean(spark: SparkSession, archive: str) -> DataFrame:
@@ -145,10 +143,11 @@ def board_daily_run(spark: SparkSession, archive: str) -> DataFrame:
 def board_json_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The JSON archive of flattened board offers, after one run for each day."""
     replay = Replay(spark, archive)
-    responses = replay.land_responses("board")
-    for day in responses.days():
-        replay.warehouse.board.archive(responses, day)
-    return replay.warehouse.board.json_archive.read()
+    feed = replay.warehouse.board
+    feed.raw.append(board.extract(replay.table("board_responses")))
+    for day in feed.raw.days():
+        feed.archive(day)
+    return feed.json_archive.read()
 
 
 def daily_run_resume(spark: SparkSession, archive: str) -> DataFrame:

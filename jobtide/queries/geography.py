@@ -10,7 +10,7 @@ from jobtide.queries.inputs import Archive
 def place_spelling_suggestions(spark: SparkSession, archive: str, edits: int = 2) -> DataFrame:
     """The directory name that is probably meant by each board place that matches nothing."""
     tables = Archive(spark, archive)
-    places = board.clean_columns(tables.board_lines, "lieu")
+    places = board.clean(tables.board_lines, ["lieu"])
     return geography.spelling_suggestions(places, tables.directory, edits)
 
 

@@ -41,7 +41,7 @@ def agency_top_communes_keywords(
     """The communes with the most offers for data engineers, or for other terms and codes."""
     tables = Archive(spark, archive)
     lines = agency.matching(tables.agency_lines, terms, codes)
-    offers = agency.load_columns(lines, tables.communes, "code_commune")
+    offers = agency.loaded(lines, tables.communes, ["code_commune"])
     return agency_indicators.top_communes(offers, tables.communes)
 
 

@@ -74,11 +74,11 @@ class Archive:
 
     def agency_loaded(self, *columns: str) -> DataFrame:
         """``run_date`` and some columns of the agency's offer table, for all days."""
-        return agency.load_columns(self.agency_lines, self.communes, *columns)
+        return agency.loaded(self.agency_lines, self.communes, columns)
 
     def board_loaded(self, *columns: str) -> DataFrame:
         """``run_date`` and some cleaned columns of the board's offer table, for all days."""
-        offers = board.clean_columns(self.board_lines, "lieu", *columns)
+        offers = board.clean(self.board_lines, ["lieu", *columns])
         matched = postcodes.with_every_postcode(offers, postcodes.lookup(self.directory))
         return matched.select("run_date", *columns)
 

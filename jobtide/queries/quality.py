@@ -66,7 +66,7 @@ def board_load_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
 def board_place_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Each board place name with its key, and whether its offers vanish or multiply."""
     tables = Archive(spark, archive)
-    places = board.clean_columns(tables.board_lines, "lieu")
+    places = board.clean(tables.board_lines, ["lieu"])
     return quality.place_audit(places, postcodes.lookup(tables.directory))
 
 

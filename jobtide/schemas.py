@@ -20,6 +20,8 @@ def text_columns(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
+FINGERPRINT = "struct<high: bigint, low: bigint>"
+
 AGENCY_OFFER = text_columns(
     "rome_code",
     "code_naf",

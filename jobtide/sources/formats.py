@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.schemas import Schema, ddl
@@ -81,7 +82,6 @@ BOARD_RESPONSES = json_lines_format(schemas.BOARD_RESPONSE)
 BOARD_RAW = csv_format(schemas.BOARD_OFFER, header=True)
 BOARD_LINES = parquet_format({"line_id": "bigint"} | schemas.BOARD_OFFER)
 BOARD_ARCHIVE = json_lines_format({"run_date": "date"} | schemas.BOARD_OFFER_TYPED)
-LIST_DOWNLOADS = json_lines_format(schemas.LIST_DOWNLOAD)
 POSTAL_DIRECTORY = csv_format(schemas.POSTAL_DIRECTORY, header=True, separator=";")
 
 
@@ -93,3 +93,14 @@ def read_postal_names(spark: SparkSession, path: str) -> DataFrame:
     directory = spark.read.csv(path, header=True, sep=";", escape='"', multiLine=True)
     names = ("nom_de_la_commune", "code_postal")
     return directory.select(*names).toDF(*names)
+
+
+def read_list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads of the code lists: one JSON document per file, under ``list_name=<list>``."""
+    documents = spark.read.schema("value string, list_name string").text(folder, wholetext=True)
+    return documents.select(
+        F.xxhash64("list_name", "_metadata.file_name").alias("download_id"),
+        "list_name",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

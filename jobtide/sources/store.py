@@ -35,6 +35,10 @@ class _JournaledTable:
         self._files = FileSystem(spark, path)
         self._journal = Journal(spark, f"{path}/_published")
 
+    def exists(self) -> bool:
+        """Whether anything has ever been published."""
+        return bool(self._journal.read())
+
     def unused_folders(self) -> list[str]:
         """Writes that were replaced or never finished, and any that is under way right now."""
         used = {write for writes in self._journal.read().values() for write in writes}
@@ -146,7 +150,8 @@ class DatedTable(_JournaledTable):
     def unseen(self, rows: DataFrame, key: Sequence[str], days: Iterable[date]) -> DataFrame:
         """One of the rows for each key that its day, one of ``days``, does not hold yet."""
         key = [self.day_column, *key]
-        return rows.dropDuplicates(key).join(self.read(days, missing_ok=True), key, "left_anti")
+        stored = self.read(days, missing_ok=True).hint("merge")
+        return rows.dropDuplicates(key).join(stored, key, "left_anti")
 
     def _write_days(self, rows: DataFrame) -> tuple[str, list[date]]:
         write = self._write(rows, [self.day_column, *self._split])

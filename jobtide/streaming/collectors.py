@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.analytics import collection
 from jobtide.operators import agency, paging
+from jobtide.schemas import FINGERPRINT
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import DatedTable, StoredTable
 from jobtide.streaming.job import DailyMergeJob
@@ -17,7 +18,7 @@ _OUTCOMES = _SLICE | {"pages_kept": "int", "offers": "bigint", "outcome": "strin
 
 _REQUESTS = {
     "feed": "string",
-    "request": "binary",
+    "request": FINGERPRINT,
     "crawl_id": "bigint",
     "fetched_at": "timestamp_ntz",
     "http_status": "int",

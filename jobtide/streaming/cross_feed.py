@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from jobtide.analytics import cross_feed
 from jobtide.operators import agency, board
 from jobtide.operators.stacking import both_feeds
+from jobtide.schemas import FINGERPRINT
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import DatedTable
 from jobtide.streaming.job import DailyMergeJob
 
 _OFFERS = {
     "feed": "string",
-    "fingerprint": "binary",
+    "fingerprint": FINGERPRINT,
     "line_id": "bigint",
-    "vacancy": "binary",
+    "vacancy": "string",
     "date_creation": "date",
 }
 _PAIRS = {"agency_offer_id": "bigint", "board_offer_id": "bigint", "days_apart": "int"}

@@ -10,13 +10,13 @@ from jobtide.analytics import agency_indicators, board_indicators
 from jobtide.operators import agency
 from jobtide.plans.agency import AgencyOffers
 from jobtide.plans.board import BoardOffers
-from jobtide.schemas import AGENCY_OFFER
+from jobtide.schemas import AGENCY_OFFER, FINGERPRINT
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import DatedTable
 from jobtide.streaming.job import DailyMergeJob, StreamJob
 
 _SECTOR_FIGURES = {"secteur": "string", "nombre_offres": "bigint", "salaire_max": "float"}
-_COUNTED_OFFERS = {"fingerprint": "binary", "code_commune": "string"}
+_COUNTED_OFFERS = {"fingerprint": FINGERPRINT, "code_commune": "string"}
 _RANKING = {"rang": "int", "code_commune": "string", "ville": "string", "nombre_offres": "bigint"}
 
 
@@ -53,7 +53,7 @@ class BoardLoadStream(DailyMergeJob):
 
 
 class TopCommunesStream(DailyMergeJob):
-    """Keeps each day's leading communes current. Of an offer it stores 32 bytes and its commune."""
+    """Keeps each day's leading communes current. It stores only fingerprints and communes."""
 
     def __init__(self, lines: DataFrame, communes: DataFrame, folder: str, top: int = 10):
         valid = agency.valid_rows(agency.filled(lines))
