@@ -95,10 +95,11 @@ def column_profile(agency_lines: DataFrame, board_lines: DataFrame) -> DataFrame
         agency_lines.unpivot("run_date", list(AGENCY_OFFER), "field_name", "value"),
         board_lines.unpivot("run_date", list(BOARD_OFFER), "field_name", "value"),
     ).withColumn("value", blank_to_null("value"))
+    cells = cells.withColumn("fingerprint", F.when(F.isnotnull("value"), fingerprint("value")))
     return cells.groupBy("feed", "run_date", "field_name").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.isnull("value")).alias("missing_rows"),
-        F.count_distinct(F.when(F.isnotnull("value"), fingerprint("value"))).alias("distinct_values"),
+        F.count_distinct("fingerprint").alias("distinct_values"),
         F.max(F.char_length("value")).alias("max_length"),
     )
 

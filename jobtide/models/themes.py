@@ -75,18 +75,20 @@ def offer_themes(
         maxDF=max(total * COMMON_WORD_SHARE, _MIN_OFFERS),
         vocabSize=_MAX_VOCABULARY,
     ).fit(offers)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(offers))
+    spark, columns = offers.sparkSession, ("feed", "offer_id", "theme_id", "top_terms")
+    if not (vocabulary := counter.vocabulary):
+        plain = {"theme_id": F.lit(NO_THEME), "top_terms": F.lit(None).cast("string")}
+        return offers.withColumns(plain).select(*columns)
+    normalizer = Normalizer(inputCol="counts", outputCol="features")
+    vectors = normalizer.transform(counter.transform(offers))
     is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    if vocabulary := counter.vocabulary:
-        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=1)
-        model = k_means.fit(vectors.where(is_telling))
-        vectors, themes = model.transform(vectors), _themes(model.clusterCenters(), vocabulary)
-    else:
-        vectors, themes = vectors.withColumn("prediction", F.lit(0)), []
+    model = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=1).fit(vectors.where(is_telling))
+    themes = literal_rows(spark, _THEMES, _themes(model.clusterCenters(), vocabulary))
     return (
-        vectors.withColumn("cluster", F.when(is_telling, F.col("prediction")))
-        .join(literal_rows(offers.sparkSession, _THEMES, themes), "cluster", "left")
-        .select("feed", "offer_id", "theme_id", "top_terms")
+        model.transform(vectors)
+        .withColumn("cluster", F.when(is_telling, F.col("prediction")))
+        .join(themes, "cluster", "left")
+        .select(*columns)
         .fillna({"theme_id": NO_THEME})
     )
 

@@ -75,20 +75,14 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 def from_list(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """A dimension from one list. Of a repeated code, a hand-written row wins, then the first."""
-    listed = _typed(entries, dimension, F.col("entry_no"))
-    if dimension.seeds:
-        seeds = literal_rows(entries.sparkSession, dimension.schema, dimension.seeds)
-        listed = listed.unionByName(seeds, allowMissingColumns=True)
-    # Inside a struct the hand-written rows' missing place sorts first instead of being skipped.
-    return _first_per_code(listed, dimension.key, dimension.attributes, F.struct("place"))
+    return _first_per_code(entries, dimension, ["entry_no"]).drop("entry_no")
 
 
 def first_downloaded(entries: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each code as it first appears in a series of downloads, with that download as ``added_by``."""
-    place = F.struct("fetched_at", "download_id", "entry_no")
-    listed = _typed(entries.where(F.col("list_name") == dimension.name), dimension, place)
-    listed = listed.withColumn("added_by", F.col("place.download_id"))
-    return _first_per_code(listed, dimension.key, [*dimension.attributes, "added_by"], F.col("place"))
+    """A dimension from a series of downloads. ``added_by`` is the first that has a code."""
+    own = entries.where(F.col("list_name") == dimension.name)
+    first = _first_per_code(own, dimension, ["fetched_at", "download_id", "entry_no"])
+    return first.select(*dimension.schema, F.col("download_id").alias("added_by"))
 
 
 def from_downloads(newest_entries: DataFrame) -> Dimensions:
@@ -144,17 +138,16 @@ def with_department(offers: DataFrame, communes: DataFrame) -> DataFrame:
     return offers.join(real.select("code_commune", "code_departement").dropna(), "code_commune")
 
 
-def _typed(entries: DataFrame, dimension: Dimension, place: Column) -> DataFrame:
+def _first_per_code(entries: DataFrame, dimension: Dimension, order: list[str]) -> DataFrame:
     attributes = [
         (postcode_number(name) if name == "code_postal" else blank_to_null(name)).alias(name)
         for name in dimension.attributes
     ]
     code = F.col("code")
-    return entries.where(code != "").select(
-        code.alias(dimension.key), *attributes, place.alias("place")
-    )
-
-
-def _first_per_code(rows: DataFrame, key: str, columns: list[str], order: Column) -> DataFrame:
-    first = rows.groupBy(key).agg(F.min_by(F.struct(*columns), order).alias("first"))
-    return first.select(key, "first.*")
+    rows = entries.where(code != "").select(code.alias(dimension.key), *attributes, *order)
+    if dimension.seeds:
+        # Hand-written rows have no place in the list, and nulls sort first.
+        seeds = literal_rows(entries.sparkSession, dimension.schema, dimension.seeds)
+        rows = rows.unionByName(seeds, allowMissingColumns=True)
+    first = F.min(F.struct(*order, *dimension.attributes)).alias("first")
+    return rows.groupBy(dimension.key).agg(first).select(dimension.key, "first.*")

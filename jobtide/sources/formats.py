@@ -50,6 +50,7 @@ def csv_format(
         "sep": separator,
         "quote": quote,
         "escape": quote,
+        "charToEscapeQuoteEscaping": quote,
         "lineSep": line_end,
         "multiLine": True,
         "emptyValue": "",
@@ -64,7 +65,7 @@ def json_lines_format(schema: Schema) -> FileFormat:
     """One JSON object per line, with all its keys, null ones too."""
     options = {
         "ignoreNullFields": False,
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']",
     }
     return FileFormat("json", schema, options)
 

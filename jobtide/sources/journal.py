@@ -15,7 +15,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
-        self._folder = folder
+        self.folder = folder
 
     def read(self) -> dict:
         """The current state, which is empty before the first update."""
@@ -26,8 +26,8 @@ class Journal:
         newest = self._newest()
         number = newest["number"] + 1
         entry = {"number": number, "state": newest["state"] | changes}
-        self._files.create_text(f"{self._folder}/{number:010d}.json", json.dumps(entry))
+        self._files.create_text(f"{self.folder}/{number:010d}.json", json.dumps(entry))
 
     def _newest(self) -> dict:
-        path = self._files.last_match(f"{self._folder}/*.json")
+        path = self._files.last_match(f"{self.folder}/*.json")
         return json.loads(self._files.read_text(path)) if path else {"number": 0, "state": {}}

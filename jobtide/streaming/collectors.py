@@ -59,7 +59,9 @@ class _RequestStream(DailyMergeJob):
     day_column = "fetch_date"
 
     def __init__(self, requests: DataFrame, folder: str):
-        super().__init__(requests.withColumn(self.day_column, F.to_date("fetched_at")), folder)
+        # A line that is not a response at all has no time.
+        timed = requests.dropna(subset="fetched_at")
+        super().__init__(timed.withColumn(self.day_column, F.to_date("fetched_at")), folder)
         self._requests = DatedTable(
             self.spark, f"{folder}/requests", parquet_format(_REQUESTS), day_column=self.day_column
         )

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from jobtide.sources.archive import TABLES
 
@@ -21,9 +20,8 @@ def run_sql(archive: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding error."""
-    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     found, wanted = Counter(_tuples(actual)), Counter(_tuples(expected))
     surplus = sorted((found - wanted).elements(), key=_order)
