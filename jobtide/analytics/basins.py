@@ -14,9 +14,8 @@ from jobtide.session import materialize
 
 def recruiting_basins(lines: DataFrame, communes: DataFrame) -> DataFrame:
     """Each commune that has agency offers, with its basin, named after its busiest commune."""
-    offers = agency.distinct_offers(
-        lines, F.col("lieu_travail").alias("code_commune"), agency.named_employer().alias("employer")
-    )
+    commune = F.col("lieu_travail").alias("code_commune")
+    offers = agency.distinct_offers(lines, commune, agency.named_employer().alias("employer"))
     postings = materialize(
         with_department(offers.groupBy("code_commune", "employer").count(), communes)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.joins import as_calendar
 from jobtide.operators.ranking import count_offers, ranked
 
 
@@ -27,7 +28,8 @@ def offers_by_sector_id(
     chosen = sector_ids.where(F.col("secteur_id") == sector_id)
     if strict and chosen.isEmpty():
         raise KeyError(f"no sector has the id {sector_id}")
-    return offers.join(chosen, ["run_date", "secteur"], "left_semi").select(*offers.columns)
+    in_sector = offers.join(as_calendar(chosen), ["run_date", "secteur"], "left_semi")
+    return in_sector.select(*offers.columns)
 
 
 def sector_figures(offers: DataFrame) -> DataFrame:

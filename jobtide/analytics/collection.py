@@ -114,6 +114,8 @@ def outages(failures: DataFrame, max_gap: timedelta = OUTAGE_GAP) -> DataFrame:
     return (
         by_crawl.join(slots, ["feed", "slot"])
         .groupBy("feed", "outage_no")
-        .agg(*span, F.sum("failures").alias("failures"), F.count_distinct("crawl_id").alias("crawls"))
+        .agg(
+            *span, F.sum("failures").alias("failures"), F.count_distinct("crawl_id").alias("crawls")
+        )
         .drop("outage_no")
     )

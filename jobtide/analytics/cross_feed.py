@@ -9,24 +9,12 @@ from jobtide.functions.places import postal_area
 from jobtide.functions.salary import yearly_amounts
 from jobtide.functions.text import simplified
 from jobtide.operators import agency, board, postcodes
-from jobtide.operators.skew import never_broadcast
+from jobtide.operators.joins import as_lookup, never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.schemas import UNIFIED_OFFER
 
 MAX_DAYS_APART = 3
 
-# What the common columns are made from.
-AGENCY_INPUTS = ("intitule", "entreprise", "type_contrat", "lieu_travail", "date_creation", "salaire")
-BOARD_INPUTS = (
-    "titre",
-    "entreprise",
-    "contract_type",
-    "lieu",
-    "date_creation",
-    "salaire_min",
-    "salaire_max",
-)
-
 
 def agency_in_common_columns(offers: DataFrame, communes: DataFrame) -> DataFrame:
     """Unfilled agency offers with the common columns added."""
@@ -40,7 +28,8 @@ def agency_in_common_columns(offers: DataFrame, communes: DataFrame) -> DataFram
             "salaire_max": amounts["annuel_max"],
         }
     )
-    return common.join(communes.select("code_commune", "code_postal"), "code_commune", "left")
+    commune_postcodes = as_lookup(communes.select("code_commune", "code_postal"))
+    return common.join(commune_postcodes, "code_commune", "left")
 
 
 def board_in_common_columns(offers: DataFrame, directory: DataFrame) -> DataFrame:
@@ -59,8 +48,13 @@ def unified_offers(
 ) -> DataFrame:
     """Every distinct offer of both feeds in the common columns. None is dropped or merged."""
     columns = list(UNIFIED_OFFER)[1:]
-    from_agency = agency.distinct_offers(agency_lines, *AGENCY_INPUTS)
-    from_board = board.distinct_offers(board_lines, *BOARD_INPUTS)
+    shared = ("entreprise", "date_creation")
+    from_agency = agency.distinct_offers(
+        agency_lines, *shared, "intitule", "type_contrat", "lieu_travail", "salaire"
+    )
+    from_board = board.distinct_offers(
+        board_lines, *shared, "titre", "contract_type", "lieu", "salaire_min", "salaire_max"
+    )
     return both_feeds(
         agency_in_common_columns(from_agency, communes).select(columns),
         board_in_common_columns(from_board, directory).select(columns),

@@ -100,8 +100,8 @@ def hiring_zones(lines: DataFrame, cells_per_degree: int = 16) -> DataFrame:
     dense = cells.where(F.col("nombre_offres") >= cells.agg(F.avg("nombre_offres")).scalar())
     # Half of a cell's eight neighbours; the other half find it.
     steps = dense.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (east, north)")
-    beside = steps.selectExpr("cell_x + east AS cell_x", "cell_y + north AS cell_y", "cell_id AS by")
-    links = beside.join(dense, cell).select("by", "cell_id")
+    beside = steps.selectExpr("cell_x + east", "cell_y + north", "cell_id").toDF(*cell, "next_to")
+    links = beside.join(dense, cell).select("next_to", "cell_id")
     zones = with_group_totals(
         with_component(dense, "cell_id", links, "zone_id"),
         ["zone_id"],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import agency, board
 from jobtide.operators.days import in_sequence
+from jobtide.operators.joins import as_calendar
 from jobtide.operators.stacking import both_feeds
 
 
@@ -38,7 +39,7 @@ def register(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
 def offer_history(offers: DataFrame, feed_days: DataFrame) -> DataFrame:
     """When each offer of a register was first and last seen, and whether it is still online."""
     last_runs = feed_days.groupBy("feed").agg(F.max("run_date").alias("last_run"))
-    return offers.join(last_runs, "feed").select(
+    return offers.join(as_calendar(last_runs), "feed").select(
         "feed",
         "offer_id",
         F.array_min("days").alias("first_seen"),
@@ -76,7 +77,7 @@ def online_spells(offers: DataFrame, feed_days: DataFrame) -> DataFrame:
     # The number of runs that an offer has missed so far stays the same throughout a spell.
     missed = (F.col("day_no") - F.col("visit_no")).alias("missed")
     return (
-        visits.join(in_sequence(feed_days, "feed"), ["feed", "run_date"])
+        visits.join(as_calendar(in_sequence(feed_days, "feed")), ["feed", "run_date"])
         .groupBy("feed", "offer_id", missed)
         .agg(
             F.min("run_date").alias("valid_from"),
@@ -98,7 +99,7 @@ def survival(agency_lines: DataFrame) -> DataFrame:
         .groupBy("type_contrat", "first_seen", F.col("last_seen").alias("run_date"))
         .count()
         .where(F.col("first_seen") > agency_lines.agg(F.min("run_date")).scalar())
-        .join(in_sequence(agency_lines), "run_date")
+        .join(as_calendar(in_sequence(agency_lines)), "run_date")
     )
     duration = F.datediff(F.ifnull("next_date", "run_date"), "first_seen")
     durations = lifetimes.groupBy("type_contrat", duration.alias("duration_days")).agg(

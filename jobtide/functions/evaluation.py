@@ -1,8 +1,15 @@
-"""Keeping Spark from computing a costly value more than once per row."""
+"""Not building or computing a costly expression more often than needed."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 def computed_once(value: Column) -> Column:
     """The value itself, as a whole column of a ``select`` or ``withColumn``.
@@ -11,3 +18,12 @@ def computed_once(value: Column) -> Column:
     by pasting the column's expression into each of them. It does not do so through a generator.
     """
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a function's columns for as long as the Spark context lives.
+
+    Every step of building a column is a call into the JVM, which adds up for large expressions.
+    """
+    built = lru_cache(maxsize=16)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: built(SparkContext.getOrCreate(), *arguments))

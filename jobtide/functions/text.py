@@ -38,8 +38,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def mentions(texts: Iterable[Text], terms: Iterable[str]) -> Column:
     """Whether a text contains a term, as plain text. Case is ignored, accents are not."""
-    lowered = [F.lower(text) for text in texts]
-    return any_of(text.contains(term.lower()) for term in terms for text in lowered)
+    lowered = F.array(*(F.lower(text) for text in texts))
+    return F.exists(lowered, lambda text: any_of(text.contains(term.lower()) for term in terms))
 
 
 def fingerprint(*texts: Text) -> Column:

@@ -1,16 +1,17 @@
 """The employment agency's offers, from search responses to rows of the offer table."""
 
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import built_once
 from jobtide.functions.parsing import leading_date
 from jobtide.functions.salary import salary_text
 from jobtide.functions.text import any_of, blank_to_null, fingerprint, longer_than, mentions
 from jobtide.operators import identity, paging
 from jobtide.operators.identity import Columns
+from jobtide.operators.joins import as_lookup
 from jobtide.schemas import AGENCY_OFFER, AGENCY_TABLE
 
 SERVICE = paging.SearchService(
@@ -133,7 +134,7 @@ def loaded(
 ) -> DataFrame:
     """What cleaning and loading make of raw lines: ``run_date`` and the given table columns."""
     offers = identity.once_per_day(valid_rows(filled(lines)), sorted({"code_commune", *columns}))
-    return offers.join(_codes(communes), "code_commune").select("run_date", *columns)
+    return offers.join(known_codes(communes), "code_commune").select("run_date", *columns)
 
 
 def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
     rejected = F.col("reasons").isNotNull()
     checked = cleaned.withColumn("reasons", blank_to_null(_reasons()))
     rows = _as_table_rows(checked.withColumn("date_text", F.when(rejected, F.col("date_creation"))))
-    known = _codes(communes).withColumn("known", F.lit(True))
+    known = known_codes(communes).withColumn("known", F.lit(True))
     outcome = F.when(rejected, REJECTED).when(F.col("known"), LOADED).otherwise(HELD_BACK)
     return rows.join(known, "code_commune", "left").withColumn("outcome", outcome).drop("known")
 
@@ -172,14 +173,15 @@ def stated_commune() -> Column:
     return F.nullif("lieu_travail", F.lit(NO_COMMUNE))
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     """Whether a cleaned row fits the offer table. Nulls pass every check."""
     return ~any_of(_faults().values())
 
 
-def _codes(communes: DataFrame) -> DataFrame:
-    return communes.select("code_commune").distinct()
+def known_codes(communes: DataFrame) -> DataFrame:
+    """The commune codes, each once, ready for a join with offers."""
+    return as_lookup(communes.select("code_commune").distinct())
 
 
 def _as_table_rows(rows: DataFrame) -> DataFrame:
@@ -187,19 +189,19 @@ def _as_table_rows(rows: DataFrame) -> DataFrame:
     return typed.withColumnsRenamed(TABLE_NAMES)
 
 
-@cache
+@built_once
 def _identified_columns() -> dict[str, Column]:
     values = {name: blank_to_null(name) for name in AGENCY_OFFER}
     return values | {"fingerprint": fingerprint(*AGENCY_OFFER)}
 
 
-@cache
+@built_once
 def _faults() -> dict[str, Column]:
     too_long = {name: longer_than(name, limit) for name, limit in MAX_LENGTHS.items()}
     unreadable = F.col("date_creation").isNotNull() & leading_date("date_creation").isNull()
     return too_long | {"date_creation": unreadable}
 
 
-@cache
+@built_once
 def _reasons() -> Column:
     return F.concat_ws(",", *(F.when(_faults()[name], name) for name in AGENCY_OFFER))

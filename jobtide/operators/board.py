@@ -1,10 +1,9 @@
 """The job board's offers, from search responses to cleaned rows."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import built_once
 from jobtide.functions.parsing import decimal_number, leading_date
 from jobtide.functions.text import any_of, blank_to_null, fingerprint
 from jobtide.operators import identity, paging
@@ -105,34 +104,34 @@ def distinct_offers(lines: DataFrame, *columns: Column | str) -> DataFrame:
     return identity.once_overall(recoded(offer_lines(lines)), columns)
 
 
-@cache
+@built_once
 def has_sector() -> Column:
     """Whether an identified line's category is one of the board's sectors."""
     category = F.col("category")
     return any_of([category.startswith(SECTOR_PREFIX), category == UNKNOWN_CATEGORY])
 
 
-@cache
+@built_once
 def has_known_contract() -> Column:
     """Whether an identified line's contract type is a known one or undisclosed."""
     contract = F.col("contract_type")
     return contract.isNull() | contract.isin(list(CONTRACT_TYPES))
 
 
-@cache
+@built_once
 def disclosed_contract() -> Column:
     """The table's name for a line's contract type, or null if it gives none."""
     contract = F.col("contract_type")
     return F.coalesce(*(F.when(contract == word, code) for word, code in CONTRACT_TYPES.items()))
 
 
-@cache
+@built_once
 def _identified_columns() -> dict[str, Column]:
     values = {name: blank_to_null(name) for name in BOARD_OFFER}
     return values | {"fingerprint": fingerprint(*BOARD_OFFER)}
 
 
-@cache
+@built_once
 def _cleaned_columns() -> dict[str, Column]:
     sector = F.replace("category", F.lit(f"{SECTOR_PREFIX} "), F.lit(""))
     return {

@@ -1,12 +1,10 @@
 """Entries of the downloaded code lists and of the board's category list."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.documents import json_array
-from jobtide.functions.evaluation import computed_once
+from jobtide.functions.evaluation import built_once, computed_once
 from jobtide.functions.text import blank_to_null
 from jobtide.operators.dimensions import COMMUNE, DIMENSIONS
 
@@ -42,7 +40,7 @@ def _exploded(downloads: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _body_entries() -> Column:
     name = F.col("list_name")
     code_list = json_array("body", _ENTRY_TYPE)
@@ -51,7 +49,7 @@ def _body_entries() -> Column:
     return F.when(is_code_list, code_list).when(name == CATEGORIES, categories)
 
 
-@cache
+@built_once
 def _entry_fields() -> list[Column]:
     entry = F.col("entry")
     is_category = F.col("list_name") == CATEGORIES

@@ -8,7 +8,8 @@ length of its chains, and no pass adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.skew import never_broadcast, with_group_totals
+from jobtide.operators.joins import never_broadcast
+from jobtide.operators.skew import with_group_totals
 from jobtide.session import materialize
 
 

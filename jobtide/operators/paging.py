@@ -7,13 +7,12 @@ a slice's rows meet, so no task holds more of a slice than the service's page ca
 """
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.documents import json_array
-from jobtide.functions.evaluation import computed_once
+from jobtide.functions.evaluation import built_once, computed_once
 
 NO_CONTENT = 204
 
@@ -105,7 +104,7 @@ def _pages_by_slice(attempts: DataFrame, service: SearchService) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _results(service: SearchService, offer_type: str) -> Column:
     """A good attempt's results. The status plays no role: 200 also comes with cut-off bodies."""
     results = json_array("body", offer_type, service.results_key)

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from jobtide.operators.joins import MAX_LOOKUP_BYTES, as_lookup
 
 _AXES = ("x", "y", "z")
 
 # Widens the coarse tests by about 6 mm, so that rounding never loses a pair at the limit.
 _SLACK = 1e-9
 
+# How much larger a list of sites is than Spark estimates, once each stands in all its cubes.
+_USUAL_CUBES = 8
+
 
 def sites_within(
     points: DataFrame, sites: DataFrame, max_km: float, *, keep_lone_points: bool = False
@@ -27,8 +31,9 @@ def sites_within(
     same_cube = [F.floor(F.col(axis) / reach) == F.col(f"cube_{axis}") for axis in _AXES]
     squared_chord = sum((F.col(axis) - F.col(f"site_{axis}")) ** 2 for axis in _AXES)
     distance = distance_km("longitude", "latitude", "site_longitude", "site_latitude")
+    listed = _in_reached_cubes(sites.withColumns(position), reach)
     pairs = points.withColumns(position).join(
-        _in_reached_cubes(sites.withColumns(position), reach),
+        as_lookup(listed, MAX_LOOKUP_BYTES // _USUAL_CUBES),
         [*same_cube, squared_chord <= reach**2, distance <= max_km],
         "left" if keep_lone_points else "inner",
     )

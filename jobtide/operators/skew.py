@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.joins import never_broadcast
+
 SALTS = 1024
 
 
@@ -35,12 +37,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark one side of a join in which both sides grow with the offers.
-
-    Spark estimates sizes from compressed files and overlooks explosions, so it could otherwise
-    take such a side for small.
-    """
-    return rows.hint("merge")

@@ -75,10 +75,9 @@ class AgencyOffers:
 
     def replace(self, cleaned: DataFrame, communes: DataFrame, days: Days) -> None:
         """Replace some days by their cleaned rows, and report the unknown communes."""
-        rows = agency.triage(_of_days(cleaned, days), communes).withColumns(
-            {"id_offre": F.monotonically_increasing_id(), "fingerprint": F.lit(None).cast(FINGERPRINT)}
-        )
-        self.stored.replace(rows, days)
+        rows = agency.triage(_of_days(cleaned, days), communes)
+        numbered = rows.withColumn("id_offre", F.monotonically_increasing_id())
+        self.stored.replace(_STORED_ROWS.padded(numbered), days)
         self._report_unknown_communes(days)
 
     def replace_strictly(self, cleaned: DataFrame, communes: DataFrame, days: Days) -> None:
@@ -101,9 +100,8 @@ class AgencyOffers:
     def recover(self, communes: DataFrame, days: Days | None = None) -> None:
         """Add the held-back offers whose commune is known by now. Other rows are not rewritten."""
         days = self.days() if days is None else days
-        found = self.held_back(days).join(communes, "code_commune", "left_semi")
-        rows = self.stored.read([]).unionByName(found, allowMissingColumns=True)
-        self.stored.append(rows.withColumn("outcome", F.lit(RECOVERED)))
+        found = self.held_back(days).join(agency.known_codes(communes), "code_commune", "left_semi")
+        self.stored.append(_STORED_ROWS.padded(found).withColumn("outcome", F.lit(RECOVERED)))
         self._report_unknown_communes(days)
 
     def _report_unknown_communes(self, days: Days) -> None:

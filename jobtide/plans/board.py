@@ -42,8 +42,7 @@ class BoardOffers:
 
     def replace(self, cleaned: DataFrame, lookup: DataFrame, days: Days) -> None:
         """Replace some days by their cleaned rows."""
-        rows = postcodes.triage(cleaned, lookup)
-        self.stored.replace(rows.withColumn("fingerprint", F.lit(None).cast(FINGERPRINT)), days)
+        self.stored.replace(_STORED_ROWS.padded(postcodes.triage(cleaned, lookup)), days)
 
     def add_lines(self, lines: DataFrame, lookup: DataFrame, days: Days) -> None:
         """Clean and add raw lines of ``days``, except those that an earlier call has added."""

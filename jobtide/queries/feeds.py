@@ -18,6 +18,13 @@ from jobtide.sources.literals import literal_rows
 
 _RUN_ID = "replay"
 
+_STRICT_ATTEMPTS = {
+    "run_date": "date",
+    "invalid_rows": "bigint",
+    "published": "boolean",
+    "served_date": "date",
+}
+
 
 def agency_extract(spark: SparkSession, archive: str) -> DataFrame:
     """The agency's raw daily files, as made from its landed responses."""
@@ -65,7 +72,7 @@ def agency_strict_load(spark: SparkSession, archive: str) -> DataFrame:
     published = offers.days()
     attempts = literal_rows(
         spark,
-        {"run_date": "date", "invalid_rows": "bigint", "published": "boolean", "served_date": "date"},
+        _STRICT_ATTEMPTS,
         (
             (day, invalid_rows.get(day, 0), day in published, offers.stored.current_day(as_of=day))
             for day in days
@@ -87,7 +94,8 @@ def agency_recovered_offers(spark: SparkSession, archive: str) -> DataFrame:
         lines = replay.agency_lines
         offers.replace(agency.clean(lines), first_communes, listed_days(lines))
 
-    run_together(spark, [load, partial(dimensions.refresh, replay.table("list_responses"), COMMUNE)])
+    refresh = partial(dimensions.refresh, replay.table("list_responses"), COMMUNE)
+    run_together(spark, [load, refresh])
     offers.recover(dimensions.read()[COMMUNE])
     return offers.recovered().drop("id_offre")
 
@@ -164,6 +172,7 @@ def daily_run_resume(spark: SparkSession, archive: str) -> DataFrame:
 def _loaded_board(spark: SparkSession, archive: str) -> BoardOffers:
     replay = Replay(spark, archive)
     feed = replay.warehouse.board
-    run_together(spark, [partial(feed.raw.append, replay.board_lines), replay.land_postal_directory])
+    store_raw_files = partial(feed.raw.append, replay.board_lines)
+    run_together(spark, [store_raw_files, replay.land_postal_directory])
     feed.load(replay.landing.postal_directory, feed.raw.days())
     return feed.offers

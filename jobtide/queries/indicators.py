@@ -95,7 +95,8 @@ def board_offers_by_sector_id(spark: SparkSession, archive: str, sector_id: int
     """All board offers of the sector that has an id."""
     tables = Archive(spark, archive)
     sectors = board_indicators.sectors(tables.board_loaded("secteur"))
-    offers = board_indicators.offers_by_sector_id(board.clean(tables.board_lines), sectors, sector_id)
+    cleaned = board.clean(tables.board_lines)
+    offers = board_indicators.offers_by_sector_id(cleaned, sectors, sector_id)
     matched = postcodes.with_every_postcode(offers, postcodes.lookup(tables.directory))
     return matched.select("run_date", *BOARD_TABLE)
 

@@ -32,6 +32,11 @@ class FileFormat:
         schema = ddl({**self.schema, **(folder_columns or {})})
         return spark.read.load(paths, self.source, schema, **self.options, **options)
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """The rows with nulls in those of this format's columns that they lack."""
+        lacking = self.schema.keys() - rows.columns
+        return rows.withColumns({name: F.lit(None).cast(self.schema[name]) for name in lacking})
+
     def write(self, rows: DataFrame, path: str, folder_columns: Sequence[str] = ()) -> None:
         """Add the rows to a folder, in one subfolder per value of ``folder_columns``."""
         writer = rows.select(*self.schema, *folder_columns).write

@@ -147,6 +147,10 @@ class DatedTable(_JournaledTable):
             changes[str(day)].append(write)
         self._journal.update(changes)
 
+    def compact(self, days: Sequence[date]) -> None:
+        """Rewrite days that many appends have scattered over small files."""
+        self.replace(self.read(days), days)
+
     def unseen(self, rows: DataFrame, key: Sequence[str], days: Iterable[date]) -> DataFrame:
         """One of the rows for each key that its day, one of ``days``, does not hold yet."""
         key = [self.day_column, *key]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.analytics import collection
 from jobtide.operators import agency, paging
+from jobtide.operators.joins import as_calendar
 from jobtide.schemas import FINGERPRINT
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import DatedTable, StoredTable
@@ -117,7 +118,7 @@ class CollectorOutageStream(_RequestStream):
         last_settled = settled.groupBy("feed").agg(F.max("ended_at").alias("settled_until"))
         open_failures = (
             self._requests.read(day for day in self._requests.days() if day >= since)
-            .join(last_settled, "feed", "left")
+            .join(as_calendar(last_settled), "feed", "left")
             .where("settled_until IS NULL OR fetched_at > settled_until")
         )
         self._outages.replace(settled.unionByName(collection.outages(open_failures, self._max_gap)))

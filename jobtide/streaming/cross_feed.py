@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.analytics import cross_feed
 from jobtide.operators import agency, board
+from jobtide.operators.joins import never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.schemas import FINGERPRINT
 from jobtide.sources.formats import parquet_format
@@ -22,6 +23,9 @@ _OFFERS = {
 }
 _PAIRS = {"agency_offer_id": "bigint", "board_offer_id": "bigint", "days_apart": "int"}
 
+# Everything that is stored of an offer but the id, which a late line can lower.
+_OFFER = ["month", "feed", "fingerprint", "vacancy", "date_creation"]
+
 _LONGEST_MONTH = 31
 
 
@@ -48,7 +52,7 @@ class CrossFeedStream(DailyMergeJob):
         board_offers = board.recoded(board.offer_lines(board_lines))
         from_board = cross_feed.board_in_common_columns(board_offers, directory)
         keyed = cross_feed.with_vacancy_key(both_feeds(from_agency, from_board)).select(*_OFFERS)
-        super().__init__(keyed.withColumn(self.day_column, F.trunc("date_creation", "month")), folder)
+        super().__init__(_with_month(keyed), folder)
         self._max_days = max_days
         self._offers, self._pairs = (
             DatedTable(self.spark, f"{folder}/{name}", parquet_format(schema), day_column="month")
@@ -59,27 +63,18 @@ class CrossFeedStream(DailyMergeJob):
         return self._pairs.read().drop(self.day_column)
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
-        offer = ["month", "feed", "fingerprint", "vacancy", "date_creation"]
-        known = self._lowest_ids(self._offers.read(days, missing_ok=True))
+        known = _lowest_ids(self._offers.read(days, missing_ok=True))
         news = (
             batch.dropna()
-            .groupBy(offer)
+            .groupBy(_OFFER)
             .agg(F.min("line_id").alias("line_id"))
-            .join(known, offer, "left")
+            .join(never_broadcast(known), _OFFER, "left")
             .where("offer_id IS NULL OR line_id < offer_id")
         )
         self._offers.append(news, days)
         paired_months = self._months_near(days)
-        offers = self._lowest_ids(self._offers.read(self._months_near(paired_months)))
-        pairs = cross_feed.matches(offers, self._max_days)
-        self._pairs.replace(
-            pairs.withColumn(self.day_column, F.trunc("date_creation", "month")), paired_months
-        )
-
-    @staticmethod
-    def _lowest_ids(stored: DataFrame) -> DataFrame:
-        offers = stored.groupBy("month", "feed", "fingerprint", "vacancy", "date_creation")
-        return offers.agg(F.min("line_id").alias("offer_id"))
+        offers = _lowest_ids(self._offers.read(self._months_near(paired_months)))
+        self._pairs.replace(_with_month(cross_feed.matches(offers, self._max_days)), paired_months)
 
     def _months_near(self, months: list[date]) -> list[date]:
         """The stored months that can hold a partner for an offer of one of ``months``."""
@@ -89,3 +84,11 @@ class CrossFeedStream(DailyMergeJob):
             for stored in self._offers.days()
             if any(abs((stored - month).days) < reach for month in months)
         ]
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc("date_creation", "month"))
+
+
+def _lowest_ids(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(_OFFER).agg(F.min("line_id").alias("offer_id"))

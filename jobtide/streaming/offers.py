@@ -68,8 +68,9 @@ class TopCommunesStream(DailyMergeJob):
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         self._counted.append(self._counted.unseen(batch, ["fingerprint"], days), days)
-        offers = self._counted.read(days)
-        self._ranking.replace(agency_indicators.top_communes(offers, self._communes, self._top), days)
+        counted = self._counted.read(days)
+        ranking = agency_indicators.top_communes(counted, self._communes, self._top)
+        self._ranking.replace(ranking, days)
 
 
 class KeywordAlertStream(StreamJob):

@@ -70,7 +70,8 @@ BOARD_VALUES = {
         *("Sans-Code", *NOTHING),
     ],
     "category": [
-        *(f"Emplois {name}" for name in ("Vente", "Édition", "Métiers d'art", *"ABCDEF", "Unknown")),
+        *(f"Emplois {name}" for name in ("Vente", "Édition", "Métiers d'art", "Unknown")),
+        *(f"Emplois {letter}" for letter in "ABCDEF"),
         *("Emplois Aide aux Emplois Familiaux", "Emplois", "Unknown", "emplois Vente", None),
     ],
     "description": [*DESCRIPTIONS, *NOTHING],
@@ -112,7 +113,7 @@ BROKEN_BODIES = [
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table of an archive."""
     random = Random(seed)
-    directory_columns = ("code_commune", "nom_de_la_commune", "code_postal", "longitude", "latitude")
+    columns = ("code_commune", "nom_de_la_commune", "code_postal", "longitude", "latitude")
     agency_slices = [
         {"code_contrat": contract, "code_rome": occupation}
         for contract in ("CDI", "XYZ")
@@ -129,7 +130,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "contract_list": _code_list(random, ["CDI", "CDD"]),
         "commune_list": _code_list(random, ["75056", "01039", "2A004", "42218"]),
         "list_responses": _downloads(random),
-        "postal_directory": [dict(zip(directory_columns, row, strict=True)) for row in DIRECTORY],
+        "postal_directory": [dict(zip(columns, row, strict=True)) for row in DIRECTORY],
     }
 
 
@@ -198,12 +199,12 @@ def _board_json(random: Random) -> dict:
     }
 
 
-def _responses(random: Random, slices, key: str, make_offer, page_size: int, cap: int) -> list[dict]:
+def _responses(random: Random, slices, key: str, make_offer, page_size: int, cap: int) -> list:
     offers = [*(make_offer(random) for _ in range(40)), {}, None, 7]
     rows = []
 
     def add(day: date, crawl: int, search: dict, page: int, attempt: int, body: str | None) -> None:
-        moment = timedelta(seconds=150 * random.randrange(40), microseconds=random.choice([0, 0, 1]))
+        moment = timedelta(seconds=150 * random.randrange(40), microseconds=random.randrange(2))
         start = datetime.combine(day, random.choice([time(1, 30), time(23, 15)]))
         row = {"run_date": day, "crawl_id": crawl, "page_no": page, "attempt_no": attempt}
         status = random.choice([200, 206, 204, 204, 301, 404, 429, 500, 600, None])
@@ -250,7 +251,8 @@ def _downloads(random: Random) -> list[dict]:
         return json.dumps([*renamed, None])
 
     def categories(*tags: str | None) -> str:
-        return json.dumps({"results": [{"tag": tag, "label": "Emplois", "code": "x"} for tag in tags]})
+        entries = [{"tag": tag, "label": "Emplois", "code": "x"} for tag in tags]
+        return json.dumps({"results": entries})
 
     downloads = [
         ("commune", 5, code_list("99001", "75056", "42218", "11111")),

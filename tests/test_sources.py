@@ -106,6 +106,15 @@ def test_unused_folders_are_those_that_no_reader_needs(spark, tmp_path):
     assert os.path.isdir(first)
 
 
+def test_compacting_keeps_the_rows_and_frees_the_scattered_folders(spark, tmp_path):
+    store = DatedTable(spark, str(tmp_path), WORDS)
+    for word in "ab":
+        store.append(words(spark, (MONDAY, word)))
+    store.compact([MONDAY])
+    assert values(store.read(), "word") == ["a", "b"]
+    assert len(store.unused_folders()) == 2
+
+
 def test_a_table_can_be_added_to_and_replaced_from_itself(spark, tmp_path):
     store = StoredTable(spark, str(tmp_path), WORDS)
     assert store.read().isEmpty()

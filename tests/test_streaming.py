@@ -68,7 +68,8 @@ def test_a_stream_does_not_share_a_table_with_the_daily_run(spark, streams, ware
 def test_sector_figures_count_a_line_once_across_batches(streams, landing):
     raw = landing.raw_files["board"]
     after(streams.board_load, raw, "board_offers", board_line())
-    figures = after(streams.board_load, raw, "board_offers", board_line(), board_line(salary_max="4e4"))
+    lines = (board_line(), board_line(salary_max="4e4"))
+    figures = after(streams.board_load, raw, "board_offers", *lines)
     assert values(figures, "secteur", "nombre_offres", "salaire_max") == [("Vente", 2, 40000)]
 
 
