@@ -45,18 +45,22 @@ def employer_name_groups(lines: DataFrame, min_length: int = 8) -> DataFrame:
         lines, agency.named_employer().alias("entreprise"), agency.stated_commune().alias("commune")
     )
     # A name without letters or digits is its own form, which no simplified name can equal.
-    workplaces = materialize(
+    workplaces = (
         offers.dropna(subset="entreprise")
         .groupBy("entreprise", "commune")
-        .count()
+        .agg(F.count("*").alias("offers"), F.min("offer_id").alias("offer_id"))
         .withColumn("letters", simplified("entreprise"))
         .withColumn("form", F.ifnull("letters", "entreprise"))
     )
-    comparable = workplaces.where(F.char_length("letters") >= min_length).select("form", "commune")
-    links = one_edit_links(comparable.dropna().distinct(), "form", within="commune")
-    names = workplaces.groupBy("entreprise", "form").agg(F.sum("count").alias("offers"))
+    workplaces = materialize(
+        with_group_totals(materialize(workplaces), ["form"], "offer_id", form_id=F.min("offer_id"))
+    )
+    comparable = workplaces.where(F.char_length("letters") >= min_length).dropna()
+    forms = comparable.select("form", "form_id", "commune").distinct()
+    links = one_edit_links(forms, "form", "form_id", within="commune")
+    names = workplaces.groupBy("entreprise", "form_id").agg(F.sum("offers").alias("offers"))
     groups = with_group_totals(
-        with_component(names, "form", links, "group_id"),
+        with_component(names, "form_id", links, "group_id"),
         ["group_id"],
         "entreprise",
         main_name=F.min_by("entreprise", F.struct(-F.col("offers"), "entreprise")),

@@ -31,7 +31,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, Spark sizes tasks by the bytes that go in, and would give few rows to a single task.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    # By a hash of the keys: a second shuffle by the very keys of a grouping would be dropped.
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*keys))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import fingerprint
+from jobtide.operators.joins import never_broadcast
 from jobtide.operators.skew import spread
 
 
@@ -52,18 +53,26 @@ def within_edits(
     )
 
 
-def one_edit_links(words: DataFrame, word: str, within: str) -> DataFrame:
-    """Links that connect the distinct words of a group that are at most one edit apart.
+def one_edit_links(words: DataFrame, word: str, node: str, within: str) -> DataFrame:
+    """Links between the nodes of those distinct words of a group that are one edit apart.
 
     A *pattern* is a word with one gap left open, in place of a code point or between two. Words
     are one edit apart exactly when they share a pattern, so each is linked to the lowest that does.
     Only the gap tells them apart, so the alphabet bounds their number, however large the group is.
     """
+    # Even gaps lie between two code points, and odd ones cover one.
     gap_no = F.col("gap_no")
     before = F.left(word, F.shiftright(gap_no, 1))
     after = F.substr(word, F.shiftright(gap_no + 1, 1) + 1)
     every_gap = F.explode(F.sequence(F.lit(0), 2 * F.char_length(word)))
-    gaps = spread(words, word, within).withColumn("gap_no", every_gap)
-    patterns = gaps.select(word, fingerprint(within, before, after).alias("pattern"))
-    lowest = F.min(word).over(Window.partitionBy("pattern.high", "pattern.low"))
-    return patterns.select(word, lowest.alias("lowest"))
+    shared_patterns = (
+        spread(words.select(word, node).distinct(), word)
+        .withColumn("gap_no", every_gap)
+        .select(node, fingerprint(before, after).alias("pattern"))
+        .select(node, "pattern.*")
+        .withColumn("words", F.count("*").over(Window.partitionBy("high", "low")))
+        .where(F.col("words") > 1)
+    )
+    members = shared_patterns.join(never_broadcast(words.select(node, within)), node)
+    lowest = F.min(node).over(Window.partitionBy("high", "low", within))
+    return members.select(node, lowest.alias("lowest"))

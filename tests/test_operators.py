@@ -136,7 +136,8 @@ def test_within_edits_equals_all_pairs(spark, edits):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     members = [(word, place) for seed, place in enumerate("xy") for word in random_words(seed, 200)]
     words = {word for word, _ in members}
-    links = one_edit_links(frame(spark, "word place", members), "word", within="place").collect()
+    rows = frame(spark, "word place", members).withColumn("node", F.col("word"))
+    links = one_edit_links(rows, "word", "node", within="place").collect()
     expected = [
         (word, other)
         for (word, place), (other, other_place) in combinations(members, 2)
