@@ -60,13 +60,11 @@ def board_slice_outcomes(responses: DataFrame, downloads: DataFrame) -> DataFram
 def requests(agency_responses: DataFrame, board_responses: DataFrame) -> DataFrame:
     """Both feeds' responses without their bodies. Rows with the same ``request`` are copies."""
 
-    def without_body(responses: DataFrame, service: paging.SearchService) -> DataFrame:
-        request = fingerprint(*(F.col(name).cast("string") for name in service.response_columns))
+    def without_body(responses: DataFrame) -> DataFrame:
+        request = fingerprint(*(F.col(name).cast("string") for name in sorted(responses.columns)))
         return responses.select(request.alias("request"), "crawl_id", "fetched_at", "http_status")
 
-    return both_feeds(
-        without_body(agency_responses, agency.SERVICE), without_body(board_responses, board.SERVICE)
-    )
+    return both_feeds(without_body(agency_responses), without_body(board_responses))
 
 
 def status_counts(distinct_requests: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files land."""
-    streams = Streams(Landing(spark, options.landing), Warehouse(spark, options.warehouse))
+    landing = Landing(spark, options.landing, "\r\n" if options.crlf else "\n")
+    streams = Streams(landing, Warehouse(spark, options.warehouse))
     getattr(streams, options.name)().start(options.every).awaitTermination()
 
 
@@ -112,6 +113,7 @@ def _parser() -> ArgumentParser:
     watch = command("watch", _watch, "landing", "warehouse")
     watch.add_argument("name", choices=_public_methods(Streams))
     watch.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    watch.add_argument("--crlf", action="store_true", help="raw files end records with CR LF")
 
     indicator = command("indicator", _indicator, "warehouse")
     indicator.add_argument("name", choices=_public_methods(Indicators))

@@ -19,10 +19,11 @@ class Landing:
     """The collectors' output, by feed.
 
     ``responses`` are the services' answers as they came. ``raw_files`` come from collectors that
-    flatten offers themselves, and ``numbered_lines`` are raw lines that have been given an id.
+    flatten offers themselves, and end their records with ``line_end``. ``numbered_lines`` are raw
+    lines that have been given an id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, line_end: str = "\n"):
         def by_feed(kind: str, **feeds: formats.FileFormat) -> dict[str, LandingFolder]:
             return {
                 feed: LandingFolder(spark, f"{folder}/{feed}/{kind}", file_format)
@@ -32,7 +33,11 @@ class Landing:
         self.responses = by_feed(
             "responses", agency=formats.AGENCY_RESPONSES, board=formats.BOARD_RESPONSES
         )
-        self.raw_files = by_feed("raw", agency=formats.AGENCY_RAW, board=formats.BOARD_RAW)
+        self.raw_files = by_feed(
+            "raw",
+            agency=formats.AGENCY_RAW.with_options(lineSep=line_end),
+            board=formats.BOARD_RAW.with_options(lineSep=line_end),
+        )
         self.numbered_lines = by_feed(
             "lines", agency=formats.AGENCY_LINES, board=formats.BOARD_LINES
         )

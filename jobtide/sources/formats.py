@@ -1,7 +1,7 @@
 """The file formats that the feeds exchange."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ class FileFormat:
         schema = ddl({**self.schema, **(folder_columns or {})})
         return spark.read.load(paths, self.source, schema, **self.options, **options)
 
+    def with_options(self, **options: object) -> "FileFormat":
+        """The same format with some of Spark's options changed."""
+        return replace(self, options={**self.options, **options})
+
     def padded(self, rows: DataFrame) -> DataFrame:
         """The rows with nulls in those of this format's columns that they lack."""
         lacking = self.schema.keys() - rows.columns
@@ -43,20 +47,17 @@ class FileFormat:
         writer.save(path, self.source, "append", list(folder_columns) or None, **self.options)
 
 
-def csv_format(
-    schema: Schema, *, header: bool, quote: str = '"', separator: str = ",", line_end: str = "\n"
-) -> FileFormat:
+def csv_format(schema: Schema, *, header: bool, quote: str = '"') -> FileFormat:
     """UTF-8 CSV in which quotes, line breaks and outer spaces survive, and empty text is null.
 
     The line end is stated because a reader that guesses it rewrites carriage returns in values.
     """
     options = {
         "header": header,
-        "sep": separator,
         "quote": quote,
         "escape": quote,
         "charToEscapeQuoteEscaping": quote,
-        "lineSep": line_end,
+        "lineSep": "\n",
         "multiLine": True,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
@@ -88,7 +89,7 @@ BOARD_RESPONSES = json_lines_format(schemas.BOARD_RESPONSE)
 BOARD_RAW = csv_format(schemas.BOARD_OFFER, header=True)
 BOARD_LINES = parquet_format({"line_id": "bigint"} | schemas.BOARD_OFFER)
 BOARD_ARCHIVE = json_lines_format({"run_date": "date"} | schemas.BOARD_OFFER_TYPED)
-POSTAL_DIRECTORY = csv_format(schemas.POSTAL_DIRECTORY, header=True, separator=";")
+POSTAL_DIRECTORY = csv_format(schemas.POSTAL_DIRECTORY, header=True).with_options(sep=";")
 
 
 def read_postal_names(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from jobtide.plans.warehouse import Landing
 from jobtide.schemas import text_columns
 from jobtide.sources import formats
 from jobtide.sources.filesystem import FileSystem
@@ -48,10 +49,12 @@ def test_raw_agency_files_are_pipe_quoted_and_have_no_header(spark, tmp_path):
     ]
 
 
-def test_files_with_other_line_ends_can_be_declared(spark, tmp_path):
-    (tmp_path / "offers.csv").write_bytes(b"a,|b\rc|\r\nd,e\r\n")
-    crlf = formats.csv_format(text_columns("x", "y"), header=False, quote="|", line_end="\r\n")
-    assert values(crlf.read(spark, str(tmp_path)), "x", "y") == [("a", "b\rc"), ("d", "e")]
+def test_raw_files_with_other_line_ends_can_be_declared(spark, tmp_path):
+    day_folder = tmp_path / f"agency/raw/run_date={MONDAY}"
+    day_folder.mkdir(parents=True)
+    (day_folder / "offers.csv").write_bytes(b",,,,,,,,|a\rb|\r\n,,,,,,,,c \r\n,,,,,,,,\r\n")
+    raw_files = Landing(spark, str(tmp_path), line_end="\r\n").raw_files["agency"]
+    assert values(raw_files.read(), "description") == [None, "a\rb", "c "]
 
 
 def test_postal_columns_are_found_by_name(spark, tmp_path):
