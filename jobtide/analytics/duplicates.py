@@ -20,8 +20,8 @@ def repost_groups(lines: DataFrame) -> DataFrame:
             _vacancy_key("description").alias("by_text"),
         )
     )
-    keys = offers.select("offer_id", F.posexplode(F.array("by_title", "by_text"))).dropna()
-    links = links_within(keys, ["pos", "col"], "offer_id")
+    keys = offers.unpivot("offer_id", ["by_title", "by_text"], "kind", "vacancy").dropna()
+    links = links_within(keys, ["kind", "vacancy"], "offer_id")
     groups = with_group_totals(
         with_component(offers, "offer_id", links, "group_id"),
         ["group_id"],
@@ -71,7 +71,7 @@ def employer_name_groups(lines: DataFrame, min_length: int = 8) -> DataFrame:
 
 
 def _vacancy_key(text: str) -> Column:
-    """A digest of employer, commune and one text, or null if any of them is unknown."""
-    parts = [agency.named_employer(), agency.stated_commune(), F.col(text)]
-    is_known = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
-    return F.when(is_known, fingerprint(*parts))
+    """A fingerprint of employer, commune and one text, or null if any of them is unknown."""
+    employer, commune = agency.named_employer(), agency.stated_commune()
+    is_known = employer.isNotNull() & commune.isNotNull() & F.isnotnull(text)
+    return F.when(is_known, fingerprint(employer, commune, text))

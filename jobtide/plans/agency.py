@@ -75,14 +75,14 @@ class AgencyOffers:
 
     def replace(self, cleaned: DataFrame, communes: DataFrame, days: Days) -> None:
         """Replace some days by their cleaned rows, and report the unknown communes."""
-        rows = agency.triage(_of_days(cleaned, days), communes)
+        rows = agency.triage(self.stored.of_days(cleaned, days), communes)
         numbered = rows.withColumn("id_offre", F.monotonically_increasing_id())
         self.stored.replace(_STORED_ROWS.padded(numbered), days)
         self._report_unknown_communes(days)
 
     def replace_strictly(self, cleaned: DataFrame, communes: DataFrame, days: Days) -> None:
         """Replace the days that have no invalid row. Then raise ``RefusedDaysError`` for others."""
-        invalid = _of_days(cleaned, days).where(~agency.is_valid())
+        invalid = self.stored.of_days(cleaned, days).where(~agency.is_valid())
         refused = dict(invalid.groupBy("run_date").count().collect())
         if accepted := [day for day in days if day not in refused]:
             self.replace(cleaned, communes, accepted)
@@ -146,10 +146,6 @@ class AgencyFeed:
         }
 
 
-def _of_days(rows: DataFrame, days: Days) -> DataFrame:
-    return rows.where(F.col("run_date").isin(list(days)))
-
-
 def _offers(stored: DataFrame, *outcomes: str) -> DataFrame:
     rows = stored.where(F.col("outcome").isin(*outcomes))
     return rows.select("run_date", "id_offre", *AGENCY_TABLE)

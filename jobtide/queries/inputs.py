@@ -108,13 +108,10 @@ class Replay(Archive):
 def deliveries(
     tables: Sequence[DataFrame], arrival: str, count: int = 3
 ) -> Iterator[list[DataFrame]]:
-    """The tables' rows in ``count`` parts, by equal periods of their time of arrival."""
+    """The tables' rows in ``count`` parts of similar size, in order of their time of arrival."""
     times = reduce(DataFrame.union, (rows.select(arrival) for rows in tables))
-    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        yield list(tables)
-        return
-    borders = (first + (last - first) * part / count for part in range(1, count))
+    shares = [part / count for part in range(1, count)]
+    borders = times.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     since = F.lit(True)
     for border in borders:
         before = F.col(arrival) < F.lit(border.isoformat()).cast("timestamp_ntz")

@@ -1,3 +1,4 @@
+-- The cleaned agency rows with the columns that do not fit the offer table.
 -- uses: agency_clean, creation_days
 SELECT *, concat_ws(
     ',',

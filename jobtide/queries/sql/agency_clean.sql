@@ -1,3 +1,4 @@
+-- The agency's cleaned daily files: no repeats, and the four defaults filled in.
 -- uses: agency_lines
 SELECT * REPLACE (
     coalesce(code_naf, '00.00X') AS code_naf,

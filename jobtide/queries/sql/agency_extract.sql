@@ -1,3 +1,4 @@
+-- The agency's raw daily files, as made from its landed responses.
 -- uses: agency_kept_pages
 SELECT run_date,
        nullif(offer ->> '$.romeCode', '') AS rome_code,

@@ -1,3 +1,4 @@
+-- Each agency slice's unbroken run of good pages.
 -- uses: agency_attempts
 WITH pages AS (
     SELECT run_date, crawl_id, code_contrat, code_rome, page_no, arg_min(results, attempt_no) AS results

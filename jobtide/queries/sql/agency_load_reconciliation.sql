@@ -1,3 +1,4 @@
+-- What became of each day's raw agency lines.
 -- uses: agency_days, agency_checked, communes
 SELECT run_date, raw_rows, raw_rows - count(*) AS repeated_rows,
        count(*) FILTER (reasons <> '') AS rejected_rows,

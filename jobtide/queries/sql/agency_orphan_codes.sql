@@ -1,3 +1,4 @@
+-- The codes that load unchecked and then drop out of joins with their dimension.
 -- uses: agency_load, dimensions_build
 WITH used AS (
     SELECT run_date, unnest(['metier', 'secteur', 'type_contrat']) AS dimension,

@@ -1,3 +1,4 @@
+-- The stored table for dashboards: each agency offer with the labels of its codes.
 -- uses: agency_load, dimensions_build, communes
 SELECT run_date, code_rome, m.libelle AS metier, code_naf, s.libelle AS secteur, code_contrat, t.libelle AS contrat,
        code_commune, ville, c.code_postal, c.code_departement, intitule, nom_entreprise, date_creation

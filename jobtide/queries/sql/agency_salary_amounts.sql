@@ -1,8 +1,10 @@
+-- Each agency offer's free-text salary as yearly amounts.
 -- uses: agency_distinct_offers
 WITH parts AS (
     SELECT offer_id, unnest(regexp_extract(
         replace(coalesce(salaire, ''), ',', '.'),
-        '^(Horaire|Mensuel|Annuel) de (\d+(?:\.\d+)?) Euros(?: à (\d+(?:\.\d+)?) Euros)?(?: sur (\d+(?:\.\d+)?) mois)?',
+        '^(Horaire|Mensuel|Annuel) de (\d+(?:\.\d+)?) Euros(?: à (\d+(?:\.\d+)?) Euros)?'
+        || '(?: sur (\d+(?:\.\d+)?) mois)?',
         ['unit', 'a', 'b', 'months']
     ))
     FROM agency_distinct_offers

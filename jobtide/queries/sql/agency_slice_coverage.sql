@@ -1,3 +1,4 @@
+-- Each day's collection against the full grid of contract types and occupations.
 -- uses: agency_slice_outcomes, dimensions_build
 WITH searches AS (
     SELECT code AS code_rome,

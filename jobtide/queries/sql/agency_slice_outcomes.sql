@@ -1,3 +1,4 @@
+-- Whether each agency slice was collected in full, cut off by the cap or lost.
 -- uses: agency_attempts, agency_kept_pages
 WITH asked AS (
     SELECT run_date, crawl_id, code_contrat, code_rome, list(page_no) FILTER (http_status = 204) AS end_pages

@@ -1,3 +1,4 @@
+-- The industries with the most agency offers.
 -- uses: agency_load, dimensions_build
 SELECT run_date, (row_number() OVER (PARTITION BY run_date ORDER BY count(*) DESC, code_naf))::INT AS rang,
        code_naf, libelle AS secteur, count(*) AS nombre_offres

@@ -1,3 +1,4 @@
+-- The occupations with the most agency offers.
 -- uses: agency_load, dimensions_build
 SELECT run_date, (row_number() OVER (PARTITION BY run_date ORDER BY count(*) DESC, code_rome))::INT AS rang,
        code_rome, libelle AS metier, count(*) AS nombre_offres

@@ -1,3 +1,4 @@
+-- The board's raw daily files, as made from its landed responses, with numbers by value.
 -- uses: board_kept_pages
 SELECT run_date,
        nullif(offer ->> '$.title', '') AS title,

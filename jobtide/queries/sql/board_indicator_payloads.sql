@@ -1,3 +1,4 @@
+-- The board's indicators as the stored JSON documents that a service hands out.
 -- uses: board_offer_count, board_sectors, board_offers_per_sector, board_max_salary
 WITH items (run_date, indicator, rang, item) AS (
     SELECT run_date, 'count', 1, json_object('nombre_offres', nombre_offres)

@@ -1,3 +1,4 @@
+-- Each board slice's unbroken run of good pages.
 -- uses: board_attempts
 WITH pages AS (
     SELECT run_date, crawl_id, category_tag, page_no, arg_min(results, attempt_no) AS results

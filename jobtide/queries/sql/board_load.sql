@@ -1,3 +1,4 @@
+-- The board's offer table, as loaded from its raw daily files and the postal file.
 -- uses: board_clean, place_keys, postal_lookup
 SELECT run_date, titre, description, secteur, entreprise, code_postal, type_contrat, salaire_min, salaire_max,
        date_creation

@@ -1,3 +1,4 @@
+-- What became of each day's raw board lines.
 -- uses: board_days, board_recoded, place_keys, postal_lookup
 SELECT run_date, raw_rows, raw_rows - count(*) AS repeated_rows,
        count(*) FILTER (NOT has_sector) AS bad_category_rows,

@@ -1,3 +1,4 @@
+-- A postcode for each board offer from its coordinates.
 -- uses: located_offers, directory_rows_in_reach
 SELECT offer_id, code_postal, distance_km
 FROM located_offers

@@ -1,3 +1,4 @@
+-- Each board place name with its key, and whether its offers vanish or multiply.
 -- uses: board_clean, place_keys, postal_lookup
 SELECT lieu, place_key, count(*) AS offer_rows, coalesce(matches, 0) AS lookup_rows
 FROM board_clean

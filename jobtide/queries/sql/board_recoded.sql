@@ -11,10 +11,10 @@ SELECT *,
        location_name AS lieu,
        CASE contract_type WHEN 'permanent' THEN 'CDI' WHEN 'contract' THEN 'CDD' ELSE 'non communiqué' END
            AS type_contrat,
-       if(regexp_full_match(salary_min::TEXT, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), salary_min::TEXT, NULL)::FLOAT
-           AS salaire_min,
-       if(regexp_full_match(salary_max::TEXT, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), salary_max::TEXT, NULL)::FLOAT
-           AS salaire_max,
+       if(regexp_full_match(salary_min::TEXT, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
+          salary_min::TEXT, NULL)::FLOAT AS salaire_min,
+       if(regexp_full_match(salary_max::TEXT, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
+          salary_max::TEXT, NULL)::FLOAT AS salaire_max,
        if(regexp_matches(created, '^\d{4}-\d\d-\d\d($|[T ])') AND created NOT LIKE '0000%',
           try_cast(left(created, 10) AS DATE), NULL) AS date_creation
 FROM board_lines

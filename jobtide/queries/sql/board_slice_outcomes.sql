@@ -1,3 +1,4 @@
+-- Whether each board category was collected in full, capped, lost or never asked for.
 -- uses: board_attempts, board_kept_pages, newest_entries
 WITH expected AS (
     SELECT *, unnest((

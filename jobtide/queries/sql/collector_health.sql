@@ -1,3 +1,4 @@
+-- Each feed's responses by kind of status, per quarter of an hour.
 -- uses: collector_requests
 SELECT feed, time_bucket(INTERVAL 15 MINUTE, fetched_at) AS window_start, count(*) AS responses,
        count(*) FILTER (http_status IN (200, 206)) AS answered,

@@ -1,3 +1,4 @@
+-- Each feed's runs of failures that follow each other within five minutes.
 -- uses: collector_requests
 WITH failures AS (
     SELECT *, count(*) OVER (

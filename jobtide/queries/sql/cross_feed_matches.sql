@@ -1,3 +1,4 @@
+-- The pairs of an agency and a board offer that advertise the same vacancy.
 -- uses: unified_offers
 WITH keyed AS (
     SELECT feed, offer_id, date_creation,

@@ -1,3 +1,4 @@
+-- The raw and the loaded rows that the daily run stores for each feed and day.
 -- uses: agency_extract, agency_daily_run, board_extract, board_daily_run
 SELECT feed, run_date, count(*) FILTER (stage = 'raw') AS raw_rows, count(*) FILTER (stage = 'loaded') AS loaded_rows
 FROM (

@@ -1,3 +1,4 @@
+-- The raw agency lines that ask for a data engineer.
 -- uses: agency_lines
 SELECT * FROM agency_lines
 WHERE rome_code = 'M1811'

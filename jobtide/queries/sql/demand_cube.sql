@@ -1,3 +1,4 @@
+-- Daily offers and employers by department, family and contract type, with all subtotals.
 -- uses: agency_load, communes
 SELECT run_date, grouping(code_departement, famille, code_contrat)::INT AS subtotal,
        code_departement, famille, code_contrat, count(*) AS nombre_offres,

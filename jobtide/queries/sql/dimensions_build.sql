@@ -1,3 +1,4 @@
+-- The four stored dimensions, as built from the lists and the hand-written rows.
 -- uses: list_entries
 WITH hand_written (dimension, code, code_postal, libelle, code_departement) AS (
     VALUES

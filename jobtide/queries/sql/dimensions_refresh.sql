@@ -1,3 +1,4 @@
+-- The stored dimensions after later downloads have added the codes that they lacked.
 -- uses: dimensions_build, reference_lists_read
 WITH candidates AS (
     SELECT * FROM dimensions_build

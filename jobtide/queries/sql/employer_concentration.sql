@@ -1,3 +1,4 @@
+-- How far hiring in each department and occupation family depends on a few employers.
 -- uses: offers_in_departments
 WITH shares AS (
     SELECT code_departement, left(rome_code, 1) AS famille, count(*) AS offers,

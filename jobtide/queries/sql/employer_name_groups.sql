@@ -1,3 +1,4 @@
+-- The spellings of each agency employer, resolved to one name.
 -- uses: agency_distinct_offers
 WITH RECURSIVE workplaces AS (
     SELECT entreprise, nullif(regexp_replace(lower(entreprise), '[^\p{L}\p{Nd}]', '', 'g'), '') AS form,

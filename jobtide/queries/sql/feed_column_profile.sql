@@ -1,3 +1,4 @@
+-- Missing values, distinct values and the longest value of every raw column, by day.
 -- uses: agency_lines, board_lines
 WITH cells AS (
     SELECT 'agency' AS feed, *

@@ -1,3 +1,4 @@
+-- The days on which a contract type or a sector has far fewer offers than usual.
 -- uses: agency_clean, board_clean, feed_days
 WITH counts AS (
     SELECT 'agency' AS feed, type_contrat AS segment, run_date, count(*) AS offers

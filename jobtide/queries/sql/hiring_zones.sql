@@ -1,3 +1,4 @@
+-- Connected areas of dense hiring, across commune borders.
 -- uses: located_offers
 WITH RECURSIVE dense AS (
     SELECT floor(east * 16)::INT AS cell_x, floor(north * 16)::INT AS cell_y,

@@ -1,3 +1,4 @@
+-- The agency's rankings as the stored JSON documents that a service hands out.
 -- uses: agency_days, agency_top_industries, agency_top_occupations
 -- uses: agency_top_communes, agency_top_communes_for_occupation
 WITH items (run_date, indicator, rang, item) AS (

@@ -1,3 +1,4 @@
+-- How many offers of each feed mention the terms of a watch list, by day.
 -- uses: agency_clean, board_clean
 WITH texts AS (
     SELECT 'agency' AS feed, run_date, lower(intitule) AS title, lower(description) AS description FROM agency_clean

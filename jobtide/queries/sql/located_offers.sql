@@ -1,3 +1,4 @@
+-- The board offers that have usable coordinates.
 -- uses: board_distinct_offers
 SELECT offer_id,
        if(regexp_full_match(longitude, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), longitude, NULL)::DOUBLE

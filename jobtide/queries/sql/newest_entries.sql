@@ -1,3 +1,4 @@
+-- The entries of each list's newest download that has any.
 -- uses: reference_lists_read
 SELECT list_name AS dimension, entry_no, code, libelle, code_postal, code_departement
 FROM reference_lists_read

@@ -1,3 +1,4 @@
+-- Daily demand for every occupation, with its weekly mean and change.
 -- uses: agency_load, agency_days
 WITH counts AS (
     SELECT code_rome, run_date, count(*) AS offers FROM agency_load WHERE code_rome IS NOT NULL GROUP BY ALL

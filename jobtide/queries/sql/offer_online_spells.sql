@@ -1,3 +1,4 @@
+-- The periods in which each offer was online, from which any past day can be rebuilt.
 -- uses: offer_presence, feed_days
 WITH visits AS (
     SELECT *, day_no - row_number() OVER (PARTITION BY feed, offer_id ORDER BY run_date) AS spell

@@ -1,3 +1,4 @@
+-- How long agency offers stay online, by contract type.
 -- uses: agency_distinct_offers, feed_days
 WITH lives AS (
     SELECT type_contrat, day_after IS NOT NULL AS was_withdrawn,

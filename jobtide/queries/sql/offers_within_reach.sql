@@ -1,3 +1,4 @@
+-- The board offers within commuting distance of every commune.
 -- uses: directory_rows_in_reach
 SELECT code_commune, count(DISTINCT offer_id) AS nombre_offres,
        count(DISTINCT offer_id) FILTER (is_online) AS online_offers

@@ -20,6 +20,5 @@ WITH names AS (
     FROM names
 )
 SELECT lieu, nom_de_la_commune, coalesce(forms[1], '') AS place_key,
-       nullif(replace(regexp_replace(regexp_replace(forms[2], '[- '']+', ' ', 'g'), '^ | $', '', 'g'), 'saint', 'st'), '')
-           AS tolerant_key
+       nullif(replace(trim(regexp_replace(forms[2], '[- '']+', ' ', 'g'), ' '), 'saint', 'st'), '') AS tolerant_key
 FROM folded

@@ -1,3 +1,4 @@
+-- The directory name that is probably meant by each board place that matches nothing.
 -- uses: board_clean, place_keys, tolerant_lookup
 WITH unmatched AS (
     SELECT tolerant_key AS place_key, count(*) AS offer_rows

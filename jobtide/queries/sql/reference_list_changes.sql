@@ -1,3 +1,4 @@
+-- The codes that the newest lists have added, dropped or changed since the first build.
 -- uses: dimensions_build, dimensions_csv_export, reference_lists_read
 SELECT dimension, code,
        CASE WHEN s.code IS NULL THEN 'added' WHEN n.code IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind,

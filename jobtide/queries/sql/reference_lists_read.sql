@@ -1,3 +1,4 @@
+-- Every entry of every usable download of a list, with its place in that list.
 WITH usable AS (
     SELECT download_id, list_name, if(list_name = 'categorie', '$.results', '$') AS path,
            if(json_type(try_cast(body AS JSON), path) = 'ARRAY', json_extract(body, path)::JSON[], NULL) AS entries

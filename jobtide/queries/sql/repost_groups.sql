@@ -1,3 +1,4 @@
+-- The agency offers that are one vacancy, put up again with a new date, title or text.
 -- uses: agency_distinct_offers
 WITH RECURSIVE links AS (
     SELECT a.offer_id AS here, b.offer_id AS there

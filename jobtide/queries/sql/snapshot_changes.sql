@@ -1,3 +1,4 @@
+-- Each snapshot against the one before: offers new, kept, returned and withdrawn.
 -- uses: offer_presence, feed_days
 WITH states AS (
     SELECT feed, run_date, list_contains(days, run_date) AS today, list_min(days) = run_date AS first_time,

@@ -1,3 +1,4 @@
+-- The lowest postcode for each tolerant key of the directory.
 -- uses: place_keys
 SELECT tolerant_key, min(code_postal) AS code_postal
 FROM (

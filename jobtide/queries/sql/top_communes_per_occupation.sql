@@ -1,3 +1,4 @@
+-- The leading communes of every occupation.
 -- uses: agency_load, communes
 SELECT run_date, code_rome,
        (row_number() OVER (PARTITION BY run_date, code_rome ORDER BY count(*) DESC, code_commune))::INT AS rang,

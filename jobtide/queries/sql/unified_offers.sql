@@ -1,3 +1,4 @@
+-- The stored table of both feeds' offers in common columns.
 -- uses: agency_distinct_offers, agency_salary_amounts, creation_days, communes
 -- uses: board_distinct_offers, place_keys, tolerant_lookup
 SELECT 'agency' AS feed, offer_id, intitule AS titre, entreprise, type_contrat, code_postal,

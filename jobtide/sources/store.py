@@ -107,7 +107,7 @@ class DatedTable(_JournaledTable):
     def read(self, days: Iterable[date] | None = None, *, missing_ok: bool = False) -> DataFrame:
         """The rows of some published days, or of all."""
         published = self._journal.read()
-        wanted = sorted(published if days is None else {day.isoformat() for day in days})
+        wanted = sorted(published if days is None else {str(day) for day in days})
         missing = [day for day in wanted if day not in published]
         if missing and not missing_ok:
             raise UnfinishedDayError(f"{self.path} has not published {', '.join(missing)}")
@@ -132,11 +132,10 @@ class DatedTable(_JournaledTable):
         day = self.current_day()
         return self.read([day] if day else [])
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace some days, all at once, by their rows. Other days stay as they are."""
-        days = list(days)
-        write, written = self._write_days(rows.where(F.col(self.day_column).isin(days)))
-        self._journal.update({day.isoformat(): [write] if day in written else [] for day in days})
+        write, written = self._write_days(self.of_days(rows, days))
+        self._journal.update({str(day): [write] if day in written else [] for day in days})
 
     def append(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Add rows to their days. Those in ``days`` are published even if they get no rows."""
@@ -151,6 +150,12 @@ class DatedTable(_JournaledTable):
         """Rewrite days that many appends have scattered over small files."""
         self.replace(self.read(days), days)
 
+    def of_days(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
+        """The rows that belong to some days."""
+        # Through text, because PySpark cannot pass a date before the year 1000.
+        wanted = [F.lit(str(day)).cast("date") for day in days]
+        return rows.where(F.col(self.day_column).isin(wanted))
+
     def unseen(self, rows: DataFrame, key: Sequence[str], days: Iterable[date]) -> DataFrame:
         """One of the rows for each key that its day, one of ``days``, does not hold yet."""
         key = [self.day_column, *key]

@@ -52,7 +52,7 @@ class CrossFeedStream(DailyMergeJob):
         board_offers = board.recoded(board.offer_lines(board_lines))
         from_board = cross_feed.board_in_common_columns(board_offers, directory)
         keyed = cross_feed.with_vacancy_key(both_feeds(from_agency, from_board)).select(*_OFFERS)
-        super().__init__(_with_month(keyed), folder)
+        super().__init__(_with_month(keyed.dropna()), folder)
         self._max_days = max_days
         self._offers, self._pairs = (
             DatedTable(self.spark, f"{folder}/{name}", parquet_format(schema), day_column="month")
@@ -65,8 +65,7 @@ class CrossFeedStream(DailyMergeJob):
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         known = _lowest_ids(self._offers.read(days, missing_ok=True))
         news = (
-            batch.dropna()
-            .groupBy(_OFFER)
+            batch.groupBy(_OFFER)
             .agg(F.min("line_id").alias("line_id"))
             .join(never_broadcast(known), _OFFER, "left")
             .where("offer_id IS NULL OR line_id < offer_id")

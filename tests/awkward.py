@@ -28,7 +28,7 @@ DESCRIPTIONS = [
 ]
 DATES = [
     *("2025-02-26", "2025-02-28T23:59:59Z", "2025-03-01T00:20:00+01:00", "2025-03-03 08:00"),
-    *("2025-03-04T10:00:00Z", "2025-01-31", "2024-02-29"),
+    *("2025-03-04T10:00:00Z", "2025-01-31", "2024-02-29", "0001-01-01", "9999-12-31"),
 ]
 BAD_DATES = ["2025-02-30", "0000-01-01", "2025-3-1", "2025", "2025-03-01\n", " 2025-03-01", "hier"]
 

@@ -1,6 +1,7 @@
 """Late files, restarts and replayed batches."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import permutations
 
 import pytest
@@ -10,6 +11,7 @@ from jobtide.operators.dimensions import COMMUNE, from_list
 from jobtide.sources import formats
 from jobtide.sources.store import DatedTable
 from jobtide.streaming.catalog import Streams
+from jobtide.streaming.offers import TopCommunesStream
 from tests.rows import (
     MONDAY,
     TUESDAY,
@@ -18,6 +20,7 @@ from tests.rows import (
     board_line,
     response,
     table,
+    texts,
     values,
 )
 
@@ -73,6 +76,19 @@ def test_sector_figures_count_a_line_once_across_batches(streams, landing):
     assert values(figures, "secteur", "nombre_offres", "salaire_max") == [("Vente", 2, 40000)]
 
 
+def test_a_commune_that_enters_the_ranking_late_has_its_full_count(streams, landing):
+    raw, codes = landing.raw_files["agency"], ("13055", "75056")
+    communes = texts(raw.spark, codes, "code_commune").selectExpr("*", "'Ville' AS libelle")
+
+    def leader(*lines) -> list:
+        job = partial(TopCommunesStream, raw.watch(), communes, f"{raw.path}-ranking", top=1)
+        return values(after(job, raw, "agency_offers", *lines), "code_commune", "nombre_offres")
+
+    assert leader(*(agency_line(lieu_travail=code) for code in codes)) == [("13055", 1)]
+    assert leader(agency_line(), agency_line(intitule="Tardif")) == [("75056", 2)]
+    assert after(streams.top_communes, raw, "agency_offers").count() == 2
+
+
 def test_an_offer_is_announced_once_across_days_and_restarts(streams, landing):
     raw, wanted = landing.raw_files["agency"], {"intitule": "Data Engineer"}
     after(streams.keyword_alerts, raw, "agency_offers", agency_line(**wanted), agency_line())
