@@ -16,7 +16,7 @@ from jobtide.schemas import AGENCY_OFFER, BOARD_OFFER
 
 def unknown_communes(lines: DataFrame, communes: DataFrame) -> DataFrame:
     """The commune codes that keep valid agency offers out of the table, with how many."""
-    valid = agency.valid_rows(agency.filled(lines))
+    valid = agency.valid_lines(lines)
     held_back = valid.join(agency.known_codes(communes), "code_commune", "left_anti")
     return count_offers(once_per_day(held_back, ["code_commune"]), "run_date", "code_commune")
 

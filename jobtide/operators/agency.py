@@ -124,16 +124,16 @@ def rejected_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~is_valid()).withColumn("reasons", _reasons())
 
 
-def valid_rows(cleaned: DataFrame) -> DataFrame:
-    """The cleaned rows that fit the offer table, named and typed as they are there."""
-    return _as_table_rows(cleaned.where(is_valid()))
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines that fit the offer table: identified, filled, and named and typed as there."""
+    return _as_table_rows(filled(lines.where(is_valid())))
 
 
 def loaded(
     lines: DataFrame, communes: DataFrame, columns: Sequence[str] = tuple(AGENCY_TABLE)
 ) -> DataFrame:
     """What cleaning and loading make of raw lines: ``run_date`` and the given table columns."""
-    offers = identity.once_per_day(valid_rows(filled(lines)), sorted({"code_commune", *columns}))
+    offers = identity.once_per_day(valid_lines(lines), sorted({"code_commune", *columns}))
     return offers.join(known_codes(communes), "code_commune").select("run_date", *columns)
 
 
@@ -175,7 +175,7 @@ def stated_commune() -> Column:
 
 @built_once
 def is_valid() -> Column:
-    """Whether a cleaned row fits the offer table. Nulls pass every check."""
+    """Whether a raw or cleaned row fits the offer table. Missing values and their defaults do."""
     return ~any_of(_faults().values())
 
 
@@ -198,7 +198,7 @@ def _identified_columns() -> dict[str, Column]:
 @built_once
 def _faults() -> dict[str, Column]:
     too_long = {name: longer_than(name, limit) for name, limit in MAX_LENGTHS.items()}
-    unreadable = F.col("date_creation").isNotNull() & leading_date("date_creation").isNull()
+    unreadable = (F.col("date_creation") != "") & leading_date("date_creation").isNull()
     return too_long | {"date_creation": unreadable}
 
 

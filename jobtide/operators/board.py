@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.evaluation import built_once
 from jobtide.functions.parsing import decimal_number, leading_date
-from jobtide.functions.text import any_of, blank_to_null, fingerprint
+from jobtide.functions.text import blank_to_null, fingerprint
 from jobtide.operators import identity, paging
 from jobtide.operators.identity import Columns
 from jobtide.schemas import BOARD_OFFER
@@ -83,7 +83,7 @@ def identified(lines: DataFrame) -> DataFrame:
 
 def offer_lines(lines: DataFrame) -> DataFrame:
     """The identified lines that are offers, unlike stray rows and repeated header lines."""
-    return identified(lines).where(has_sector() & has_known_contract())
+    return identified(lines.where(has_sector() & has_known_contract()))
 
 
 def recoded(offers: DataFrame) -> DataFrame:
@@ -106,16 +106,17 @@ def distinct_offers(lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 @built_once
 def has_sector() -> Column:
-    """Whether an identified line's category is one of the board's sectors."""
+    """Whether a line's category is one of the board's sectors."""
     category = F.col("category")
-    return any_of([category.startswith(SECTOR_PREFIX), category == UNKNOWN_CATEGORY])
+    is_sector = category.startswith(SECTOR_PREFIX) | (category == UNKNOWN_CATEGORY)
+    return category.isNotNull() & is_sector
 
 
 @built_once
 def has_known_contract() -> Column:
-    """Whether an identified line's contract type is a known one or undisclosed."""
+    """Whether a line's contract type is a known one or undisclosed."""
     contract = F.col("contract_type")
-    return contract.isNull() | contract.isin(list(CONTRACT_TYPES))
+    return contract.isNull() | contract.isin("", *CONTRACT_TYPES)
 
 
 @built_once

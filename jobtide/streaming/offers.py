@@ -56,7 +56,7 @@ class TopCommunesStream(DailyMergeJob):
     """Keeps each day's leading communes current. It stores only fingerprints and communes."""
 
     def __init__(self, lines: DataFrame, communes: DataFrame, folder: str, top: int = 10):
-        valid = agency.valid_rows(agency.filled(lines))
+        valid = agency.valid_lines(lines)
         super().__init__(valid.select("run_date", *_COUNTED_OFFERS), folder)
         self._communes = communes
         self._top = top

@@ -60,6 +60,11 @@ def test_rankings_are_cut_before_their_shuffle(spark, archives, plan):
     assert "row_number(), 10, Partial" in text
 
 
+def test_stray_board_lines_are_filtered_in_the_scan(spark, archives, plan):
+    text = plan(indicators.board_sectors(spark, archives["realistic"]))
+    assert re.search(r"PushedFilters: .*StringStartsWith\(category,Emplois\)", text)
+
+
 def test_costly_keys_are_computed_once(spark, archives, plan):
     assert plan(indicators.board_sectors(spark, archives["realistic"])).count("translate(") == 1
 
