@@ -61,7 +61,7 @@ def reporting_rows(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every offer with the labels of its four codes. An unlisted code gets a null label."""
     labels = {OCCUPATION: "metier", INDUSTRY: "secteur", CONTRACT: "contrat", COMMUNE: "ville"}
     for dimension, label in labels.items():
-        named = dimensions[dimension].withColumnRenamed("libelle", label)
+        named = dimensions[dimension].select(*dimension.schema).withColumnRenamed("libelle", label)
         offers = offers.join(as_lookup(named), dimension.key, "left")
     return offers.select(
         "run_date",

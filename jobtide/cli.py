@@ -13,6 +13,7 @@ from jobtide.analytics.agency_indicators import FEATURED_OCCUPATION
 from jobtide.plans.daily import FEEDS, run_daily
 from jobtide.plans.database import ServingDatabase
 from jobtide.plans.indicators import Indicators
+from jobtide.plans.reports import publish_reports
 from jobtide.plans.warehouse import Landing, Warehouse
 from jobtide.session import build_session
 from jobtide.sources.database import Database
@@ -47,6 +48,18 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _reports(spark: SparkSession, options: Namespace) -> None:
+    """Publish the JSON documents and the dashboard table of the latest day, or of given days."""
+    publish_reports(Warehouse(spark, options.warehouse), options.run_date)
+
+
+def _register(spark: SparkSession, options: Namespace) -> None:
+    """Merge the landed numbered lines into the lasting register of offers."""
+    lines = Landing(spark, options.landing).numbered_lines
+    register = Warehouse(spark, options.warehouse).register
+    register.merge(*(lines[feed].read(options.run_date) for feed in FEEDS))
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files land."""
     landing = Landing(spark, options.landing, "\r\n" if options.crlf else "\n")
@@ -110,6 +123,9 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--feed", choices=FEEDS, action="append")
     daily.add_argument("--strict", action="store_true", help="refuse agency days with invalid rows")
 
+    command("reports", _reports, "warehouse").add_argument("--run-date", **days)
+    command("register", _register, "landing", "warehouse").add_argument("--run-date", **days)
+
     watch = command("watch", _watch, "landing", "warehouse")
     watch.add_argument("name", choices=_public_methods(Streams))
     watch.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")

@@ -2,18 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide import schemas
 from jobtide.operators.days import Days
 from jobtide.operators.dimensions import COMMUNE
 from jobtide.plans.agency import AgencyFeed
 from jobtide.plans.board import BoardFeed
 from jobtide.plans.dimensions import DimensionExport, DimensionStore
 from jobtide.plans.register import OfferRegister
-from jobtide.schemas import UNIFIED_OFFER
 from jobtide.sources import formats
 from jobtide.sources.journal import Journal
 from jobtide.sources.landing import LandingFolder
 from jobtide.sources.store import DatedTable, StoredTable
 
+REPORTS = {
+    "agency_payloads": schemas.PAYLOAD,
+    "agency_quarantine": schemas.AGENCY_OFFER | {"reasons": "string"},
+    "agency_reporting": schemas.AGENCY_REPORTING,
+    "board_one_postcode": schemas.BOARD_TABLE,
+    "board_payloads": schemas.PAYLOAD,
+    "offer_summaries": {"feed": "string", "sketch": "binary"},
+}
+
 
 class Landing:
     """The collectors' output, by feed.
@@ -57,7 +66,7 @@ class Warehouse:
         self.dimension_export = DimensionExport(spark, f"{folder}/dimension_export")
         self.register = OfferRegister(spark, f"{folder}/register")
         self.unified_offers = StoredTable(
-            spark, f"{folder}/unified_offers", formats.parquet_format(UNIFIED_OFFER)
+            spark, f"{folder}/unified_offers", formats.parquet_format(schemas.UNIFIED_OFFER)
         )
 
     def communes(self) -> DataFrame:
@@ -71,11 +80,14 @@ class Warehouse:
         """The record of what a run has finished for a feed."""
         return Journal(self.spark, f"{self.folder}/runs/{run_id}/{feed}")
 
+    def report(self, name: str) -> DatedTable:
+        """One of the derived tables in ``REPORTS``."""
+        path = f"{self.folder}/reports/{name}"
+        return DatedTable(self.spark, path, formats.parquet_format(REPORTS[name]))
+
     def publish_report(self, name: str, rows: DataFrame, days: Days) -> DatedTable:
         """Replace some days of a derived table, and return that table."""
-        schema = {column: data_type for column, data_type in rows.dtypes if column != "run_date"}
-        path = f"{self.folder}/reports/{name}"
-        table = DatedTable(self.spark, path, formats.parquet_format(schema))
+        table = self.report(name)
         table.replace(rows, days)
         return table
 

@@ -88,6 +88,16 @@ UNIFIED_OFFER = {
     "salaire_max": "double",
 }
 
+AGENCY_REPORTING = {
+    **text_columns("code_rome", "metier", "code_naf", "secteur", "code_contrat", "contrat"),
+    **text_columns("code_commune", "ville"),
+    "code_postal": "int",
+    **text_columns("code_departement", "intitule", "nom_entreprise"),
+    "date_creation": "date",
+}
+
+PAYLOAD = text_columns("indicator", "payload")
+
 LINE_ORIGIN = {
     "line_id": "bigint",
     "run_date": "date",

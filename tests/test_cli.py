@@ -8,7 +8,16 @@ import pytest
 from jobtide.cli import main
 from jobtide.plans.indicators import Indicators
 from jobtide.sources.database import in_process_database
-from tests.rows import MONDAY, TUESDAY, agency_page, board_page, response, values
+from tests.rows import (
+    MONDAY,
+    TUESDAY,
+    agency_line,
+    agency_page,
+    board_page,
+    response,
+    table,
+    values,
+)
 
 
 def write(path: Path, text: str) -> None:
@@ -46,6 +55,12 @@ def test_a_day_in_production(spark, landed, warehouse, tmp_path, capsys):
             without_rows.add(name)
     assert without_rows == {"top_occupations", "top_communes_for_occupation"}
 
+    run("reports")
+    documents = dict(values(warehouse.report("agency_payloads").read(), "indicator", "payload"))
+    assert documents["city"] == '[{"Ville":"Paris","Nombre_Offre":2}]'
+    assert values(warehouse.report("agency_reporting").current(), "ville") == ["Paris", "Paris"]
+    assert warehouse.report("board_payloads").days() == [TUESDAY]
+
     warehouse.create_views()
     assert values(spark.sql("SELECT * FROM metier"), "code_rome") == ["D1102"]
     assert values(spark.sql("SELECT * FROM offre"), "intitule") == ["Data Engineer", "b"]
@@ -56,6 +71,13 @@ def test_a_day_in_production(spark, landed, warehouse, tmp_path, capsys):
         assert values(database.read(spark, "board_offres"), "code_postal") == [75000, 75000]
 
 
+def test_the_register_takes_in_the_named_days(spark, landed, landing, warehouse):
+    lines = table(spark, "agency_offers", agency_line(MONDAY), agency_line(TUESDAY))
+    landing.numbered_lines["agency"].append(lines)
+    main(["register", *landed, "--warehouse", warehouse.folder, "--run-date", str(MONDAY)], spark)
+    assert values(warehouse.register.history(), "feed", "last_seen") == [("agency", MONDAY)]
+
+
 def test_a_query_runs_by_name(spark, archives, capsys):
     main(["query", "indicators.board_offer_count", "--archive", archives["awkward"]], spark)
     assert "2025-02-27" in capsys.readouterr().out
