@@ -11,6 +11,7 @@ from jobtide.operators.dimensions import COMMUNE, from_list
 from jobtide.sources import formats
 from jobtide.sources.store import DatedTable
 from jobtide.streaming.catalog import Streams
+from jobtide.streaming.collectors import CollectorHealthStream
 from jobtide.streaming.offers import TopCommunesStream
 from tests.rows import (
     MONDAY,
@@ -62,6 +63,23 @@ def test_a_late_file_adds_to_its_day_even_if_its_batch_is_replayed(
     assert values(offers.unknown_communes.read(), "code_commune") == ["88888", "99999"]
 
 
+def test_a_running_stream_takes_in_file_after_file_and_skips_junk(spark, landing, tmp_path):
+    folders = landing.responses
+    streams = (folder.watch(files_per_batch=1) for folder in folders.values())
+    job = CollectorHealthStream(*streams, str(tmp_path / "health"))
+    junk = tmp_path / f"landing/board/responses/run_date={MONDAY}/junk.json"
+    junk.parent.mkdir()
+    junk.write_text("not a response\n")
+    query = job.start(every="100 milliseconds")
+    try:
+        for page_no in (1, 1, 2):
+            folders["agency"].append(table(spark, "agency_responses", response(page_no)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "feed", "responses") == [("agency", 2)]
+
+
 def test_a_stream_does_not_share_a_table_with_the_daily_run(spark, streams, warehouse):
     warehouse.board.raw.append(table(spark, "board_offers", board_line()))
     with pytest.raises(ValueError, match="daily run"):
