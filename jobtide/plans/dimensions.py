@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators import code_lists
 from jobtide.operators.dimensions import (
@@ -48,9 +47,7 @@ class DimensionStore:
 
     def _insert_absent(self, dimension: Dimension, rows: DataFrame) -> None:
         table = self.tables[dimension]
-        if "added_by" not in rows.columns:
-            rows = rows.withColumn("added_by", F.lit(None).cast("bigint"))
-        table.append(rows.join(table.read(), dimension.key, "left_anti"))
+        table.append(table.format.padded(rows).join(table.read(), dimension.key, "left_anti"))
 
 
 class DimensionExport:

@@ -41,11 +41,15 @@ class _JournaledTable:
 
     def unused_folders(self) -> list[str]:
         """Writes that were replaced or never finished, and any that is under way right now."""
-        used = {write for writes in self._journal.read().values() for write in writes}
+        used = set(self._writes_in_use())
         writes = (name for name in self._files.names(self.path) if name.startswith("write="))
         return [f"{self.path}/{write}" for write in writes if write not in used]
 
+    def _writes_in_use(self) -> list[str]:
+        return [write for writes in self._journal.read().values() for write in writes]
+
     def _write(self, rows: DataFrame, folder_columns: Sequence[str] = ()) -> str:
+        # The letter keeps Spark from taking a name such as 1e99 for a number.
         write = f"write=w{uuid.uuid4().hex}"
         self.format.write(rows, f"{self.path}/{write}", folder_columns)
         return write
@@ -56,9 +60,7 @@ class StoredTable(_JournaledTable):
 
     def read(self) -> DataFrame:
         """The published rows. A table that was never written is empty."""
-        folders = [
-            f"{self.path}/{write}" for writes in self._journal.read().values() for write in writes
-        ]
+        folders = [f"{self.path}/{write}" for write in self._writes_in_use()]
         if not folders:
             return no_rows(self.spark, self.format.schema)
         return self.format.read(self.spark, folders).select(*self.format.schema)
@@ -116,11 +118,11 @@ class DatedTable(_JournaledTable):
             for day in wanted
             for write in published.get(day, [])
         ]
-        day = {self.day_column: "date"}
-        schema = {**day, **self.format.schema, **self._split}
+        dated = {self.day_column: "date"}
+        schema = {**dated, **self.format.schema, **self._split}
         if not folders:
             return no_rows(self.spark, schema)
-        rows = self.format.read(self.spark, folders, day | self._split, basePath=self.path)
+        rows = self.format.read(self.spark, folders, dated | self._split, basePath=self.path)
         return rows.select(*schema)
 
     def current_day(self, as_of: date = date.max) -> date | None:
