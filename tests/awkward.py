@@ -11,6 +11,10 @@ from random import Random
 # With gaps, a day exactly a week after another, and a night on which clocks change in America.
 DAYS = [date(2025, 2, 27), date(2025, 2, 28), date(2025, 3, 2), date(2025, 3, 6), date(2025, 3, 9)]
 
+# Days with a single line that does not load: one between the others, and the board's last.
+THIN_DAY = date(2025, 3, 8)
+THIN_LAST_DAY = date(2025, 3, 10)
+
 NOTHING = [None, ""]
 TITLES = ["Data Engineer", "INGÉNIEUR DATA", "Ingenieur data", " data  engineer ", "Chef", "!!!"]
 EMPLOYERS = [
@@ -138,15 +142,15 @@ def _draw(random: Random, pools: dict[str, list]) -> dict:
     return {name: random.choice(pool) for name, pool in pools.items()}
 
 
-def _lines(random: Random, offers: list[dict], pools: dict[str, list], last: dict) -> list[dict]:
-    """Offers and near twins on some days, in no order of arrival, then a day with only ``last``."""
+def _lines(random: Random, offers: list[dict], pools: dict[str, list], *lone: dict) -> list[dict]:
+    """Offers and near twins on some days, and lines that are alone on theirs, in no order."""
     twins = [offer | _draw(random, dict([random.choice(list(pools.items()))])) for offer in offers]
     lines = [
         offer | {"run_date": day}
         for offer in offers + twins
         for day in random.choices(DAYS, k=random.randint(1, 4))
     ]
-    lines.append(last | {"run_date": DAYS[-1] + timedelta(days=random.choice([-1, 1]))})
+    lines.extend(lone)
     random.shuffle(lines)
     for line_id, line in enumerate(lines, 1):
         delay = timedelta(days=random.choice([0, 0, 5]))
@@ -157,7 +161,7 @@ def _lines(random: Random, offers: list[dict], pools: dict[str, list], last: dic
 
 def _agency_lines(random: Random) -> list[dict]:
     offers = [_draw(random, AGENCY_VALUES) for _ in range(250)]
-    return _lines(random, offers, AGENCY_VALUES, {"lieu_travail": "99002"})
+    return _lines(random, offers, AGENCY_VALUES, {"lieu_travail": "99002", "run_date": THIN_DAY})
 
 
 def _board_lines(random: Random) -> list[dict]:
@@ -166,7 +170,8 @@ def _board_lines(random: Random) -> list[dict]:
         for longitude, latitude in random.choices(POSITIONS, k=250)
     ]
     header = {name: name for name in (*BOARD_VALUES, "longitude", "latitude")}
-    return _lines(random, offers, BOARD_VALUES, header)
+    lone = (header | {"run_date": day} for day in (THIN_DAY, THIN_LAST_DAY))
+    return _lines(random, offers, BOARD_VALUES, *lone)
 
 
 def _agency_json(random: Random) -> dict:
