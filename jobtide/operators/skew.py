@@ -26,6 +26,19 @@ def with_group_totals(
     return salted.join(never_broadcast(per_salt), [*keys, "salt"]).drop("salt")
 
 
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A join for two large sides, of which ``rows`` may hold one key any number of times.
+
+    The rows are salted by ``spread_by``, and each row of ``other`` is sent to the salts that its
+    key uses. ``how`` is any join type that keeps no unmatched row of ``other``.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "salt").distinct().join(never_broadcast(other), list(keys))
+    return salted.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
 
