@@ -21,6 +21,10 @@ class FileSystem:
     def _files(self):
         return self._path(self._root).getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, as tools other than Spark need it."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted. A folder that does not exist has none."""
         path = self._path(folder)
