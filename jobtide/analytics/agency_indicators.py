@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import agency
 from jobtide.operators.dimensions import COMMUNE, CONTRACT, INDUSTRY, OCCUPATION, Dimensions
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.operators.ranking import count_offers, most_offers
 
 # The occupation that reports show unless the caller names another.
@@ -62,7 +62,7 @@ def reporting_rows(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     labels = {OCCUPATION: "metier", INDUSTRY: "secteur", CONTRACT: "contrat", COMMUNE: "ville"}
     for dimension, label in labels.items():
         named = dimensions[dimension].select(*dimension.schema).withColumnRenamed("libelle", label)
-        offers = offers.join(as_lookup(named), dimension.key, "left")
+        offers = join_lookup(offers, named, [dimension.key], "left")
     return offers.select(
         "run_date",
         *(name for dimension, label in labels.items() for name in (dimension.key, label)),

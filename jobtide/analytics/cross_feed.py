@@ -9,7 +9,7 @@ from jobtide.functions.places import postal_area
 from jobtide.functions.salary import yearly_amounts
 from jobtide.functions.text import simplified
 from jobtide.operators import agency, board, postcodes
-from jobtide.operators.joins import as_lookup, never_broadcast
+from jobtide.operators.joins import join_lookup, never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.schemas import UNIFIED_OFFER
 
@@ -28,8 +28,8 @@ def agency_in_common_columns(offers: DataFrame, communes: DataFrame) -> DataFram
             "salaire_max": amounts["annuel_max"],
         }
     )
-    commune_postcodes = as_lookup(communes.select("code_commune", "code_postal"))
-    return common.join(commune_postcodes, "code_commune", "left")
+    commune_postcodes = communes.select("code_commune", "code_postal")
+    return join_lookup(common, commune_postcodes, ["code_commune"], "left")
 
 
 def board_in_common_columns(offers: DataFrame, directory: DataFrame) -> DataFrame:

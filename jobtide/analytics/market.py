@@ -10,7 +10,7 @@ from jobtide.functions.salary import yearly_amounts, yearly_pay
 from jobtide.operators import agency, board
 from jobtide.operators.days import daily_counts
 from jobtide.operators.dimensions import with_department
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.operators.quantiles import exact_quantiles
 from jobtide.operators.ranking import count_offers, most_offers
 from jobtide.operators.skew import spread
@@ -109,7 +109,7 @@ def demand_cube(loaded: DataFrame, communes: DataFrame) -> DataFrame:
     attributes = ["code_departement", "famille", "code_contrat"]
     employer = F.nullif("nom_entreprise", F.lit(agency.NO_EMPLOYER)).alias("employer")
     finest = (
-        loaded.join(as_lookup(communes.select("code_commune", "code_departement")), "code_commune")
+        join_lookup(loaded, communes.select("code_commune", "code_departement"), ["code_commune"])
         .groupBy("run_date", "code_departement", _family("code_rome"), "code_contrat", employer)
         .count()
     )

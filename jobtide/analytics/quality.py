@@ -8,7 +8,7 @@ from jobtide.operators import agency, board, postcodes
 from jobtide.operators.days import daily_counts, every_run_date
 from jobtide.operators.dimensions import CONTRACT, INDUSTRY, OCCUPATION, Dimensions
 from jobtide.operators.identity import once_per_day
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.operators.ranking import count_offers
 from jobtide.operators.stacking import both_feeds, stacked
 from jobtide.schemas import AGENCY_OFFER, BOARD_OFFER
@@ -17,7 +17,7 @@ from jobtide.schemas import AGENCY_OFFER, BOARD_OFFER
 def unknown_communes(lines: DataFrame, communes: DataFrame) -> DataFrame:
     """The commune codes that keep valid agency offers out of the table, with how many."""
     valid = agency.valid_lines(lines)
-    held_back = valid.join(agency.known_codes(communes), "code_commune", "left_anti")
+    held_back = agency.join_communes(valid, communes, "left_anti")
     return count_offers(once_per_day(held_back, ["code_commune"]), "run_date", "code_commune")
 
 
@@ -133,4 +133,4 @@ def volume_alerts(
 def _with_lookup_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     matches = lookup.groupBy("place_key").agg(F.count("*").alias("lookup_rows"))
     keyed = postcodes.with_place_key(rows)
-    return keyed.join(as_lookup(matches), "place_key", "left").fillna({"lookup_rows": 0})
+    return join_lookup(keyed, matches, ["place_key"], "left").fillna({"lookup_rows": 0})

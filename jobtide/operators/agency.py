@@ -11,7 +11,7 @@ from jobtide.functions.salary import salary_text
 from jobtide.functions.text import any_of, blank_to_null, fingerprint, longer_than, mentions
 from jobtide.operators import identity, paging
 from jobtide.operators.identity import Columns
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.schemas import AGENCY_OFFER, AGENCY_TABLE
 
 SERVICE = paging.SearchService(
@@ -134,7 +134,7 @@ def loaded(
 ) -> DataFrame:
     """What cleaning and loading make of raw lines: ``run_date`` and the given table columns."""
     offers = identity.once_per_day(valid_lines(lines), sorted({"code_commune", *columns}))
-    return offers.join(known_codes(communes), "code_commune").select("run_date", *columns)
+    return join_communes(offers, communes).select("run_date", *columns)
 
 
 def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
@@ -145,9 +145,8 @@ def triage(cleaned: DataFrame, communes: DataFrame) -> DataFrame:
     rejected = F.col("reasons").isNotNull()
     checked = cleaned.withColumn("reasons", blank_to_null(_reasons()))
     rows = _as_table_rows(checked.withColumn("date_text", F.when(rejected, F.col("date_creation"))))
-    known = known_codes(communes).withColumn("known", F.lit(True))
     outcome = F.when(rejected, REJECTED).when(F.col("known"), LOADED).otherwise(HELD_BACK)
-    return rows.join(known, "code_commune", "left").withColumn("outcome", outcome).drop("known")
+    return join_communes(rows, communes, "left").withColumn("outcome", outcome).drop("known")
 
 
 def matching(
@@ -179,9 +178,10 @@ def is_valid() -> Column:
     return ~any_of(_faults().values())
 
 
-def known_codes(communes: DataFrame) -> DataFrame:
-    """The commune codes, each once, ready for a join with offers."""
-    return as_lookup(communes.select("code_commune").distinct())
+def join_communes(offers: DataFrame, communes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join offers to the commune codes, each of which stands once with ``known`` set."""
+    known = communes.select("code_commune").distinct().withColumn("known", F.lit(True))
+    return join_lookup(offers, known, ["code_commune"], how)
 
 
 def _as_table_rows(rows: DataFrame) -> DataFrame:

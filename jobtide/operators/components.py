@@ -21,11 +21,11 @@ def links_within(members: DataFrame, keys: list[str], node: str) -> DataFrame:
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """The nodes with ``name``, the lowest node of their component. ``links`` has two columns."""
-    lowest = _stars(links).toDF(node, name)
+    lowest = component_roots(links).toDF(node, name)
     return nodes.join(never_broadcast(lowest), node, "left").withColumn(name, F.ifnull(name, node))
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """An edge from every linked node to the lowest of its component, which itself has none."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.parsing import postcode_number
 from jobtide.functions.text import blank_to_null
 from jobtide.operators.agency import NO_COMMUNE
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.operators.stacking import stacked
 from jobtide.schemas import Schema, text_columns
 from jobtide.sources.literals import literal_rows
@@ -137,7 +137,7 @@ def with_department(offers: DataFrame, communes: DataFrame) -> DataFrame:
     """The offers whose ``code_commune`` is a real commune in a known ``code_departement``."""
     real = communes.where(F.col("code_commune") != NO_COMMUNE)
     departments = real.select("code_commune", "code_departement").dropna()
-    return offers.join(as_lookup(departments), "code_commune")
+    return join_lookup(offers, departments, ["code_commune"])
 
 
 def _first_per_code(entries: DataFrame, dimension: Dimension, order: list[str]) -> DataFrame:

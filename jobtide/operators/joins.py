@@ -1,23 +1,42 @@
 """Saying what kind of table a side of a join is, so that the join holds at any size."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from jobtide.session import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # In Spark's estimate, which goes by the size of the files: several times less than in memory.
 MAX_LOOKUP_BYTES = 16 * 2**20
 
+LOOKUP_COPIES = 32
+
 
-def as_lookup(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
-    """A list or directory in which offers are looked up.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | Sequence[Column],
+    how: str = "inner",
+    max_bytes: int = MAX_LOOKUP_BYTES,
+) -> DataFrame:
+    """Join rows to a list or directory, on common column names or on conditions.
 
-    While it is small it is broadcast, so the offers are not shuffled and a frequent key costs
-    nothing. A larger one is stored first: Spark splits the hot keys of a shuffle join only if
-    neither side comes straight from an aggregation on the join key.
+    While the list is small it is broadcast, so the rows are not shuffled and a frequent key costs
+    nothing. A larger one is copied to a fixed number of salts, among which the rows of every key
+    are shared. ``how`` is any join type that keeps no unmatched entry of the list.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= max_bytes else materialize(rows)
+    if int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    # Not a hash of the row, which would need all its columns and keep equal rows together.
+    salted = rows.withColumn("lookup_salt", F.spark_partition_id() % LOOKUP_COPIES)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))
+    if isinstance(on[0], str):
+        copies, condition = lookup.withColumn("lookup_salt", salts), [*on, "lookup_salt"]
+    else:
+        copies = lookup.withColumn("lookup_copy", salts)
+        condition = reduce(operator.and_, on, F.col("lookup_salt") == F.col("lookup_copy"))
+    return salted.join(never_broadcast(copies), condition, how).drop("lookup_salt", "lookup_copy")
 
 
 def as_calendar(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from jobtide.functions.evaluation import computed_once
 from jobtide.functions.parsing import postcode_number
 from jobtide.functions.places import place_key, tolerant_key, town
 from jobtide.functions.text import blank_to_null
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.sources.literals import literal_rows
 
 # Cities that the directory lists by district, with the postcode of the whole city.
@@ -38,13 +38,13 @@ def with_every_postcode(offers: DataFrame, postcodes: DataFrame) -> DataFrame:
 
     A name with several postcodes multiplies its offers, and one with none loses them.
     """
-    return with_place_key(offers).join(as_lookup(postcodes), "place_key").drop("place_key")
+    return join_lookup(with_place_key(offers), postcodes, ["place_key"]).drop("place_key")
 
 
 def triage(offers: DataFrame, postcodes: DataFrame) -> DataFrame:
     """The rows of ``with_every_postcode`` and the offers it loses, told apart by ``outcome``."""
-    found = as_lookup(postcodes).withColumn("outcome", F.lit(LOADED))
-    rows = with_place_key(offers).join(found, "place_key", "left").drop("place_key")
+    found = postcodes.withColumn("outcome", F.lit(LOADED))
+    rows = join_lookup(with_place_key(offers), found, ["place_key"], "left").drop("place_key")
     return rows.fillna({"outcome": UNMATCHED})
 
 
@@ -71,7 +71,7 @@ def with_tolerant_key(offers: DataFrame) -> DataFrame:
 def with_one_postcode(offers: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Every offer once, with its postcode in a ``tolerant_lookup`` or null."""
     keyed = with_tolerant_key(offers)
-    return keyed.join(as_lookup(postcodes), "place_key", "left").drop("place_key")
+    return join_lookup(keyed, postcodes, ["place_key"], "left").drop("place_key")
 
 
 def _whole_cities(directory: DataFrame) -> DataFrame:

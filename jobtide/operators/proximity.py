@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
-from jobtide.operators.joins import MAX_LOOKUP_BYTES, as_lookup
+from jobtide.operators.joins import MAX_LOOKUP_BYTES, join_lookup
 
 _AXES = ("x", "y", "z")
 
@@ -32,10 +32,12 @@ def sites_within(
     squared_chord = sum((F.col(axis) - F.col(f"site_{axis}")) ** 2 for axis in _AXES)
     distance = distance_km("longitude", "latitude", "site_longitude", "site_latitude")
     listed = _in_reached_cubes(sites.withColumns(position), reach)
-    pairs = points.withColumns(position).join(
-        as_lookup(listed, MAX_LOOKUP_BYTES // _USUAL_CUBES),
+    pairs = join_lookup(
+        points.withColumns(position),
+        listed,
         [*same_cube, squared_chord <= reach**2, distance <= max_km],
         "left" if keep_lone_points else "inner",
+        MAX_LOOKUP_BYTES // _USUAL_CUBES,
     )
     site_columns = [name for name in sites.columns if name not in ("longitude", "latitude")]
     found = F.when(F.col("site_x").isNotNull(), distance)

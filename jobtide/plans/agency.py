@@ -100,7 +100,7 @@ class AgencyOffers:
     def recover(self, communes: DataFrame, days: Days | None = None) -> None:
         """Add the held-back offers whose commune is known by now. Other rows are not rewritten."""
         days = self.days() if days is None else days
-        found = self.held_back(days).join(agency.known_codes(communes), "code_commune", "left_semi")
+        found = agency.join_communes(self.held_back(days), communes, "left_semi")
         self.stored.append(_STORED_ROWS.padded(found).withColumn("outcome", F.lit(RECOVERED)))
         self._report_unknown_communes(days)
 

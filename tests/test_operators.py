@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.communities import communities
 from jobtide.operators.components import with_component
-from jobtide.operators.joins import as_lookup
+from jobtide.operators.joins import join_lookup
 from jobtide.operators.proximity import sites_within
 from jobtide.operators.quantiles import exact_quantiles
 from jobtide.operators.skew import with_group_totals
@@ -67,12 +67,11 @@ def test_a_hot_group_gets_its_totals_in_many_tasks(spark):
 def test_a_lookup_beyond_its_limit_is_shuffled_with_its_hot_key_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    offers = session.range(80_000, numPartitions=8).selectExpr("id", "if(id % 4 > 0, 0, id) key")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    offers = session.range(80_000, numPartitions=32).selectExpr("id", "if(id % 4 > 0, 0, id) key")
     lookup = session.range(100).selectExpr("id % 50 AS key").distinct()
     for max_bytes in (0, 10**6):
-        joined = offers.join(as_lookup(lookup, max_bytes), "key", "left")
+        joined = join_lookup(offers, lookup, ["key"], "left", max_bytes)
         tasks = joined.select("id", F.spark_partition_id().alias("task")).toPandas()["task"]
         assert len(tasks) == 80_000
         assert tasks.value_counts().max() < 30_000
