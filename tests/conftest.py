@@ -12,6 +12,20 @@ from tests.awkward import awkward_tables
 from tests.rows import write_archive
 
 
+def sample_folder(name: str) -> str:
+    """A folder of sample tables. Without any, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+class Archives(dict):
+    """Finds the realistic archive on first use, so that tests on made-up rows do not need it."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_folder({"realistic": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
@@ -37,11 +51,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory) -> dict[str, str]:
     """Folders with realistic tables, with small awkward ones, and with empty ones."""
-    return {
-        "realistic": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_archive(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Archives(
+        awkward=write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        empty=write_archive(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
