@@ -1,41 +1,39 @@
 """Themes of tasks and skills, discovered in the descriptions instead of listed by hand.
 
-Most of a description is boilerplate, so stock sentences and widespread words are removed first.
-Offers are then split into many clusters by their remaining words, which gives small trades a chance
-beside large ones, and clusters that say much the same are joined into one theme.
+Most of a description is boilerplate, so only *telling* words count: those that are not widespread,
+and that writers use in sentences of their own rather than in one set phrase. Offers are split into
+many clusters by these words, which gives small trades a chance beside large ones, and clusters that
+say much the same are joined into one theme. Words are hashed, so none is lost for being rare.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.models.tokens import words
 from jobtide.operators import agency, board
+from jobtide.operators.joins import join_lookup, never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.session import materialize
 from jobtide.sources.literals import literal_rows
 
 CLUSTERS = 48
+HASHED_FEATURES = 2**14
 NO_THEME = 0
 TERMS_SHOWN = 8
 
-# A sentence or a word says nothing about a job if more than this share of all offers has it.
-STOCK_SENTENCE_SHARE = 0.02
+# A word says nothing about a job if more than this share of all offers has it.
 COMMON_WORD_SHARE = 0.08
 
-# Clusters are one theme if the cosine between their centres is at least this.
-SAME_THEME = 0.4
+# A word belongs to a set phrase if one sentence accounts for more than this share of its uses.
+SET_PHRASE_SHARE = 0.5
 
-_MIN_OFFERS = 3
-_MAX_STOCK_SENTENCES = 1000
-_MAX_VOCABULARY = 20_000
-_MAX_ITERATIONS = 8
-
-_THEMES = {"cluster": "int", "theme_id": "int", "top_terms": "string"}
+# Clusters are one theme if the Bhattacharyya coefficient of their words is at least this.
+SAME_THEME = 0.55
 
 
 def skill_themes(
@@ -66,58 +64,82 @@ def offer_themes(
         board.distinct_offers(board_lines, "description"),
     )
     texts = materialize(texts.select("feed", "offer_id", "description"))
-    total = texts.count()
-    offers = materialize(texts.select("feed", "offer_id", _own_words(texts, total).alias("tokens")))
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="counts",
-        minDF=_MIN_OFFERS,
-        maxDF=max(total * COMMON_WORD_SHARE, _MIN_OFFERS),
-        vocabSize=_MAX_VOCABULARY,
-    ).fit(offers)
-    spark, columns = offers.sparkSession, ("feed", "offer_id", "theme_id", "top_terms")
-    if not (vocabulary := counter.vocabulary):
-        plain = {"theme_id": F.lit(NO_THEME), "top_terms": F.lit(None).cast("string")}
-        return offers.withColumns(plain).select(*columns)
-    normalizer = Normalizer(inputCol="counts", outputCol="features")
-    vectors = normalizer.transform(counter.transform(offers))
-    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    model = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=1).fit(vectors.where(is_telling))
-    themes = literal_rows(spark, _THEMES, _themes(model.clusterCenters(), vocabulary))
-    return (
-        model.transform(vectors)
-        .withColumn("cluster", F.when(is_telling, F.col("prediction")))
-        .join(themes, "cluster", "left")
-        .select(*columns)
-        .fillna({"theme_id": NO_THEME})
+    uses = texts.select("feed", "offer_id", F.explode(words("description", 3)).alias("word"))
+    telling = join_lookup(uses, _telling_words(texts, uses), ["word"], "left_semi")
+    bags = materialize(
+        telling.groupBy("feed", "offer_id").agg(F.collect_list("word").alias("words"))
+    )
+    offers = texts.drop("description")
+    if bags.isEmpty():
+        return offers.withColumns(
+            {"theme_id": F.lit(NO_THEME), "top_terms": F.lit(None).cast("string")}
+        )
+    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed.transform(bags))
+    model = KMeans(k=clusters, maxIter=8, seed=1, predictionCol="cluster").fit(vectors)
+    joined = _themes(np.array(model.clusterCenters()), model.summary.clusterSizes)
+    # Both tables that are broadcast have at most one row per cluster.
+    themes = F.broadcast(
+        literal_rows(texts.sparkSession, {"cluster": "int", "theme_id": "int"}, joined)
+    )
+    themed = materialize(
+        model.transform(vectors).join(themes, "cluster").select(*bags.columns, "theme_id")
+    )
+    named = themed.drop("words").join(F.broadcast(_top_terms(themed)), "theme_id")
+    return offers.join(never_broadcast(named), offers.columns, "left").fillna(
+        {"theme_id": NO_THEME}
     )
 
 
-def _own_words(texts: DataFrame, total: int) -> Column:
-    """The words of a description outside the sentences that many of the texts share."""
-    sentences = F.split("description", r"[.!?…\n]\s*")
-    frequent = texts.select(F.explode(F.array_distinct(sentences)).alias("sentence")).agg(
-        F.expr(f"approx_top_k(sentence, {_MAX_STOCK_SENTENCES})")
+def _telling_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Sentences that differ only in their numbers are one phrase."""
+    plain = F.regexp_replace(F.lower("description"), r"\p{Nd}+", "0")
+    sentence = F.explode(F.array_distinct(F.split(plain, r"[.!?…\r\n]\s*"))).alias("sentence")
+    free = (
+        texts.select(sentence)
+        .groupBy("sentence")
+        .count()
+        .select("count", F.explode(words("sentence", 1)).alias("pattern"))
+        .groupBy("pattern")
+        .agg((F.max("count") / F.sum("count")).alias("phrase_share"))
+        .where(F.col("phrase_share") <= SET_PHRASE_SHARE)
+    )
+    specific = uses.groupBy("word").count().where(
+        F.col("count") <= COMMON_WORD_SHARE * texts.count()
     )
-    least = max(total * STOCK_SENTENCE_SHARE, _MIN_OFFERS)
-    stock = [sentence for sentence, offers in frequent.first()[0] if offers > least]
-    own = F.filter(sentences, lambda sentence: ~sentence.isin(stock))
-    return words(F.array_join(own, " "), min_length=3)
+    lettered = specific.where(F.col("word").rlike(r"\p{L}"))
+    patterned = lettered.withColumn("pattern", F.regexp_replace("word", r"\p{Nd}+", "0"))
+    return materialize(patterned.join(never_broadcast(free), "pattern", "left_semi").select("word"))
 
 
-def _themes(centres: list[np.ndarray], vocabulary: list[str]) -> Iterator[tuple[int, int, str]]:
-    """Each cluster with its theme's id and terms. The two closest are joined until none are."""
-    groups, sums = [[cluster] for cluster in range(len(centres))], np.array(centres)
+def _themes(centres: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Each cluster with its theme's id. The two most alike are joined until none are alike.
+
+    Sharing half of their leading words also makes two alike.
+    """
+    groups = [[cluster] for cluster in range(len(centres))]
+    sums = centres * np.maximum(sizes[: len(centres)], 1)[:, None]
     while True:
-        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        cosines = np.triu(directions @ directions.T, 1)
-        if cosines.max() < SAME_THEME:
+        roots = np.sqrt(sums / sums.sum(axis=1, keepdims=True))
+        leads = sums > np.partition(sums, -TERMS_SHOWN - 1, axis=1)[:, [-TERMS_SHOWN - 1]]
+        shared_leads = leads.astype(float) @ leads.T
+        likeness = np.triu(roots @ roots.T + (2 * shared_leads >= TERMS_SHOWN), 1)
+        if likeness.max() < SAME_THEME:
             break
-        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
+        kept, absorbed = np.unravel_index(likeness.argmax(), likeness.shape)
         groups[kept] += groups.pop(absorbed)
         sums[kept] += sums[absorbed]
         sums = np.delete(sums, absorbed, axis=0)
-    for theme_id, (group, weights) in enumerate(zip(groups, sums, strict=True), NO_THEME + 1):
-        leading = np.argsort(-weights, kind="stable")[:TERMS_SHOWN]
-        terms = ", ".join(vocabulary[word] for word in leading if weights[word] > 0)
-        yield from ((cluster, theme_id, terms) for cluster in group)
+    for theme_id, group in enumerate(groups, NO_THEME + 1):
+        yield from ((cluster, theme_id) for cluster in group)
+
+
+def _top_terms(themed: DataFrame) -> DataFrame:
+    """The words that most offers of each theme have."""
+    counts = themed.select(
+        "theme_id", F.explode("words").alias("word")
+    ).groupBy("theme_id", "word").count()
+    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("count"), "word"))
+    leading = counts.withColumn("place", place).where(F.col("place") <= TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("top_terms"))
