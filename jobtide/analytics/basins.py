@@ -11,52 +11,82 @@ from jobtide.operators.communities import communities
 from jobtide.operators.dimensions import with_department
 from jobtide.session import materialize
 
+# An employer ties each of its communes to so many of its main ones.
+_MAIN_COMMUNES = 3
+
 
 def recruiting_basins(lines: DataFrame, communes: DataFrame) -> DataFrame:
-    """Each commune that has agency offers, with its basin, named after its busiest commune."""
+    """Every real commune with its basin, which is named after its busiest commune.
+
+    ``placed_by`` says why it is there. Communes that share ``employers`` form the basins. Any other
+    joins the basin of the one that is next to it by ``postcode``, and if its ``department`` has no
+    such commune, the whole department is one basin. A commune that is listed without a department
+    is in the one that its code begins with.
+    """
+    from_code = F.regexp_extract("code_commune", "(?s)^(?:9[78].|.{0,2})", 0)
+    real = communes.where(F.col("code_commune") != agency.NO_COMMUNE)
+    real = real.withColumn("code_departement", F.ifnull("code_departement", from_code))
     commune = F.col("lieu_travail").alias("code_commune")
     offers = agency.distinct_offers(lines, commune, agency.named_employer().alias("employer"))
     postings = materialize(
-        with_department(offers.groupBy("code_commune", "employer").count(), communes)
+        with_department(offers.groupBy("code_commune", "employer").count(), real)
     )
     members = communities(_ties(postings), "code_departement").toDF("code_commune", "community")
-    # A basin has no more rows than its department has communes.
-    basin = Window.partitionBy(F.ifnull("community", "code_commune"))
+    counts = postings.groupBy("code_commune").agg(F.sum("count").alias("nombre_offres"))
+    listed = real.join(members, "code_commune", "left").join(counts, "code_commune", "left")
+    # No window here has more rows than a department has communes.
+    basin = Window.partitionBy("code_departement", "community")
     busiest_first = basin.orderBy(F.desc("nombre_offres"), "code_commune")
-    return (
-        postings.groupBy("code_commune")
-        .agg(F.sum("count").alias("nombre_offres"))
-        .join(communes, "code_commune")
-        .join(members, "code_commune", "left")
-        .select(
-            "code_commune",
-            F.col("libelle").alias("ville"),
-            "code_departement",
-            "nombre_offres",
-            F.first("code_commune").over(busiest_first).alias("basin_id"),
-            F.first("libelle").over(busiest_first).alias("basin_name"),
-            F.count("*").over(basin).alias("basin_communes"),
-            F.sum("nombre_offres").over(basin).alias("basin_offers"),
-        )
+    return _with_all_placed(listed.fillna({"nombre_offres": 0})).select(
+        "code_commune",
+        F.col("libelle").alias("ville"),
+        "code_departement",
+        "nombre_offres",
+        F.first("code_commune").over(busiest_first).alias("basin_id"),
+        F.first("libelle").over(busiest_first).alias("basin_name"),
+        F.count("*").over(basin).alias("basin_communes"),
+        F.sum("nombre_offres").over(basin).alias("basin_offers"),
+        "placed_by",
     )
 
 
 def _ties(postings: DataFrame) -> DataFrame:
     """Weighted links between communes, whose number does not grow with the employers.
 
-    An employer ties each of its communes to its main one in that department, not to each other. A
-    tie weighs the commune's share of all its offers, so nationwide chains count for little.
+    An employer ties each of its communes to its few main ones in that department, not to all. A tie
+    weighs the commune's share of all its offers, so nationwide chains count for little.
     """
-    of_employer = Window.partitionBy("employer")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("employer"))
     in_department = Window.partitionBy("employer", "code_departement")
-    share = F.col("count") / F.sum("count").over(of_employer)
-    main = F.first("code_commune").over(in_department.orderBy(F.desc("count"), "code_commune"))
+    busier = in_department.orderBy(F.desc("count"), "code_commune").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    main = (F.nth_value("code_commune", no + 1).over(busier) for no in range(_MAIN_COMMUNES))
     return (
         postings.dropna(subset="employer")
         # Whole numbers add up alike in any order, so the basins do not depend on partitioning.
         .withColumn("weight", F.ceil(share * 1_000_000))
-        .withColumn("target", main)
+        .withColumn("target", F.array(*main))
+        .withColumn("target", F.explode("target"))
         .where(F.col("code_commune") != F.col("target"))
         .groupBy("code_departement", F.col("code_commune").alias("source"), "target")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def _with_all_placed(listed: DataFrame) -> DataFrame:
+    """A commune without a ``community`` gets that of the nearest in postcode order that has one."""
+    in_order = Window.partitionBy("code_departement").orderBy("code_postal", "code_commune")
+    place, has_own = F.col("place"), F.isnotnull("community")
+    sides = []
+    for order in (place.asc(), place.desc()):
+        walk = Window.partitionBy("code_departement").orderBy(order)
+        met = F.last(F.when(has_own, F.struct("place", "community")), ignorenulls=True).over(walk)
+        steps = F.abs(met["place"] - place).alias("steps")
+        sides.append(F.when(F.isnotnull(met), F.struct(steps, met["community"].alias("community"))))
+    nearest = F.least(*sides)["community"]
+    reason = F.when(has_own, "employers").when(
+        F.isnull(nearest), "department"
+    ).otherwise("postcode")
+    numbered = listed.withColumn("place", F.row_number().over(in_order))
+    return numbered.withColumns({"community": nearest, "placed_by": reason})

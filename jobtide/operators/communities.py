@@ -4,18 +4,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+MAX_NODES = 2000
+
 
 def communities(links: DataFrame, graph: str) -> DataFrame:
     """``node`` and ``community``, named by its lowest node, for every node that has a link.
 
     ``links`` has text columns ``source`` and ``target`` and a ``weight``. Communities are merged
     greedily for as long as that raises modularity (Clauset, Newman and Moore, 2004). Each value of
-    ``graph`` is solved in one task, so its nodes must be bounded: a few thousand at most.
+    ``graph`` is solved in one task, so one with more than ``MAX_NODES`` linked nodes is refused.
     """
 
     # Nested so that it travels with the task, and executors need not have this package.
     def merge_greedily(edges: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
+        if len(nodes) > MAX_NODES:
+            raise ValueError(f"{graph} {edges[graph].iloc[0]} has {len(nodes)} linked nodes")
         weights = np.zeros((len(nodes), len(nodes)))
         np.add.at(weights, tuple(ends.reshape(2, -1)), edges["weight"].to_numpy())
         weights += weights.T

@@ -1,14 +1,17 @@
 """The models on held-out offers, and themes and basins on planted structure."""
 
 import math
+from itertools import combinations
 from random import Random
 
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from jobtide.analytics.basins import recruiting_basins
 from jobtide.models import imputation, themes
+from jobtide.models.bayes import NaiveBayes
 from jobtide.queries import geography, models
 from jobtide.queries.inputs import Archive
 from jobtide.queries.statements import statement
@@ -100,7 +103,56 @@ def test_one_wordless_example_is_enough_to_train_and_save(spark, tmp_path):
     assert values(codes, "predicted_code") == ["D1102"] * 3
     assert values(pay, "predicted_pay") == pytest.approx([30000])
     assert values(contracts, "actual_type", "predicted_type") == [("CDI", "CDD")]
-    assert PipelineModel.load(str(tmp_path / "codes")).stages[-1].getLabels() == ["D1102"]
+    assert values(NaiveBayes.load(spark, str(tmp_path / "codes")).classes, "label") == ["D1102"]
+    assert PipelineModel.load(str(tmp_path / "pay")).stages
+
+
+@pytest.mark.parametrize(("codes", "words_each"), [(2600, 1), (560, 30)])
+def test_no_code_and_no_word_is_lost_however_many_there_are(spark, tmp_path, codes, words_each):
+    word = F.expr("id DIV 5")
+    columns = {name: F.lit(value) for name, value in agency_line().items()} | {
+        "line_id": F.col("id"),
+        "rome_code": (word % codes).cast("string"),
+        "intitule": F.concat(F.lit("Poste mot"), word),
+        "entreprise": F.col("id").cast("string"),
+    }
+    lines = spark.range(5 * codes * words_each).withColumns(columns)
+    coded = imputation.occupation_codes(lines, table(spark, "board_offers"), str(tmp_path))
+    assert coded.where("actual_code = predicted_code").count() == codes * words_each
+
+
+def test_offers_with_one_generic_title_are_coded_from_their_descriptions(spark, tmp_path):
+    random = Random(2)
+    filler = [f"banal{number}" for number in range(300)]
+    lines = (
+        agency_line(
+            intitule="Poste H/F",
+            rome_code=f"C{code}",
+            description=" ".join([*random.sample(filler, 40), f"outil{code}"]),
+        )
+        for code in random.choices(range(20), range(1, 21), k=2000)
+    )
+    offers = table(spark, "agency_offers", *lines), table(spark, "board_offers")
+    coded = by_offer(imputation.occupation_codes(*offers, str(tmp_path)))
+    assert (coded["actual"] == coded["predicted"]).mean() > 0.95
+
+
+def test_far_out_pay_trains_but_single_mistakes_do_little_harm(spark, tmp_path):
+    jobs = [("Commis", 20000)] * 800 + [("Commis", 3_000_000)] * 10 + [("Pilote", 200_000)] * 100
+    lines = (
+        agency_line(
+            intitule=title,
+            rome_code=title[:5],
+            salaire=f"Annuel de {pay} Euros",
+            description=str(number),
+        )
+        for number, (title, pay) in enumerate(jobs)
+    )
+    found = by_offer(
+        imputation.yearly_salaries(table(spark, "agency_offers", *lines), str(tmp_path / "pay"))
+    )
+    predicted = found.groupby("actual")["predicted"].mean()
+    assert predicted[[20000, 200_000]].tolist() == pytest.approx([20000, 200_000], rel=0.1)
 
 
 def test_themes_rediscover_the_occupation_families(spark, archives):
@@ -119,6 +171,9 @@ def test_themes_count_every_offer_once(spark, archives, archive):
     assert found["theme_id"].is_unique
     assert found["from_agency"].sum() == feeds.count("agency")
     assert found["from_board"].sum() == feeds.count("board")
+    terms = [set(text.split(", ")) for text in found["top_terms"].dropna()]
+    assert all(2 * len(one & other) < themes.TERMS_SHOWN for one, other in combinations(terms, 2))
+    assert not any(own & {"prime", "versée", "permis", "logement", "horaires"} for own in terms)
 
 
 def test_basins_follow_local_employers_not_national_ones(spark):
@@ -136,17 +191,26 @@ def test_basins_follow_local_employers_not_national_ones(spark):
         *(("NoName", code) for code in [*codes, "01999", "00000", "unlisted"]),
     ]
     lines = (agency_line(entreprise=name, lieu_travail=code) for name, code in postings)
-    listed = [(code, f"Ville {code}", code[:2]) for code in [*codes, "01999", "00000"]]
-    communes = frame(spark, "code_commune libelle code_departement", listed)
+    others = ["01999", "00000", "03001", "03002"]
+    listed = [(code, int(code), f"Ville {code}", code[:2]) for code in [*codes, *others]]
+    listed.append(("01998", 999, "Sans département", None))
+    communes = frame(spark, "code_commune code_postal libelle code_departement", listed)
     found = recruiting_basins(table(spark, "agency_offers", *lines), communes).toPandas()
     basins = found.groupby("basin_id")["code_commune"].agg(sorted)
-    assert sorted(basins) == sorted([*planted, ["01999"]])
+    assert sorted(basins) == [
+        planted[0] + ["01998"], planted[1] + ["01999"], planted[2], ["03001", "03002"]
+    ]
+    assert found["placed_by"].value_counts().to_dict() == {
+        "employers": 15, "postcode": 2, "department": 2
+    }
 
 
 @pytest.mark.parametrize("archive", ["realistic", "awkward", "empty"])
 def test_basins_divide_departments(spark, archives, archive):
     found = geography.recruiting_basins(spark, archives[archive]).toPandas()
     basins = found.groupby("basin_id")
-    assert found["code_commune"].is_unique
+    listed = run_sql(archives[archive], statement("communes"))["code_commune"].to_pylist()
+    assert sorted(found["code_commune"]) == sorted(set(listed) - {"00000"})
+    assert archive != "realistic" or (basins.size() == 1).mean() < 0.05
     assert (basins["code_departement"].nunique() == 1).all()
     assert (basins["nombre_offres"].transform("sum") == found["basin_offers"]).all()
