@@ -45,9 +45,10 @@ def mentions(texts: Iterable[Text], terms: Iterable[str]) -> Column:
 def fingerprint(*texts: Text) -> Column:
     """128 bits that stand for a combination of whole texts, with null equal to empty text.
 
-    Grouping on them instead of on the texts keeps descriptions out of a shuffle. They are two
-    differently seeded xxHash64 values: among a trillion different offers, the chance that any two
-    share both is about 1e-15. Each text is hashed by itself, so borders between texts count.
+    Grouping on them instead of on the texts keeps descriptions out of a shuffle. Outsiders write
+    the texts, so the bits come from SHA-256, for which nobody can construct a collision. The texts'
+    lengths are hashed in front of them, so borders between texts count.
     """
-    filled = [F.ifnull(text, F.lit("")) for text in texts]
-    return F.struct(*(F.xxhash64(F.lit(half), *filled).alias(half) for half in ("high", "low")))
+    lengths = (F.ifnull(F.octet_length(text), F.lit(0)) for text in texts)
+    digest = F.sha2(F.concat_ws("", F.concat_ws(",", *lengths, F.lit(":")), *texts), 256)
+    return F.unhex(F.left(digest, F.lit(32)))

@@ -20,7 +20,7 @@ def text_columns(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-FINGERPRINT = "struct<high: bigint, low: bigint>"
+FINGERPRINT = "binary"
 
 AGENCY_OFFER = text_columns(
     "rome_code",
