@@ -2,8 +2,8 @@
 
 A *slice* is one search of one crawl. The collectors land every answer they get, so a page may have
 failed attempts, several good ones, and copies. A page uses its lowest good attempt, and a slice
-keeps its unbroken run of good pages from page 1. Responses are reduced to one row per page before
-a slice's rows meet, so no task holds more of a slice than the service's page cap.
+keeps its unbroken run of good pages from page 1. The service's page cap and the collector's few
+attempts bound a slice, so its responses can meet in one task.
 """
 
 from dataclasses import dataclass
@@ -44,18 +44,24 @@ class SearchService:
 def kept_offers(responses: DataFrame, service: SearchService, offer_type: str) -> DataFrame:
     """``run_date`` and an ``offer`` of the given type for each result on a kept page."""
     parsed = computed_once(_results(service, offer_type))
-    pages = (
+    good = (
         responses.where(F.col("page_no").between(1, service.max_pages))
         .select(*service.response_columns, parsed.alias("results"))
         .where(F.col("results").isNotNull())
-        .groupBy(*service.slice_columns, "page_no")
-        .agg(F.min_by("results", "attempt_no").alias("results"))
     )
-    place = F.row_number().over(Window.partitionBy(*service.slice_columns).orderBy("page_no"))
-    kept = pages.withColumn("place", place).where(F.col("place") == F.col("page_no"))
+    # Both steps walk a slice in one order, so they share one shuffle and one sort.
+    in_order = Window.partitionBy(*service.slice_columns).orderBy("page_no", "attempt_no")
+    is_first_attempt = F.lag("page_no", default=0).over(in_order) != F.col("page_no")
+    pages = good.withColumn("is_first", is_first_attempt).where("is_first")
+    kept = pages.withColumn("place", F.row_number().over(in_order)).where("place = page_no")
     return kept.select("run_date", F.explode("results").alias("offer"))
 
 
+def is_good(service: SearchService) -> Column:
+    """Whether a response is a good attempt."""
+    return _results(service, _UNREAD_OFFER).isNotNull()
+
+
 def attempts(responses: DataFrame, service: SearchService) -> DataFrame:
     """The responses with their bodies reduced to ``offers``, a count that is null unless good."""
     offers = F.array_size(_results(service, _UNREAD_OFFER))
@@ -95,10 +101,10 @@ def _pages_by_slice(attempts: DataFrame, service: SearchService) -> DataFrame:
         F.bool_or(F.col("http_status") == NO_CONTENT).alias("no_content"),
         F.count_distinct(F.when(offers.isNull(), attempt)).alias("bad_attempts"),
     )
-    is_good = offers.isNotNull() & page.between(1, service.max_pages)
+    is_usable = offers.isNotNull() & page.between(1, service.max_pages)
     is_end = F.col("no_content") & page.between(1, service.max_pages + 1)
     return pages.groupBy(*service.slice_columns).agg(
-        F.sort_array(F.collect_list(F.when(is_good, F.struct(page, offers)))).alias("good_pages"),
+        F.sort_array(F.collect_list(F.when(is_usable, F.struct(page, offers)))).alias("good_pages"),
         F.collect_list(F.when(is_end, page)).alias("end_pages"),
         F.sum("bad_attempts").alias("bad_attempts"),
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from jobtide.operators import agency
+from jobtide.operators import agency, board
 from jobtide.plans.indicators import Indicators
 from jobtide.queries import cross_feed, geography, history, indicators, market, quality
 from jobtide.queries.inputs import Archive
@@ -55,6 +55,18 @@ def test_reports_stay_in_the_jvm_join_on_keys_and_shuffle_no_texts(spark, archiv
     assert not re.search("offer_id|fingerprint", inputs_of("BroadcastExchange", text))
 
 
+@pytest.mark.parametrize(
+    ("feed", "responses"), [(agency, "agency_responses"), (board, "board_responses")]
+)
+def test_an_extract_shuffles_and_sorts_once(spark, archives, plan, feed, responses):
+    text = plan(feed.extract(Archive(spark, archives["awkward"]).table(responses)))
+    assert (text.count(") Exchange\n"), text.count(") Sort")) == (1, 1)
+
+
+def test_a_line_is_fingerprinted_once(spark, archives, plan):
+    assert plan(indicators.agency_top_communes(spark, archives["awkward"])).count("sha2(") == 1
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, archives, plan):
     text = plan(market.top_employers_per_department(spark, archives["realistic"]))
     assert "row_number(), 10, Partial" in text
