@@ -46,8 +46,7 @@ def board_payloads(offers: DataFrame, days: DataFrame) -> DataFrame:
     count = board_indicators.offer_count(offers, days).withColumn("rang", F.lit(1))
     sectors = board_indicators.sectors(offers).withColumn("rang", F.col("secteur_id"))
     per_sector = board_indicators.offers_per_sector(offers)
-    whole_euros = F.round(F.col("salaire_max").cast("double")).try_cast("bigint")
-    max_salary = board_indicators.max_salary(offers).withColumn("salaire_max", whole_euros)
+    max_salary = board_indicators.max_salary(offers)
     items = {
         "count": _items(count, shown("nombre_offres")),
         "sectors": _items(sectors, shown("secteur_id", "secteur")),

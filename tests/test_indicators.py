@@ -1,5 +1,7 @@
 """Ties, nulls and arguments in the published indicators."""
 
+import json
+
 import pytest
 
 from jobtide.analytics import agency_indicators, board_indicators, payloads
@@ -73,3 +75,13 @@ def test_payloads_are_compact_json(spark):
         "city": '[{"Ville":"Ville","Nombre_Offre":1}]',
         "city_for_job": "[]",
     }
+
+
+def test_published_salaries_are_those_of_the_ranking(spark):
+    offers = frame(
+        spark, "run_date secteur salaire_max", [(MONDAY, "A", 45123.45), (MONDAY, "B", 1e20)]
+    )
+    offers = offers.withColumn("salaire_max", offers["salaire_max"].cast("float"))
+    documents = payloads.board_payloads(offers, as_table(spark, [MONDAY]))
+    published = json.loads(dict(values(documents, "indicator", "payload"))["max_salary"])
+    assert [item["salaire_max"] for item in published] == [1e20, 45123.45]
