@@ -9,9 +9,11 @@ from jobtide.functions.places import postal_area
 from jobtide.functions.salary import yearly_amounts
 from jobtide.functions.text import simplified
 from jobtide.operators import agency, board, postcodes
-from jobtide.operators.joins import join_lookup, never_broadcast
+from jobtide.operators.joins import join_lookup
+from jobtide.operators.skew import join_many_to_many
 from jobtide.operators.stacking import both_feeds
 from jobtide.schemas import UNIFIED_OFFER
+from jobtide.session import materialize
 
 MAX_DAYS_APART = 3
 
@@ -71,21 +73,28 @@ def with_vacancy_key(offers: DataFrame) -> DataFrame:
 def matches(keyed: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Pairs of an agency and a board offer with one vacancy key, created within ``max_days``.
 
-    ``date_creation`` is the agency's, and ``days_apart`` is the board's date less that one. The
-    date is part of the join key, so the join forms no pair that it then has to discard.
+    ``date_creation`` is the agency's, and ``days_apart`` is the board's date less that one.
     """
-    feed = F.col("feed")
-    from_agency = keyed.where(feed == "agency").select(
-        "vacancy", "date_creation", F.col("offer_id").alias("agency_offer_id")
-    )
+    offers = materialize(keyed.select("feed", "vacancy", "date_creation", "offer_id").dropna())
+    return pairs(offers, ["vacancy"], ["offer_id"], max_days)
+
+
+def pairs(offers: DataFrame, keys: list[str], shown: list[str], max_days: int) -> DataFrame:
+    """Like ``matches`` for stored offers and any keys. ``shown`` columns come once per feed.
+
+    The date is part of the join key, so the join forms no pair that it then has to discard.
+    """
+
+    def of_feed(feed: str) -> DataFrame:
+        named = (F.col(name).alias(f"{feed}_{name}") for name in shown)
+        return offers.where(F.col("feed") == feed).select(*keys, "date_creation", *named)
+
     from_board = (
-        keyed.where(feed == "board")
+        of_feed("board")
         .withColumn("days_apart", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
         .withColumn("date_creation", F.date_sub("date_creation", "days_apart"))
-        .select("vacancy", "date_creation", F.col("offer_id").alias("board_offer_id"), "days_apart")
     )
-    pairs = from_agency.join(never_broadcast(from_board), ["vacancy", "date_creation"])
-    return pairs.drop("vacancy")
+    return join_many_to_many(of_feed("agency"), from_board, [*keys, "date_creation"]).drop(*keys)
 
 
 def coverage_by_area(keyed: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:

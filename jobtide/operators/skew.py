@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import never_broadcast
+from jobtide.operators.joins import join_lookup, never_broadcast
+from jobtide.session import materialize
 
 SALTS = 1024
+ROWS_PER_SALT = 256
 
 
 def with_group_totals(
@@ -39,6 +41,32 @@ def join_salted(
     return salted.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Spark splits a hot key by the bytes that go in, and misses the pairs that come out. Here each
+    large key is cut into a grid: a row falls into one band of its own side, and is copied to every
+    band of the other. So each cell gives about ``ROWS_PER_SALT`` squared pairs. Both sides are read
+    twice, and should be narrow.
+    """
+    keys, bands = list(keys), ("left_band", "right_band")
+    sides = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    sizes = (
+        F.ceil(F.count_if(F.col("side") == no) / ROWS_PER_SALT).alias(band)
+        for no, band in enumerate(bands)
+    )
+    grids = materialize(sides.groupBy(keys).agg(*sizes).where("left_band * right_band > 1"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = join_lookup(rows, grids, keys, "left").fillna(1, bands)
+        banded = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        cells = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return cells.repartition(shuffle_partitions(rows), *keys, *bands)
+
+    copies = never_broadcast(in_cells(right, *reversed(bands)))
+    return in_cells(left, *bands).join(copies, [*keys, *bands]).drop(*bands)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide.analytics.cross_feed import matches
 from jobtide.operators.communities import communities
 from jobtide.operators.components import with_component
 from jobtide.operators.joins import join_lookup
@@ -70,13 +71,32 @@ def test_a_lookup_beyond_its_limit_is_shuffled_with_its_hot_key_split(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     offers = session.range(80_000, numPartitions=32).selectExpr("id", "if(id % 4 > 0, 0, id) key")
     lookup = session.range(100).selectExpr("id % 50 AS key").distinct()
-    for max_bytes in (0, 10**6):
-        joined = join_lookup(offers, lookup, ["key"], "left", max_bytes)
+    by_name, by_condition = (lookup, ["key"]), (lookup.toDF("code"), [F.expr("key = code")])
+    for side, max_bytes in ((by_name, 0), (by_condition, 0), (by_name, 10**6)):
+        joined = join_lookup(offers, *side, "left", max_bytes)
         tasks = joined.select("id", F.spark_partition_id().alias("task")).toPandas()["task"]
         assert len(tasks) == 80_000
         assert tasks.value_counts().max() < 30_000
 
 
+def test_the_pairs_of_one_hot_vacancy_come_from_many_tasks(spark):
+    offers = spark.range(6020).selectExpr(
+        "if(id % 2 = 0, 'agency', 'board') AS feed",
+        "if(id < 6000, 'hot', string(id DIV 2)) AS vacancy",
+        "DATE '2025-03-01' AS date_creation",
+        "id AS offer_id",
+    )
+    pairs = matches(offers).selectExpr(
+        "agency_offer_id * board_offer_id AS product", "spark_partition_id() AS task"
+    )
+    tasks = pairs.groupBy("task").agg(F.count("*"), F.sum("product")).collect()
+    products = sum(range(0, 6000, 2)) * sum(range(1, 6000, 2))
+    products += sum(number * (number + 1) for number in range(6000, 6020, 2))
+    assert sum(task[1] for task in tasks) == 9_000_010
+    assert sum(task[2] for task in tasks) == products
+    assert max(task[1] for task in tasks) < 9_000_000 / 4
+
+
 def test_exact_quantiles_equal_numpy(spark):
     random = Random(1)
     groups = {
