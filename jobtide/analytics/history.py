@@ -23,19 +23,22 @@ def sightings(agency_lines: DataFrame, board_lines: DataFrame) -> DataFrame:
     )
 
 
-def register(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The register of some sightings, merged into an earlier one if given.
-
-    It keeps only a minimum and a set, so the order of merges and their repetition do not matter.
-    """
-    if earlier is not None:
-        seen = seen.unionByName(earlier.withColumn("run_date", F.explode("days")).drop("days"))
+def register(seen: DataFrame) -> DataFrame:
+    """The register of some sightings."""
     return seen.groupBy("feed", "fingerprint").agg(
         F.min("offer_id").alias("offer_id"),
         F.sort_array(F.collect_set("run_date")).alias("days"),
     )
 
 
+def folded(registers: DataFrame) -> DataFrame:
+    """One register from the rows of several.
+
+    It keeps only a minimum and a set, so their order and their repetition do not matter.
+    """
+    return register(registers.withColumn("run_date", F.explode("days")))
+
+
 def offer_history(offers: DataFrame, feed_days: DataFrame) -> DataFrame:
     """When each offer of a register was first and last seen, and whether it is still online."""
     last_runs = feed_days.groupBy("feed").agg(F.max("run_date").alias("last_run"))

@@ -1,5 +1,6 @@
 """Load job offers from two feeds and compute labour-market indicators."""
 
+import csv
 import importlib
 import json
 from argparse import ArgumentParser, Namespace
@@ -14,10 +15,13 @@ from jobtide.plans.daily import FEEDS, run_daily
 from jobtide.plans.database import ServingDatabase
 from jobtide.plans.indicators import Indicators
 from jobtide.plans.reports import publish_reports
+from jobtide.plans.upkeep import KEEP_DAYS, keep_up
 from jobtide.plans.warehouse import Landing, Warehouse
 from jobtide.session import build_session
 from jobtide.sources.database import Database
 from jobtide.sources.formats import read_list_downloads
+from jobtide.sources.line_ends import CRLF, LF
+from jobtide.sources.store import FILE_BYTES
 from jobtide.streaming.catalog import Streams
 
 
@@ -36,18 +40,34 @@ def _dimensions(spark: SparkSession, options: Namespace) -> None:
     warehouse.agency.offers.recover(warehouse.communes())
 
 
+def _add_communes(spark: SparkSession, options: Namespace) -> None:
+    """Add communes that a load has reported as unknown, and load the offers that waited."""
+    Warehouse(spark, options.warehouse).add_communes(options.commune, options.file)
+
+
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    """Extract, clean and load the landed responses."""
+    """Extract, archive, clean and load the landed responses, or clean and load flat CSV files."""
     run_daily(
-        Landing(spark, options.landing),
+        Landing(spark, options.landing, options.line_end),
         Warehouse(spark, options.warehouse),
         options.run_id,
         options.run_date,
         feeds=options.feed or FEEDS,
         strict=options.strict,
+        from_raw_files=options.raw_files,
     )
 
 
+def _upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Drop expired days of the offer tables, compact the others, and print the unused folders."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for feed in options.feed or FEEDS:
+        store = getattr(warehouse, feed).offers.stored
+        keep_up(store, options.keep_days, options.file_bytes)
+        for folder in store.unused_folders():
+            print(folder)
+
+
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Publish the JSON documents and the dashboard table of the latest day, or of given days."""
     publish_reports(Warehouse(spark, options.warehouse), options.run_date)
@@ -62,7 +82,7 @@ def _register(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files land."""
-    landing = Landing(spark, options.landing, "\r\n" if options.crlf else "\n")
+    landing = Landing(spark, options.landing, options.line_end)
     streams = Streams(landing, Warehouse(spark, options.warehouse))
     getattr(streams, options.name)().start(options.every).awaitTermination()
 
@@ -83,8 +103,11 @@ def _database(spark: SparkSession, options: Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     serving = ServingDatabase(spark, Database(options.url, properties))
     serving.insert_absent(warehouse.dimensions.read())
-    serving.refresh_agency_offers(warehouse.agency.offers.current())
-    serving.replace_board_offers(warehouse.board.offers.current())
+    # A feed that has published nothing has nothing to replace the served table with.
+    if warehouse.agency.offers.days():
+        serving.refresh_agency_offers(warehouse.agency.offers.current())
+    if warehouse.board.offers.days():
+        serving.replace_board_offers(warehouse.board.offers.current())
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -114,14 +137,32 @@ def _parser() -> ArgumentParser:
 
     days = {"type": date.fromisoformat, "action": "append", "help": "YYYY-MM-DD; may be repeated"}
     output = {"metavar": "FOLDER", "help": "write Parquet here instead of showing the first rows"}
+    crlf = {"dest": "line_end", "action": "store_const", "const": CRLF, "default": LF}
 
     command("dimensions", _dimensions, "landing", "warehouse")
 
+    communes = command("add-communes", _add_communes, "warehouse")
+    communes.add_argument("--file", help="CSV: code_commune,code_postal,libelle,code_departement")
+    communes.add_argument(
+        "--commune",
+        type=_commune,
+        action="append",
+        default=[],
+        help="one record like those of the file; may be repeated",
+    )
+
     daily = command("daily", _daily, "landing", "warehouse")
     daily.add_argument("--run-id", required=True, help="start the same id again to resume")
     daily.add_argument("--run-date", **days)
     daily.add_argument("--feed", choices=FEEDS, action="append")
     daily.add_argument("--strict", action="store_true", help="refuse agency days with invalid rows")
+    daily.add_argument("--raw-files", action="store_true", help="start from flat CSV files")
+    daily.add_argument("--crlf", **crlf, help="for raw files that stop without a line end")
+
+    upkeep = command("upkeep", _upkeep, "warehouse")
+    upkeep.add_argument("--feed", choices=FEEDS, action="append")
+    upkeep.add_argument("--keep-days", type=int, default=KEEP_DAYS)
+    upkeep.add_argument("--file-bytes", type=int, default=FILE_BYTES)
 
     command("reports", _reports, "warehouse").add_argument("--run-date", **days)
     command("register", _register, "landing", "warehouse").add_argument("--run-date", **days)
@@ -129,7 +170,7 @@ def _parser() -> ArgumentParser:
     watch = command("watch", _watch, "landing", "warehouse")
     watch.add_argument("name", choices=_public_methods(Streams))
     watch.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
-    watch.add_argument("--crlf", action="store_true", help="raw files end records with CR LF")
+    watch.add_argument("--crlf", **crlf, help="raw files end records with CR LF")
 
     indicator = command("indicator", _indicator, "warehouse")
     indicator.add_argument("name", choices=_public_methods(Indicators))
@@ -148,5 +189,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _commune(record: str) -> tuple[str, ...]:
+    code, postcode, name, department = next(csv.reader([record]))
+    return code, postcode, name, department
+
+
 def _public_methods(owner: type) -> list[str]:
     return [name for name in vars(owner) if not name.startswith("_")]

@@ -31,6 +31,15 @@ def as_table(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     return literal_rows(spark, {"run_date": "date"}, ([day] for day in days))
 
 
+def rows_per_day(days: Iterable[date], **tables: DataFrame) -> DataFrame:
+    """For each day, the number of rows that each table has of it, under the table's name."""
+    counts = as_table(next(iter(tables.values())).sparkSession, days)
+    for name, rows in tables.items():
+        per_day = rows.groupBy("run_date").count().toDF("run_date", name)
+        counts = counts.join(per_day, "run_date", "left")
+    return counts.fillna(0)
+
+
 def every_run_date(rows: DataFrame) -> Column:
     """An array of the run dates of ``rows``, for use in another table."""
     return rows.agg(F.collect_set("run_date")).scalar()

@@ -6,7 +6,7 @@ Every code stands in its dimension once, so a join with one never multiplies an
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.parsing import postcode_number
@@ -94,6 +94,19 @@ def from_downloads(newest_entries: DataFrame) -> Dimensions:
     }
 
 
+def commune_additions(by_hand: DataFrame, from_file: DataFrame) -> DataFrame:
+    """One commune for each code of two tables of text, with ``added_from``: hand or file.
+
+    A row given by hand wins, and otherwise the lowest postcode and then name, nulls coming last.
+    """
+    rows = stacked("added_from", {"hand": by_hand, "file": from_file})
+    rows = rows.where(F.col(COMMUNE.key) != "").select(COMMUNE.key, *_typed(COMMUNE), "added_from")
+    order = (part for name in COMMUNE.attributes for part in (F.isnull(name), F.col(name)))
+    first = F.min(F.struct(F.col("added_from") != "hand", *order, "added_from")).alias("first")
+    kept = (f"first.{name}" for name in [*COMMUNE.attributes, "added_from"])
+    return rows.groupBy(COMMUNE.key).agg(first).select(COMMUNE.key, *kept)
+
+
 def as_one_table(dimensions: Dimensions, *extra_columns: str) -> DataFrame:
     """All four dimensions under common columns, one row per ``dimension`` and ``code``."""
     tables = {
@@ -140,13 +153,16 @@ def with_department(offers: DataFrame, communes: DataFrame) -> DataFrame:
     return join_lookup(offers, departments, ["code_commune"])
 
 
-def _first_per_code(entries: DataFrame, dimension: Dimension, order: list[str]) -> DataFrame:
-    attributes = [
+def _typed(dimension: Dimension) -> list[Column]:
+    return [
         (postcode_number(name) if name == "code_postal" else blank_to_null(name)).alias(name)
         for name in dimension.attributes
     ]
+
+
+def _first_per_code(entries: DataFrame, dimension: Dimension, order: list[str]) -> DataFrame:
     code = F.col("code")
-    rows = entries.where(code != "").select(code.alias(dimension.key), *attributes, *order)
+    rows = entries.where(code != "").select(code.alias(dimension.key), *_typed(dimension), *order)
     if dimension.seeds:
         # Hand-written rows have no place in the list, and nulls sort first.
         seeds = literal_rows(entries.sparkSession, dimension.schema, dimension.seeds)

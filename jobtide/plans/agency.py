@@ -122,13 +122,13 @@ class AgencyFeed:
         self.offers = AgencyOffers(spark, folder)
 
     def extract(self, responses: LandingFolder, days: Days, *, append: bool = False) -> None:
-        """Flatten landed responses into raw files, in place of the days' files or beside them."""
-        publish = self.raw.append if append else self.raw.replace
+        """Flatten landed responses into raw files. ``append`` adds only the rows they lack."""
+        publish = self.raw.append_missing if append else self.raw.replace
         publish(agency.extract(responses.read(days)), days)
 
-    def clean(self, days: Days) -> None:
-        """Replace the days' cleaned files."""
-        self.cleaned.replace(agency.clean(self.raw.read(days)), days)
+    def clean(self, days: Days, landed: LandingFolder | None = None) -> None:
+        """Replace the days' cleaned files, from the extracted raw files or from landed ones."""
+        self.cleaned.replace(agency.clean((landed or self.raw).read(days)), days)
 
     def load(self, communes: DataFrame, days: Days, *, strict: bool = False) -> None:
         """Replace the days' offers. With ``strict``, one invalid value refuses its whole day."""
@@ -136,14 +136,13 @@ class AgencyFeed:
         replace(self.cleaned.read(days), communes, days)
 
     def stages(
-        self, responses: LandingFolder, communes: DataFrame, *, strict: bool = False
+        self, landed: LandingFolder, communes: DataFrame, *, strict: bool, is_flat: bool
     ) -> dict[str, Callable[[Days], None]]:
-        """The daily stages by name, in order."""
-        return {
-            "extract": partial(self.extract, responses),
-            "clean": self.clean,
-            "load": partial(self.load, communes, strict=strict),
-        }
+        """The daily stages by name, in order. Files that land flat need no extracting."""
+        load = partial(self.load, communes, strict=strict)
+        if is_flat:
+            return {"clean": partial(self.clean, landed=landed), "load": load}
+        return {"extract": partial(self.extract, landed), "clean": self.clean, "load": load}
 
 
 def _offers(stored: DataFrame, *outcomes: str) -> DataFrame:

@@ -12,7 +12,7 @@ from jobtide.operators.days import Days
 from jobtide.schemas import BOARD_OFFER_TYPED, BOARD_TABLE, FINGERPRINT
 from jobtide.sources import formats
 from jobtide.sources.landing import LandingFolder
-from jobtide.sources.store import DatedTable, StoredTable
+from jobtide.sources.store import DatedTable
 
 _STORED_ROWS = formats.parquet_format(BOARD_TABLE | {"lieu": "string", "fingerprint": FINGERPRINT})
 
@@ -57,11 +57,14 @@ class BoardFeed:
         self._spark = spark
         self.raw = DatedTable(spark, f"{folder}/raw", formats.BOARD_RAW)
         self.offers = BoardOffers(spark, folder)
-        self.json_archive = StoredTable(spark, f"{folder}/json_archive", formats.BOARD_ARCHIVE)
+        # Its folders are named by a second column, so that each record keeps its own run date.
+        self._archive = DatedTable(
+            spark, f"{folder}/json_archive", formats.BOARD_ARCHIVE, day_column="day"
+        )
 
     def extract(self, responses: LandingFolder, days: Days, *, append: bool = False) -> None:
-        """Flatten landed responses into raw files, in place of the days' files or beside them."""
-        publish = self.raw.append if append else self.raw.replace
+        """Flatten landed responses into raw files. ``append`` adds only the rows they lack."""
+        publish = self.raw.append_missing if append else self.raw.replace
         publish(board.extract(responses.read(days)), days)
 
     def extracted(self, days: Days | None = None) -> DataFrame:
@@ -69,25 +72,34 @@ class BoardFeed:
         typed = (f"try_cast({name} AS {kind})" for name, kind in BOARD_OFFER_TYPED.items())
         return self.raw.read(days).selectExpr("run_date", *typed)
 
-    def cleaned(self, days: Days) -> DataFrame:
-        """The cleaned rows of the days' raw files. Only the load reads them, so none are stored."""
-        return board.clean(self.raw.read(days))
+    def cleaned(self, days: Days, landed: LandingFolder | None = None) -> DataFrame:
+        """The cleaned rows of extracted or landed raw files. They are not stored."""
+        return board.clean((landed or self.raw).read(days))
 
-    def load(self, postal_file: str, days: Days) -> None:
+    def load(self, postal_file: str, days: Days, landed: LandingFolder | None = None) -> None:
         """Clean the raw files, match their places to postcodes and replace the days' offers."""
         lookup = postcodes.lookup(formats.read_postal_names(self._spark, postal_file))
-        self.offers.replace(self.cleaned(days), lookup, days)
+        self.offers.replace(self.cleaned(days, landed), lookup, days)
 
-    def archive(self, day: date) -> None:
-        """Add a day's extracted offers to the JSON archive, unless it has that day already."""
-        self.json_archive.append_once(self.extracted([day]), str(day))
+    def archive(self, days: Days) -> None:
+        """Add to the JSON archive what it lacks of the days' extracted offers, repeats counted."""
+        self._archive.append_missing(
+            self.extracted(days).withColumn("day", F.col("run_date")), days
+        )
+
+    def archived(self) -> DataFrame:
+        """All records of the JSON archive."""
+        return self._archive.read().drop("day")
 
     def stages(
-        self, responses: LandingFolder, postal_file: str
+        self, landed: LandingFolder, postal_file: str, *, is_flat: bool
     ) -> dict[str, Callable[[Days], None]]:
-        """The daily stages by name, in order."""
+        """The daily stages by name, in order. Files that land flat are only loaded."""
+        if is_flat:
+            return {"load": partial(self.load, postal_file, landed=landed)}
         return {
-            "extract": partial(self.extract, responses),
+            "extract": partial(self.extract, landed),
+            "archive": self.archive,
             "load": partial(self.load, postal_file),
         }
 

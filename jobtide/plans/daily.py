@@ -1,13 +1,14 @@
-"""The daily run: from landed responses to the published offer tables of both feeds."""
+"""The daily run: from what has landed to the published offer tables of both feeds."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from jobtide.operators.days import Days, as_table
+from jobtide.operators.days import Days, rows_per_day
 from jobtide.operators.stacking import both_feeds
-from jobtide.plans.agency import AgencyFeed
+from jobtide.plans.agency import AgencyFeed, RefusedDaysError
 from jobtide.plans.board import BoardFeed
 from jobtide.plans.warehouse import Landing, Warehouse
 from jobtide.session import run_together
@@ -25,25 +26,29 @@ def run_daily(
     feeds: Sequence[str] = FEEDS,
     communes: DataFrame | None = None,
     strict: bool = False,
+    from_raw_files: bool = False,
     stop_after: str | None = None,
 ) -> None:
-    """Run the feeds side by side for some days, or for all days on which their responses landed.
+    """Run the feeds side by side for some days, or for all days on which something has landed.
 
-    Starting a ``run_id`` again resumes it and repeats no finished stage; a new id does the days
-    again. If one feed fails, the other still runs to its end before the error is raised. The
-    known ``communes`` are the warehouse's own unless others are given.
+    The input is the landed responses, or with ``from_raw_files`` the collectors' flat CSV files.
+    Starting a ``run_id`` again repeats no finished stage, unless more files have landed for its day
+    since; a new id does the days again. If one feed fails, the other still runs to its end before
+    the error is raised. The known ``communes`` are the warehouse's own unless others are given.
     """
 
     def run_feed(feed: str) -> None:
-        responses = landing.responses[feed]
+        landed = (landing.raw_files if from_raw_files else landing.responses)[feed]
         if feed == "agency":
             known = warehouse.communes() if communes is None else communes
-            stages = warehouse.agency.stages(responses, known, strict=strict)
+            stages = warehouse.agency.stages(landed, known, strict=strict, is_flat=from_raw_files)
         else:
-            stages = warehouse.board.stages(responses, landing.postal_directory)
+            stages = warehouse.board.stages(
+                landed, landing.postal_directory, is_flat=from_raw_files
+            )
         # A day on which nothing landed is skipped: published empty, it would hide the day before.
-        landed = [day for day in responses.days() if days is None or day in days]
-        _run_stages(stages, landed, warehouse.progress(run_id, feed), stop_after)
+        stamps = {day: landed.stamp(day) for day in landed.days() if days is None or day in days}
+        _run_stages(stages, stamps, warehouse.progress(run_id, feed), stop_after)
 
     run_together(warehouse.spark, (partial(run_feed, feed) for feed in feeds))
 
@@ -52,25 +57,33 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
     """For each feed and extracted day, the rows in its raw files and in its offer table."""
 
     def counts(feed: AgencyFeed | BoardFeed) -> DataFrame:
-        days = as_table(warehouse.spark, feed.raw.days())
-        for name, rows in (("raw_rows", feed.raw.read()), ("loaded_rows", feed.offers.read())):
-            per_day = rows.groupBy("run_date").count().toDF("run_date", name)
-            days = days.join(per_day, "run_date", "left")
-        return days.fillna(0)
+        return rows_per_day(
+            feed.raw.days(), raw_rows=feed.raw.read(), loaded_rows=feed.offers.read()
+        )
 
     return both_feeds(counts(warehouse.agency), counts(warehouse.board))
 
 
 def _run_stages(
     stages: Mapping[str, Callable[[Days], None]],
-    days: Days,
+    stamps: Mapping[date, str],
     progress: Journal,
     stop_after: str | None,
 ) -> None:
+    """``progress`` has, for each stage and day, the stamp of the files that it was done for."""
+
+    def record(name: str, days: Days) -> None:
+        if days:
+            progress.update({f"{name} {day}": stamps[day] for day in days})
+
     for name, stage in stages.items():
-        finished = progress.read().get(name, [])
-        if pending := [day for day in days if str(day) not in finished]:
-            stage(pending)
-            progress.update({name: sorted([*finished, *map(str, pending)])})
+        finished = progress.read()
+        if pending := [day for day in stamps if finished.get(f"{name} {day}") != stamps[day]]:
+            try:
+                stage(pending)
+            except RefusedDaysError as refusal:
+                record(name, [day for day in pending if day not in refusal.invalid_rows])
+                raise
+            record(name, pending)
         if name == stop_after:
             return

@@ -26,13 +26,16 @@ class DimensionStore:
             dimension: StoredTable(
                 spark,
                 f"{folder}/{dimension.name}",
-                parquet_format({**dimension.schema, "added_by": "bigint"}),
+                parquet_format({**dimension.schema, "added_by": "bigint", "added_from": "string"}),
             )
             for dimension in DIMENSIONS
         }
 
     def read(self) -> Dimensions:
-        """The stored rows. ``added_by`` names the download that brought a row, if one did."""
+        """The stored rows.
+
+        ``added_by`` names the download that brought a row, and ``added_from`` any other source.
+        """
         return {dimension: table.read() for dimension, table in self.tables.items()}
 
     def insert_absent(self, dimensions: Dimensions) -> None:

@@ -1,13 +1,10 @@
 """The lasting register of all offers ever collected."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.analytics import history
 from jobtide.operators.days import feed_days
 from jobtide.schemas import FINGERPRINT
-from jobtide.session import run_together
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import StoredTable
 
@@ -18,20 +15,27 @@ _FEED_DAYS = parquet_format({"feed": "string", "run_date": "date"})
 
 
 class OfferRegister:
-    """Takes in raw lines as they come, so that history never needs the old files again."""
+    """Takes in raw lines as they come, so that history never needs the old files again.
+
+    A merge appends the register of its own lines, so it costs what it adds. Readers fold these
+    parts, and the newest are folded into one on storage whenever there are too many.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.offers = StoredTable(spark, f"{folder}/offers", _OFFERS)
+        self.parts = StoredTable(spark, f"{folder}/offers", _OFFERS)
         self.feed_days = StoredTable(spark, f"{folder}/feed_days", _FEED_DAYS)
 
     def merge(self, agency_lines: DataFrame, board_lines: DataFrame) -> None:
         """Insert new offers and update known ones. After a failure, simply merge again."""
-        offers = history.register(history.sightings(agency_lines, board_lines), self.offers.read())
-        days = feed_days(agency_lines, board_lines).union(self.feed_days.read()).distinct()
-        jobs = (partial(self.offers.replace, offers), partial(self.feed_days.replace, days))
-        run_together(self._spark, jobs)
+        self.feed_days.append(feed_days(agency_lines, board_lines))
+        self.parts.append(history.register(history.sightings(agency_lines, board_lines)))
+        self.feed_days.tidy(lambda days: days.distinct())
+        self.parts.tidy(history.folded)
+
+    def offers(self) -> DataFrame:
+        """The register: one row per offer."""
+        return history.folded(self.parts.read())
 
     def history(self) -> DataFrame:
         """When each offer was first and last seen, and whether it is still online."""
-        return history.offer_history(self.offers.read(), self.feed_days.read())
+        return history.offer_history(self.offers(), self.feed_days.read())

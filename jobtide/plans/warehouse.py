@@ -1,17 +1,21 @@
 """Where everything lies: the folder that jobs publish to, and the one that collectors fill."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.operators.days import Days
-from jobtide.operators.dimensions import COMMUNE
+from jobtide.operators.dimensions import COMMUNE, commune_additions
 from jobtide.plans.agency import AgencyFeed
 from jobtide.plans.board import BoardFeed
 from jobtide.plans.dimensions import DimensionExport, DimensionStore
 from jobtide.plans.register import OfferRegister
 from jobtide.sources import formats
+from jobtide.sources.filesystem import FileSystem
 from jobtide.sources.journal import Journal
 from jobtide.sources.landing import LandingFolder
+from jobtide.sources.literals import literal_rows, no_rows
 from jobtide.sources.store import DatedTable, StoredTable
 
 REPORTS = {
@@ -76,6 +80,27 @@ class Warehouse:
             raise LookupError(f"{self.folder} has no dimensions yet")
         return table.read()
 
+    def add_communes(self, by_hand: Iterable[Sequence] = (), csv_path: str | None = None) -> None:
+        """Add the communes that are still absent, and load the offers that waited for them.
+
+        Both sources give code, postcode, name and department; the file has a header.
+        """
+        if not self.dimensions.tables[COMMUNE].exists():
+            raise LookupError(f"{self.folder} has no communes to add to")
+        as_text = schemas.text_columns(*COMMUNE.schema)
+        from_file = no_rows(self.spark, as_text)
+        if csv_path:
+            options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
+            from_file = formats.FileFormat("csv", as_text, options).read(self.spark, csv_path)
+        additions = commune_additions(literal_rows(self.spark, as_text, by_hand), from_file)
+        self.dimensions.insert_absent({COMMUNE: additions})
+        self.agency.offers.recover(self.communes())
+
+    def has_daily_runs(self, feed: str) -> bool:
+        """Whether a daily run has finished a stage for the feed."""
+        pattern = f"{self.folder}/runs/*/{feed}"
+        return FileSystem(self.spark, self.folder).last_match(pattern) is not None
+
     def progress(self, run_id: str, feed: str) -> Journal:
         """The record of what a run has finished for a feed."""
         return Journal(self.spark, f"{self.folder}/runs/{run_id}/{feed}")

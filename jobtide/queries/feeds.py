@@ -3,20 +3,28 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import agency, board, postcodes
-from jobtide.operators.days import listed_days
+from jobtide.operators.days import feed_days, listed_days, rows_per_day
 from jobtide.operators.dimensions import COMMUNE
-from jobtide.plans.agency import RefusedDaysError
+from jobtide.operators.joins import join_lookup
+from jobtide.operators.stacking import both_feeds, stacked
+from jobtide.plans.agency import AgencyOffers, RefusedDaysError
 from jobtide.plans.board import BoardOffers
 from jobtide.plans.daily import FEEDS, run_daily, stored_counts
+from jobtide.plans.upkeep import KEEP_DAYS, keep_up
 from jobtide.queries.inputs import Replay
 from jobtide.schemas import BOARD_TABLE
-from jobtide.session import run_together
+from jobtide.session import materialize, run_together
 from jobtide.sources.literals import literal_rows
+from jobtide.sources.store import FILE_BYTES
 
 _RUN_ID = "replay"
+_APPENDS = 3
+
+_UPKEEP = {"run_date": "date", "kept": "boolean", "files_before": "bigint", "files_after": "bigint"}
 
 _STRICT_ATTEMPTS = {
     "run_date": "date",
@@ -154,8 +162,96 @@ def board_json_archive(spark: SparkSession, archive: str) -> DataFrame:
     feed = replay.warehouse.board
     feed.raw.append(board.extract(replay.table("board_responses")))
     for day in feed.raw.days():
-        feed.archive(day)
-    return feed.json_archive.read()
+        feed.archive([day])
+    return feed.archived()
+
+
+def board_run_with_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """What the board's daily run has archived and stored, when each crawl's last slice is late."""
+    replay = Replay(spark, archive)
+    feed, landed = replay.warehouse.board, replay.landing.responses["board"]
+    responses, crawl = replay.table("board_responses"), ["run_date", "crawl_id"]
+    late = materialize(responses.groupBy(crawl).agg(F.max("category_tag").alias("category_tag")))
+    run = partial(run_daily, replay.landing, replay.warehouse, _RUN_ID, feeds=["board"])
+    on_time = partial(landed.append, join_lookup(responses, late, late.columns, "left_anti"))
+    run_together(spark, [on_time, replay.land_postal_directory])
+    run()
+    first_archive = feed.archived()
+    landed.append(join_lookup(responses, late, late.columns, "left_semi"))
+    run()
+    return rows_per_day(
+        landed.days(),
+        first_archived_rows=first_archive,
+        raw_rows=feed.raw.read(),
+        archived_rows=feed.archived(),
+        loaded_rows=feed.offers.read(),
+    )
+
+
+def raw_files_daily_run(spark: SparkSession, archive: str) -> DataFrame:
+    """What the daily run publishes from flat CSV files, before and after the late ones land."""
+    replay = Replay(spark, archive)
+    tables = {"agency": replay.warehouse.agency.offers, "board": replay.warehouse.board.offers}
+
+    def published_after(chosen: Column) -> DataFrame:
+        replay.land_raw_files(chosen)
+        run_daily(
+            replay.landing, replay.warehouse, _RUN_ID, communes=replay.communes, from_raw_files=True
+        )
+        offers = stacked("feed", {feed: table.read() for feed, table in tables.items()})
+        description = F.coalesce("description_", "description")
+        return offers.groupBy("feed", "run_date").agg(
+            F.count("*").alias("loaded_rows"),
+            F.count_if(F.isnull(description)).alias("null_descriptions"),
+            F.sum(F.char_length(description)).alias("description_chars"),
+        )
+
+    replay.land_postal_directory()
+    on_time = F.to_date("landed_at") <= F.col("run_date")
+    first, final = published_after(on_time), published_after(~on_time)
+    days = feed_days(replay.agency_lines, replay.board_lines)
+    first = first.select(*days.columns, F.col("loaded_rows").alias("on_time_rows"))
+    return days.join(first, days.columns, "left").join(final, days.columns, "left").fillna(0)
+
+
+def snapshot_store_upkeep(
+    spark: SparkSession, archive: str, keep_days: int = KEEP_DAYS, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Each day's offers and their files before and after an upkeep of the two offer tables.
+
+    The tables are first filled with a few of each day's files at a time, as by their streams.
+    """
+    replay = Replay(spark, archive)
+
+    def upkeep(
+        offers: AgencyOffers | BoardOffers, lines: DataFrame, lookup: DataFrame
+    ) -> DataFrame:
+        days = listed_days(lines)
+        for batch in range(_APPENDS):
+            offers.add_lines(lines.where(F.pmod("file_id", F.lit(_APPENDS)) == batch), lookup, days)
+
+        def file_counts() -> list[int]:
+            return [
+                sum("/outcome=loaded/" in path for path in offers.stored.files(day)) for day in days
+            ]
+
+        rows_before, files_before = offers.read(), file_counts()
+        keep_up(offers.stored, keep_days, file_bytes)
+        kept = (day in offers.days() for day in days)
+        files = literal_rows(
+            spark, _UPKEEP, zip(days, kept, files_before, file_counts(), strict=True)
+        )
+        rows = rows_per_day(days, rows_before=rows_before, rows_after=offers.read())
+        return files.join(rows, "run_date").select(
+            "run_date", "kept", "rows_before", "rows_after", "files_before", "files_after"
+        )
+
+    warehouse, lookup = replay.warehouse, postcodes.lookup(replay.directory)
+    jobs = [
+        partial(upkeep, warehouse.agency.offers, replay.agency_lines, replay.communes),
+        partial(upkeep, warehouse.board.offers, replay.board_lines, lookup),
+    ]
+    return both_feeds(*run_together(spark, jobs))
 
 
 def daily_run_resume(spark: SparkSession, archive: str) -> DataFrame:

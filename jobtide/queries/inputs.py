@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import agency, board, postcodes
@@ -17,10 +17,12 @@ from jobtide.operators.dimensions import (
     from_list,
 )
 from jobtide.plans.warehouse import Landing, Warehouse
+from jobtide.schemas import AGENCY_OFFER, BOARD_OFFER, text_columns
 from jobtide.session import working_path
 from jobtide.sources import formats
 from jobtide.sources.archive import read_table
 from jobtide.sources.landing import LandingFolder
+from jobtide.sources.line_ends import CRLF, csv_record
 
 _LIST_TABLES = {
     OCCUPATION: "occupation_list",
@@ -99,6 +101,19 @@ class Replay(Archive):
         folder.append(self.table(f"{feed}_responses"))
         return folder
 
+    def land_raw_files(self, chosen: Column) -> None:
+        """Land some raw lines of both feeds as the collectors write them.
+
+        The agency's ends its records with CR LF, and the board's calls the place ``location``.
+        """
+        record = csv_record(list(AGENCY_OFFER), "|")
+        writer = self.agency_lines.where(chosen).select(record, "run_date").write.mode("append")
+        writer.partitionBy("run_date").text(self.landing.raw_files["agency"].path, lineSep=CRLF)
+        header = text_columns(*(name.removesuffix("_name") for name in BOARD_OFFER))
+        lines = self.board_lines.where(chosen).withColumnRenamed("location_name", "location")
+        folder = self.landing.raw_files["board"].path
+        formats.csv_format(header, header=True).write(lines, folder, ["run_date"])
+
     def land_postal_directory(self) -> str:
         """Land the postal directory as a semicolon-separated file."""
         formats.POSTAL_DIRECTORY.write(self.directory, self.landing.postal_directory)

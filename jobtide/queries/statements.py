@@ -14,6 +14,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _VARIANTS = {
     "agency_daily_run": ("agency_load", "agency_lines", "agency_extract"),
     "agency_top_communes_keywords": ("agency_top_communes", "agency_lines", "data_engineer_lines"),
+    "agency_load_on_time": ("agency_load", "agency_offers", "agency_lines_on_time"),
+    "board_load_on_time": ("board_load", "board_offers", "board_lines_on_time"),
     "board_daily_run": ("board_load", "board_lines", "board_extract"),
     "dimensions_csv_export": ("dimensions_build", "list_entries", "newest_entries"),
 }

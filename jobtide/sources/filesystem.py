@@ -32,6 +32,19 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at a path."""
+        return self._files.exists(self._path(path))
+
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The files under a folder that Spark would read, with their sizes."""
+        found = {}
+        for entry in self._files.listStatus(self._path(folder)):
+            if not (name := entry.getPath().getName()).startswith((".", "_")):
+                path = f"{folder}/{name}"
+                found |= {path: entry.getLen()} if entry.isFile() else self.data_files(path)
+        return found
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))
@@ -39,9 +52,14 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
+        return self.read_from(path, 0).decode()
+
+    def read_from(self, path: str, start: int) -> bytes:
+        """The bytes of a file from a position on."""
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -82,7 +82,8 @@ def parquet_format(schema: Schema) -> FileFormat:
 
 
 AGENCY_RESPONSES = json_lines_format(schemas.AGENCY_RESPONSE)
-AGENCY_RAW = csv_format(schemas.AGENCY_OFFER, header=False, quote="|")
+# Without a header, an unquoted first value could be taken for a byte-order mark.
+AGENCY_RAW = csv_format(schemas.AGENCY_OFFER, header=False, quote="|").with_options(quoteAll=True)
 AGENCY_CLEANED = csv_format(schemas.AGENCY_OFFER, header=True, quote="|")
 AGENCY_LINES = parquet_format({"line_id": "bigint"} | schemas.AGENCY_OFFER)
 BOARD_RESPONSES = json_lines_format(schemas.BOARD_RESPONSE)

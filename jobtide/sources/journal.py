@@ -1,33 +1,70 @@
 """A small JSON document that changes in whole steps."""
 
 import json
+from copy import deepcopy
 
 from pyspark.sql import SparkSession
 
 from jobtide.sources.filesystem import FileSystem
 
+# Entries hold only their changes, except that one in so many holds the whole state.
+WHOLE_STATE_EVERY = 32
+
 
 class Journal:
-    """Numbered states of one mapping, of which the highest counts.
+    """Numbered changes to one mapping.
 
-    A state appears in a single rename, so a crash leaves the old state or the new one.
+    An entry appears in a single rename, so a crash leaves the old state or the new one. Entries are
+    numbered without gaps, so the newest is found by bisection, and the folder is never listed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
+        self._known: tuple[int, dict] = (0, {})
         self.folder = folder
 
     def read(self) -> dict:
         """The current state, which is empty before the first update."""
-        return self._newest()["state"]
+        return deepcopy(self._catch_up()[1])
+
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._catch_up()[0]
 
     def update(self, changes: dict) -> None:
-        """Set some keys and leave the others as they are."""
-        newest = self._newest()
-        number = newest["number"] + 1
-        entry = {"number": number, "state": newest["state"] | changes}
-        self._files.create_text(f"{self.folder}/{number:010d}.json", json.dumps(entry))
-
-    def _newest(self) -> dict:
-        path = self._files.last_match(f"{self.folder}/*.json")
-        return json.loads(self._files.read_text(path)) if path else {"number": 0, "state": {}}
+        """Set some keys, remove those set to None, and leave the others as they are."""
+        number, state = self._catch_up()
+        state = _changed(state, deepcopy(changes))
+        entry = {"changes": changes} if number % WHOLE_STATE_EVERY else {"state": state}
+        self._files.create_text(self._path(number + 1), json.dumps(entry))
+        self._known = (number + 1, state)
+
+    def _catch_up(self) -> tuple[int, dict]:
+        known, state = self._known
+        newest, unapplied = self._newest(known), []
+        for number in range(newest, known, -1):
+            entry = json.loads(self._files.read_text(self._path(number)))
+            if "state" in entry:
+                state = entry["state"]
+                break
+            unapplied.append(entry["changes"])
+        for changes in reversed(unapplied):
+            state = _changed(state, changes)
+        self._known = (newest, state)
+        return newest, state
+
+    def _newest(self, number: int) -> int:
+        step = 1
+        while self._files.exists(self._path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._files.exists(self._path(number + step)):
+                number += step
+        return number
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+
+def _changed(state: dict, changes: dict) -> dict:
+    return {key: value for key, value in (state | changes).items() if value is not None}

@@ -1,5 +1,7 @@
 """Folders into which collectors drop their files."""
 
+import hashlib
+import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.schemas import ddl
 from jobtide.sources.filesystem import FileSystem
 from jobtide.sources.formats import FileFormat
+from jobtide.sources.line_ends import CRLF, LF, read_crlf
 from jobtide.sources.literals import no_rows
 
 _DAY = {"run_date": "date"}
@@ -31,27 +34,57 @@ class LandingFolder:
         self.spark = spark
         self.path = path
         self.format = file_format
+        self._files = FileSystem(spark, path)
 
     def days(self) -> list[date]:
         """The days for which something has landed."""
-        return day_folders(FileSystem(self.spark, self.path), self.path)
+        return day_folders(self._files, self.path)
+
+    def files(self, days: Iterable[date] | None = None) -> dict[str, int]:
+        """The files landed for some days, or for all, with their sizes."""
+        return {
+            path: size
+            for folder in self._folders(days)
+            for path, size in self._files.data_files(folder).items()
+        }
+
+    def stamp(self, day: date) -> str:
+        """A text that changes when another file lands for the day."""
+        files = self._files.data_files(f"{self.path}/run_date={day}")
+        listing = sorted((path.removeprefix(self.path), size) for path, size in files.items())
+        return hashlib.sha256(json.dumps(listing).encode()).hexdigest()[:32]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows landed for some days, or for all. Other days' folders are not even listed."""
-        wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
-        if not wanted:
-            return no_rows(self.spark, {**_DAY, **self.format.schema})
-        folders = [f"{self.path}/run_date={day}" for day in wanted]
-        rows = self.format.read(self.spark, folders, _DAY, basePath=self.path)
-        return rows.select(*_DAY, *self.format.schema)
+        """The rows landed for some days, or for all. Other days' folders are not even listed.
+
+        Each CSV file is read with the line end that it ends with.
+        """
+        rows = no_rows(self.spark, {**_DAY, **self.format.schema})
+        if self.format.source != "csv":
+            folders = self._folders(days)
+            return self._read(folders).select(rows.columns) if folders else rows
+        paths = self._by_line_end(days)
+        if paths[LF]:
+            rows = rows.unionByName(self._read(paths[LF], LF))
+        if paths[CRLF]:
+            rows = rows.unionByName(read_crlf(self._read, paths[CRLF], list(self.format.schema)))
+        return rows
 
     def append(self, rows: DataFrame) -> None:
         """Land rows as new files of their run dates."""
         self.format.write(rows, self.path, list(_DAY))
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The rows as a stream, oldest file first. A backlog is worked off in several batches."""
-        FileSystem(self.spark, self.path).make_folder(self.path)
+        """The rows as a stream, oldest file first. A backlog is worked off in several batches.
+
+        A stream reads all CSV files with the format's line end, and does not start while a landed
+        file has another.
+        """
+        self._files.make_folder(self.path)
+        if self.format.source == "csv":
+            for line_end, paths in self._by_line_end().items():
+                if paths and line_end != self.format.options["lineSep"]:
+                    raise ValueError(f"the records of {paths[0]} end with {line_end!r}")
         return self.spark.readStream.load(
             self.path,
             self.format.source,
@@ -59,3 +92,20 @@ class LandingFolder:
             maxFilesPerTrigger=files_per_batch,
             **self.format.options,
         )
+
+    def _folders(self, days: Iterable[date] | None) -> list[str]:
+        wanted = self.days() if days is None else sorted(set(days) & set(self.days()))
+        return [f"{self.path}/run_date={day}" for day in wanted]
+
+    def _read(self, paths: list[str], line_end: str | None = None) -> DataFrame:
+        file_format = self.format.with_options(lineSep=line_end) if line_end else self.format
+        return file_format.read(self.spark, paths, _DAY, basePath=self.path)
+
+    def _by_line_end(self, days: Iterable[date] | None = None) -> dict[str, list[str]]:
+        """A file that stops without a line end is taken to have the format's."""
+        paths: dict[str, list[str]] = {CRLF: [], LF: []}
+        for path, size in self.files(days).items():
+            tail = self._files.read_from(path, max(size - len(CRLF), 0))
+            own = (line_end for line_end in paths if tail.endswith(line_end.encode()))
+            paths[next(own, self.format.options["lineSep"])].append(path)
+        return paths

@@ -6,19 +6,29 @@ fails is never named, and a reader that has started keeps the files it began wit
 one writer at a time. Nothing is deleted: ``unused_folders`` lists what a retention job may remove.
 """
 
+import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.schemas import text_columns
+from jobtide.schemas import Schema, text_columns
 from jobtide.sources.filesystem import FileSystem
-from jobtide.sources.formats import FileFormat
+from jobtide.sources.formats import FileFormat, parquet_format
 from jobtide.sources.journal import Journal
 from jobtide.sources.landing import day_folders
-from jobtide.sources.literals import no_rows
+from jobtide.sources.literals import literal_rows, no_rows
+
+FILE_BYTES = 128 * 2**20
+
+# Tidying leaves a table, or a day, in no more writes than this.
+MAX_WRITES = 16
+
+Fold = Callable[[DataFrame], DataFrame]
+"""Turns some of a table's rows into fewer that mean the same."""
 
 
 class UnfinishedDayError(LookupError):
@@ -36,7 +46,7 @@ class _JournaledTable:
         self._journal = Journal(spark, f"{path}/_published")
 
     def exists(self) -> bool:
-        """Whether anything has ever been published."""
+        """Whether anything is published."""
         return bool(self._journal.read())
 
     def unused_folders(self) -> list[str]:
@@ -54,32 +64,50 @@ class _JournaledTable:
         self.format.write(rows, f"{self.path}/{write}", folder_columns)
         return write
 
+    def _settled(self, folders: list[str]) -> int:
+        """How many of the oldest folders to leave alone when the others are merged.
+
+        A folder stays while it is larger than all later ones together. So a row that is rewritten
+        lands in a folder twice the size, which can happen only a few times.
+        """
+        if len(folders) <= MAX_WRITES:
+            return len(folders)
+        sizes = [sum(self._files.data_files(folder).values()) for folder in folders]
+        small = (
+            no for no, size in enumerate(sizes[: MAX_WRITES - 1]) if size <= sum(sizes[no + 1 :])
+        )
+        return next(small, MAX_WRITES - 1)
+
 
 class StoredTable(_JournaledTable):
     """A table that is replaced as a whole or added to."""
 
     def read(self) -> DataFrame:
         """The published rows. A table that was never written is empty."""
-        folders = [f"{self.path}/{write}" for write in self._writes_in_use()]
-        if not folders:
-            return no_rows(self.spark, self.format.schema)
-        return self.format.read(self.spark, folders).select(*self.format.schema)
+        return self._read(self._writes_in_use())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table. They may be derived from its present rows."""
-        emptied = dict.fromkeys(self._journal.read(), [])
-        self._journal.update(emptied | {"rows": [self._write(rows)]})
+        self._journal.update({"rows": [self._write(rows)]})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         write = self._write(rows)
-        self._journal.update({"rows": [*self._journal.read().get("rows", []), write]})
-
-    def append_once(self, rows: DataFrame, delivery: str) -> None:
-        """Add rows, unless a delivery of this name has been added before."""
-        key = f"delivery {delivery}"
-        if key not in self._journal.read():
-            self._journal.update({key: [self._write(rows)]})
+        self._journal.update({"rows": [*self._writes_in_use(), write]})
+
+    def tidy(self, fold: Fold) -> None:
+        """Merge the newest appends into one if there have been too many."""
+        writes = self._writes_in_use()
+        settled = self._settled([f"{self.path}/{write}" for write in writes])
+        if newest := writes[settled:]:
+            merged = self._write(fold(self._read(newest)))
+            self._journal.update({"rows": [*writes[:settled], merged]})
+
+    def _read(self, writes: list[str]) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, self.format.schema)
+        folders = [f"{self.path}/{write}" for write in writes]
+        return self.format.read(self.spark, folders).select(*self.format.schema)
 
 
 class DatedTable(_JournaledTable):
@@ -113,17 +141,7 @@ class DatedTable(_JournaledTable):
         missing = [day for day in wanted if day not in published]
         if missing and not missing_ok:
             raise UnfinishedDayError(f"{self.path} has not published {', '.join(missing)}")
-        folders = [
-            f"{self.path}/{write}/{self.day_column}={day}"
-            for day in wanted
-            for write in published.get(day, [])
-        ]
-        dated = {self.day_column: "date"}
-        schema = {**dated, **self.format.schema, **self._split}
-        if not folders:
-            return no_rows(self.spark, schema)
-        rows = self.format.read(self.spark, folders, dated | self._split, basePath=self.path)
-        return rows.select(*schema)
+        return self._read({day: published.get(day, []) for day in wanted})
 
     def current_day(self, as_of: date = date.max) -> date | None:
         """The latest published day, not counting those after ``as_of``."""
@@ -134,23 +152,79 @@ class DatedTable(_JournaledTable):
         day = self.current_day()
         return self.read([day] if day else [])
 
+    def files(self, day: date) -> dict[str, int]:
+        """The data files that make up a day, with their sizes."""
+        folders = self._folders(str(day), self._journal.read().get(str(day), []))
+        return {
+            path: size
+            for folder in folders
+            for path, size in self._files.data_files(folder).items()
+        }
+
+    def unused_folders(self) -> list[str]:
+        """Unused writes, and the replaced or dropped days of writes that other days still use."""
+        published = self._journal.read()
+        return super().unused_folders() + [
+            f"{self.path}/{write}/{self.day_column}={day}"
+            for write in sorted(set(self._writes_in_use()))
+            for day in day_folders(self._files, f"{self.path}/{write}", self.day_column)
+            if write not in published.get(str(day), [])
+        ]
+
     def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Replace some days, all at once, by their rows. Other days stay as they are."""
-        write, written = self._write_days(self.of_days(rows, days))
-        self._journal.update({str(day): [write] if day in written else [] for day in days})
+        self._publish(self.of_days(rows, days), {str(day): [] for day in days})
 
     def append(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Add rows to their days. Those in ``days`` are published even if they get no rows."""
-        write, written = self._write_days(rows)
         published = self._journal.read()
-        changes = {str(day): published.get(str(day), []) for day in {*days, *written}}
-        for day in written:
-            changes[str(day)].append(write)
-        self._journal.update(changes)
-
-    def compact(self, days: Sequence[date]) -> None:
-        """Rewrite days that many appends have scattered over small files."""
-        self.replace(self.read(days), days)
+        self._publish(rows, {str(day): [] for day in days if str(day) not in published})
+
+    def append_missing(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Add what some days lack of the given rows, repeats counted. Stored files stay."""
+        rows = self.of_days(rows, days)
+        if held := sorted(set(days) & set(self.days())):
+            stored = self.read(held)
+            rows = rows.select(*(F.col(name).cast(kind) for name, kind in stored.dtypes))
+            new_days = self.of_days(rows, set(days) - set(held))
+            rows = self.of_days(rows, held).exceptAll(stored).union(new_days)
+        self.append(rows, days)
+
+    def drop(self, days: Iterable[date]) -> None:
+        """Take some days out of the table. Their folders become unused."""
+        if held := set(days) & set(self.days()):
+            self._journal.update(dict.fromkeys(map(str, held)))
+
+    def tidy(self, days: Iterable[date]) -> None:
+        """Merge the newest appends of those days that have had too many."""
+        published, kept, merged = self._journal.read(), {}, {}
+        for day in published.keys() & set(map(str, days)):
+            writes = published[day]
+            if (settled := self._settled(self._folders(day, writes))) < len(writes):
+                kept[day], merged[day] = writes[:settled], writes[settled:]
+        if merged:
+            self._publish(self._read(merged).hint("rebalance", self.day_column), kept)
+
+    def compact(self, days: Iterable[date], file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite days in files of about ``file_bytes``, if that at least halves their number."""
+        writers = {}
+        for day in days:
+            parts: dict[str, list[int]] = {}
+            for path, size in self.files(day).items():
+                parts.setdefault(path.split("/")[-2], []).append(size)
+            needed = {part: math.ceil(sum(sizes) / file_bytes) for part, sizes in parts.items()}
+            if parts and max(map(len, parts.values())) >= 2 * max(needed.values()):
+                writers[day] = max(needed.values())
+        if not writers:
+            return
+        schema = {self.day_column: "date", "first_writer": "int", "writers": "int"}
+        shares = zip(writers, accumulate([0, *writers.values()]), writers.values(), strict=False)
+        per_day = F.broadcast(literal_rows(self.spark, schema, shares))
+        writer = F.col("first_writer") + F.pmod(F.hash(*self.format.schema), F.col("writers"))
+        rows = self.read(writers).join(per_day, self.day_column)
+        self.replace(rows.repartitionById(sum(writers.values()), writer), list(writers))
+        # Merged files compress better, so that fewer still may do.
+        self.compact(writers, file_bytes)
 
     def of_days(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """The rows that belong to some days."""
@@ -164,6 +238,51 @@ class DatedTable(_JournaledTable):
         stored = self.read(days, missing_ok=True).hint("merge")
         return rows.dropDuplicates(key).join(stored, key, "left_anti")
 
-    def _write_days(self, rows: DataFrame) -> tuple[str, list[date]]:
+    def _folders(self, day: str, writes: list[str]) -> list[str]:
+        return [f"{self.path}/{write}/{self.day_column}={day}" for write in writes]
+
+    def _read(self, writes: Mapping[str, list[str]]) -> DataFrame:
+        folders = [folder for item in writes.items() for folder in self._folders(*item)]
+        dated = {self.day_column: "date"}
+        schema = {**dated, **self.format.schema, **self._split}
+        if not folders:
+            return no_rows(self.spark, schema)
+        rows = self.format.read(self.spark, folders, dated | self._split, basePath=self.path)
+        return rows.select(*schema)
+
+    def _publish(self, rows: DataFrame, kept: Mapping[str, list[str]]) -> None:
+        """Add rows to their days. Of their earlier writes, days in ``kept`` keep only those."""
         write = self._write(rows, [self.day_column, *self._split])
-        return write, day_folders(self._files, f"{self.path}/{write}", self.day_column)
+        written = map(str, day_folders(self._files, f"{self.path}/{write}", self.day_column))
+        earlier = self._journal.read() | kept
+        self._journal.update(kept | {day: [*earlier.get(day, []), write] for day in written})
+
+
+class KeyedTable(DatedTable):
+    """A dated table with one row per day and key, in which a change writes only its own rows."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Iterable[str],
+        *,
+        day_column: str = "run_date",
+    ):
+        versioned = parquet_format({**schema, "version": "bigint"})
+        super().__init__(spark, path, versioned, day_column=day_column)
+        self.key = [day_column, *key]
+
+    def read(self, days: Iterable[date] | None = None, *, missing_ok: bool = False) -> DataFrame:
+        """The newest row of each key."""
+        return super().read(days, missing_ok=missing_ok).drop("version")
+
+    def _read(self, writes: Mapping[str, list[str]]) -> DataFrame:
+        rows = super()._read(writes)
+        newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
+        return rows.groupBy(self.key).agg(newest).select("newest.*")
+
+    def _publish(self, rows: DataFrame, kept: Mapping[str, list[str]]) -> None:
+        version = F.lit(self._journal.version()).cast("bigint")
+        super()._publish(rows.withColumn("version", version), kept)

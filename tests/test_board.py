@@ -67,9 +67,19 @@ def test_the_json_archive_grows_by_whole_records(spark, landing, warehouse, tmp_
     responses.append(table(spark, "board_responses", *pages))
     feed.extract(responses, [MONDAY, TUESDAY])
     for day in (MONDAY, TUESDAY, MONDAY):
-        feed.archive(day)
-    archived = values(feed.json_archive.read(), "run_date", "title")
+        feed.archive([day])
+    archived = values(feed.archived(), "run_date", "title")
     assert archived == [(MONDAY, 'é "a"\n'), (TUESDAY, 'é "a"\n')]
-    files = tmp_path.glob("warehouse/board/json_archive/write=*/*.json")
+    files = tmp_path.glob("warehouse/board/json_archive/write=*/day=*/*.json")
     records = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
     assert [list(record) for record in records] == [["run_date", *BOARD_OFFER]] * 2
+
+
+def test_appending_adds_late_offers_once_even_if_they_equal_earlier_ones(spark, landing, warehouse):
+    responses, feed = landing.responses["board"], warehouse.board
+    page = json.dumps({"results": [{"title": "same", "salary_max": 1e20, "latitude": 48.85}]})
+    for crawl_id in (1, 2, 2):
+        responses.append(table(spark, "board_responses", response(1, page, crawl_id=crawl_id)))
+        feed.extract(responses, [MONDAY], append=True)
+        feed.archive([MONDAY])
+        assert feed.raw.read().count() == feed.archived().count() == crawl_id

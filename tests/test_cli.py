@@ -1,5 +1,6 @@
 """From hand-written landing files to indicators, through the command line."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.rows import (
     TUESDAY,
     agency_line,
     agency_page,
+    board_line,
     board_page,
     response,
     table,
@@ -69,6 +71,57 @@ def test_a_day_in_production(spark, landed, warehouse, tmp_path, capsys):
         write(tmp_path / "database.json", json.dumps(database.properties))
         run("database", "--url", database.url, "--properties", str(tmp_path / "database.json"))
         assert values(database.read(spark, "board_offres"), "code_postal") == [75000, 75000]
+        warehouse.board.offers.stored.drop([MONDAY, TUESDAY])
+        run("database", "--url", database.url, "--properties", str(tmp_path / "database.json"))
+        assert database.read(spark, "board_offres").count() == 2
+
+
+def test_flat_files_load_unchanged_and_added_communes_release_their_offers(
+    spark, landed, warehouse, tmp_path, capsys
+):
+    def run(*arguments: str) -> None:
+        main([*arguments, "--warehouse", warehouse.folder], spark)
+
+    def land(feed: str, day, rows: list, **dialect) -> None:
+        write(path := tmp_path / f"landing/{feed}/raw/run_date={day}/offers.csv", "")
+        with open(path, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, **dialect).writerows(rows)
+
+    texts = {"11111": "plain", "22222": None, "33333": "still unknown", "75056": "a|b\r\nc\r"}
+    lines = [agency_line(lieu_travail=code, description=text) for code, text in texts.items()]
+    for day in (MONDAY, TUESDAY):
+        land("agency", day, [list(line.values())[2:] for line in lines], quotechar="|")
+    land(
+        "board", TUESDAY, list(zip(*list(board_line(description="a\nb").items())[2:], strict=True))
+    )
+    run("dimensions", *landed)
+    run("daily", *landed, "--run-id", "night", "--raw-files")
+    offers = warehouse.agency.offers
+    assert values(warehouse.board.offers.read(), "description") == ["a\nb"]
+    assert values(offers.current(), "description_") == [texts["75056"]]
+
+    header = "code_commune,code_postal,libelle,code_departement"
+    records = [header, "11111,1,Perdu,01", "22222,,A,02", '22222,02100,"B, sud",02', "75056,1,X,"]
+    write(tmp_path / "communes.csv", "\r\n".join(records))
+    for _ in range(2):
+        run(
+            "add-communes",
+            "--commune",
+            "11111,01200,Main,",
+            "--file",
+            str(tmp_path / "communes.csv"),
+        )
+    added = warehouse.communes().where("code_commune IN ('11111', '22222', '75056')")
+    assert values(added, *header.split(","), "added_from") == [
+        ("11111", 1200, "Main", None, "hand"),
+        ("22222", 2100, "B, sud", "02", "file"),
+        ("75056", 75000, "Paris", "75", None),
+    ]
+    assert values(offers.unknown_communes.current(), "code_commune") == ["33333"]
+
+    run("upkeep", "--keep-days", "1")
+    assert f"run_date={MONDAY}" in capsys.readouterr().out
+    assert values(offers.read(), "description_") == [None, texts["75056"], "plain"]
 
 
 def test_the_register_takes_in_the_named_days(spark, landed, landing, warehouse):

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from jobtide.plans.agency import RefusedDaysError
 from jobtide.plans.daily import run_daily, stored_counts
 from jobtide.sources import formats
 from jobtide.sources.journal import Journal
@@ -75,3 +76,28 @@ def test_the_agency_does_not_load_without_dimensions_but_the_board_does(run, war
     with pytest.raises(LookupError, match="no dimensions"):
         run("nightly", communes=None)
     assert counts(warehouse) == UNINTERRUPTED[2:]
+
+
+def test_a_strict_run_does_not_load_its_accepted_days_again(spark, run, landing, warehouse):
+    overlong = response(1, agency_page("x" * 501), run_date=WEDNESDAY, crawl_id=4)
+    landing.responses["agency"].append(table(spark, "agency_responses", overlong))
+    files = []
+    for _ in range(2):
+        with pytest.raises(RefusedDaysError, match=str(WEDNESDAY)):
+            run("nightly", strict=True, feeds=["agency"])
+        files.append(warehouse.agency.offers.stored.files(MONDAY))
+    assert files[0] == files[1] != {}
+
+
+def test_a_finished_day_is_taken_up_again_only_if_more_has_landed(spark, run, landing, warehouse):
+    def land_and_run(day, crawl_id: int) -> None:
+        late = response(1, board_page("late"), run_date=day, crawl_id=crawl_id)
+        landing.responses["board"].append(table(spark, "board_responses", late))
+        run("nightly", feeds=["board"])
+
+    land_and_run(TUESDAY, 2)
+    untouched = warehouse.board.offers.stored.files(TUESDAY)
+    land_and_run(MONDAY, 3)
+    assert counts(warehouse) == [("board", MONDAY, 3, 2), ("board", TUESDAY, 1, 1)]
+    assert values(warehouse.board.archived(), "title") == ["a", "a", "late", "late"]
+    assert warehouse.board.offers.stored.files(TUESDAY) == untouched

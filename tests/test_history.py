@@ -3,6 +3,8 @@
 import pytest
 
 from jobtide.analytics import history
+from jobtide.operators import agency
+from jobtide.sources import store
 from tests.rows import MONDAY, THURSDAY, TUESDAY, WEDNESDAY, agency_line, board_line, table, values
 
 
@@ -35,3 +37,34 @@ def test_survival_allows_for_offers_that_are_still_online(spark):
     curve = history.survival(table(spark, "agency_offers", *lines))
     assert values(curve, "duration_days", "at_risk", "withdrawn") == [(1, 4, 1), (2, 2, 1)]
     assert values(curve, "share_online") == pytest.approx([0.375, 0.75])
+
+
+def test_a_merge_writes_only_what_it_adds_and_small_merges_are_folded(
+    spark, warehouse, monkeypatch
+):
+    def merge(*lines) -> None:
+        register.merge(table(spark, "agency_offers", *lines), table(spark, "board_offers"))
+
+    monkeypatch.setattr(store, "MAX_WRITES", 2)
+    register = warehouse.register
+    merge(*(agency_line(intitule=str(number)) for number in range(1000)))
+    first_files = set(register.parts.read().inputFiles())
+    for day in (TUESDAY, WEDNESDAY):
+        merge(agency_line(day, intitule="7"))
+        assert register.parts.read().count() == 1001
+        assert first_files < set(register.parts.read().inputFiles())
+    assert values(register.history().where("is_online"), "days_seen") == [3]
+
+
+def test_texts_that_collide_in_a_fast_hash_are_two_offers(spark, warehouse):
+    # Made up for the test: xxHash64 gives these two the same value under several seeds.
+    halves = [("=!Z!!6!!", "!!!!?!a!"), ("!T!<I!YQ", "!!!!!B!e")]
+    twins = (
+        agency_line(description=first + "x" * 24 + second + "x" * 24) for first, second in halves
+    )
+    lines = table(spark, "agency_offers", *twins)
+    communes = spark.sql("SELECT '75056' AS code_commune")
+    warehouse.register.merge(lines, table(spark, "board_offers"))
+    warehouse.agency.offers.add_lines(lines, communes, [MONDAY])
+    assert agency.loaded(lines, communes, ["code_commune"]).count() == 2
+    assert warehouse.register.history().count() == warehouse.agency.offers.read().count() == 2

@@ -1,5 +1,6 @@
 """Round trips through every file format, and what readers of a stored table see."""
 
+import csv
 import os
 from collections import Counter
 from datetime import datetime
@@ -57,6 +58,32 @@ def test_raw_files_with_other_line_ends_can_be_declared(spark, tmp_path):
     assert values(raw_files.read(), "description") == [None, "a\rb", "c "]
 
 
+def test_files_of_another_writer_keep_every_value_whatever_their_line_ends(spark, tmp_path):
+    day_folder, random, written = tmp_path / f"agency/raw/run_date={MONDAY}", Random(2), Counter()
+    day_folder.mkdir(parents=True)
+    files = {"a b+é.csv": ("\r\n", "a ,|\r\n"), "c.csv": ("\r\n", "a \r"), "d.csv": ("\n", "a\r\n")}
+    for name, (line_end, characters) in files.items():
+        rows = [
+            tuple(
+                "".join(random.choices(characters, k=random.randrange(4))) or None for _ in range(9)
+            )
+            for _ in range(500)
+        ]
+        with open(day_folder / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, quotechar="|", lineterminator=line_end).writerows(rows)
+        written.update(rows)
+    raw_files = Landing(spark, str(tmp_path)).raw_files["agency"]
+    assert Counter(row[1:] for row in raw_files.read().collect()) == written
+    with pytest.raises(ValueError, match="end with"):
+        raw_files.watch()
+
+
+def test_a_first_value_that_looks_like_a_byte_order_mark_survives(spark, tmp_path):
+    line = table(spark, "agency_offers", {"rome_code": "\ufeffD1102"})
+    formats.AGENCY_RAW.write(line, str(tmp_path))
+    assert values(formats.AGENCY_RAW.read(spark, str(tmp_path)), "rome_code") == ["\ufeffD1102"]
+
+
 def test_postal_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "postal.csv").write_text("Code_postal;Autre;Nom_de_la_commune\n01000;x;BOURG\n")
     names = formats.read_postal_names(spark, str(tmp_path / "postal.csv"))
@@ -103,7 +130,7 @@ def test_unused_folders_are_those_that_no_reader_needs(spark, tmp_path):
     store.append(words(spark, (MONDAY, "a"), (TUESDAY, "b")))
     (first,) = (str(path) for path in tmp_path.glob("write=*"))
     store.replace(words(spark, (MONDAY, "c")), [MONDAY])
-    assert store.unused_folders() == []
+    assert store.unused_folders() == [f"{first}/run_date={MONDAY}"]
     store.replace(words(spark, (TUESDAY, "d")), [TUESDAY])
     assert store.unused_folders() == [first]
     assert os.path.isdir(first)
@@ -122,8 +149,7 @@ def test_a_table_can_be_added_to_and_replaced_from_itself(spark, tmp_path):
     store = StoredTable(spark, str(tmp_path), WORDS)
     assert store.read().isEmpty()
     store.append(words(spark, (MONDAY, "a")))
-    for _ in range(2):
-        store.append_once(words(spark, (MONDAY, "b")), "monday")
+    store.append(words(spark, (MONDAY, "b")))
     store.replace(store.read().withColumn("word", F.upper("word")))
     assert values(store.read(), "word") == ["A", "B"]
 
