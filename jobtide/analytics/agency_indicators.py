@@ -33,6 +33,11 @@ def top_communes(offers: DataFrame, communes: DataFrame, top: int = 10) -> DataF
     return _leaders(offers, communes, COMMUNE.key, "ville", top)
 
 
+def top_counted_communes(counts: DataFrame, communes: DataFrame, top: int = 10) -> DataFrame:
+    """``top_communes`` from the ``nombre_offres`` of each day and commune."""
+    return _ranked(counts, communes, COMMUNE.key, "ville", top, ["run_date"])
+
+
 def top_communes_for_keywords(
     offers: DataFrame,
     communes: DataFrame,
@@ -81,8 +86,13 @@ def _leaders(
     label: str,
     top: int,
     within: Sequence[str] = ("run_date",),
+) -> DataFrame:
+    return _ranked(count_offers(offers, *within, key), dimension, key, label, top, within)
+
+
+def _ranked(
+    counts: DataFrame, dimension: DataFrame, key: str, label: str, top: int, within: Sequence[str]
 ) -> DataFrame:
     labels = dimension.select(key, F.col("libelle").alias(label))
-    counts = count_offers(offers, *within, key).join(labels, key)
-    leaders = most_offers(counts, within, key, top)
+    leaders = most_offers(counts.join(labels, key), within, key, top)
     return leaders.select(*within, "rang", key, label, "nombre_offres")

@@ -72,6 +72,6 @@ class Streams:
 
     def _feed_folder(self, feed: str, extracted: DatedTable) -> str:
         # The daily run's rows carry no fingerprint, so a stream would add their offers again.
-        if extracted.exists():
+        if extracted.exists() or self._warehouse.has_daily_runs(feed):
             raise ValueError(f"the daily run loads this warehouse's {feed} offers; use another")
         return f"{self._warehouse.folder}/{feed}"

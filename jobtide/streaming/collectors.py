@@ -10,8 +10,8 @@ from jobtide.operators import agency, paging
 from jobtide.operators.joins import as_calendar
 from jobtide.schemas import FINGERPRINT
 from jobtide.sources.formats import parquet_format
-from jobtide.sources.store import DatedTable, StoredTable
-from jobtide.streaming.job import DailyMergeJob
+from jobtide.sources.store import DatedTable, KeyedTable, StoredTable
+from jobtide.streaming.job import DailyMergeJob, touched
 
 _SLICE = {"crawl_id": "bigint", "code_contrat": "string", "code_rome": "string"}
 _ATTEMPTS = _SLICE | dict.fromkeys(("page_no", "attempt_no", "http_status", "offers"), "int")
@@ -24,7 +24,8 @@ _REQUESTS = {
     "fetched_at": "timestamp_ntz",
     "http_status": "int",
 }
-_WINDOWS = {"feed": "string", "window_start": "timestamp_ntz"} | dict.fromkeys(
+_WINDOW = {"feed": "string", "window_start": "timestamp_ntz"}
+_WINDOWS = _WINDOW | dict.fromkeys(
     ("responses", "answered", "no_content", "client_errors", "server_errors", "timeouts"), "bigint"
 )
 _OUTAGES = {
@@ -42,7 +43,8 @@ class SliceOutcomeStream(DailyMergeJob):
     def __init__(self, responses: DataFrame, folder: str):
         super().__init__(paging.attempts(responses, agency.SERVICE), folder)
         self._attempts = DatedTable(self.spark, f"{folder}/attempts", parquet_format(_ATTEMPTS))
-        self._outcomes = DatedTable(self.spark, f"{folder}/outcomes", parquet_format(_OUTCOMES))
+        self._outcomes = KeyedTable(self.spark, f"{folder}/outcomes", _OUTCOMES, _SLICE)
+        self._appended_to += [self._attempts, self._outcomes]
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
@@ -50,8 +52,8 @@ class SliceOutcomeStream(DailyMergeJob):
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         unseen = self._attempts.unseen(batch, [*_SLICE, "page_no", "attempt_no"], days)
         self._attempts.append(unseen, days)
-        outcomes = paging.slice_outcomes(self._attempts.read(days), agency.SERVICE)
-        self._outcomes.replace(outcomes, days)
+        attempts = touched(self._attempts.read(days), batch, self._outcomes.key)
+        self._outcomes.append(paging.slice_outcomes(attempts, agency.SERVICE), days)
 
 
 class _RequestStream(DailyMergeJob):
@@ -66,6 +68,7 @@ class _RequestStream(DailyMergeJob):
         self._requests = DatedTable(
             self.spark, f"{folder}/requests", parquet_format(_REQUESTS), day_column=self.day_column
         )
+        self._appended_to.append(self._requests)
 
     def _remember(self, batch: DataFrame, days: list[date]) -> None:
         self._requests.append(self._requests.unseen(batch, ["feed", "request"], days), days)
@@ -76,17 +79,23 @@ class CollectorHealthStream(_RequestStream):
 
     def __init__(self, agency_responses: DataFrame, board_responses: DataFrame, folder: str):
         super().__init__(collection.requests(agency_responses, board_responses), folder)
-        self._windows = DatedTable(
-            self.spark, f"{folder}/windows", parquet_format(_WINDOWS), day_column=self.day_column
+        self._windows = KeyedTable(
+            self.spark, f"{folder}/windows", _WINDOWS, _WINDOW, day_column=self.day_column
         )
+        self._appended_to.append(self._windows)
 
     def result(self) -> DataFrame:
         return self._windows.read().drop(self.day_column)
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         self._remember(batch, days)
-        windows = collection.status_counts(self._requests.read(days))
-        self._windows.replace(windows.withColumn(self.day_column, F.to_date("window_start")), days)
+        # Windows lie within an hour.
+        stored, new = (
+            rows.withColumn("hour", F.hour("fetched_at"))
+            for rows in (self._requests.read(days), batch)
+        )
+        windows = collection.status_counts(touched(stored, new, [self.day_column, "feed", "hour"]))
+        self._windows.append(windows.withColumn(self.day_column, F.to_date("window_start")), days)
 
 
 class CollectorOutageStream(_RequestStream):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from jobtide.analytics import cross_feed
 from jobtide.operators import agency, board
-from jobtide.operators.joins import never_broadcast
-from jobtide.operators.stacking import both_feeds
+from jobtide.operators.stacking import both_feeds, stacked
 from jobtide.schemas import FINGERPRINT
+from jobtide.session import materialize
 from jobtide.sources.formats import parquet_format
 from jobtide.sources.store import DatedTable
-from jobtide.streaming.job import DailyMergeJob
+from jobtide.streaming.job import DailyMergeJob, touched
 
 _OFFERS = {
     "feed": "string",
@@ -21,7 +21,8 @@ _OFFERS = {
     "vacancy": "string",
     "date_creation": "date",
 }
-_PAIRS = {"agency_offer_id": "bigint", "board_offer_id": "bigint", "days_apart": "int"}
+_IDS = {"agency_offer_id": "bigint", "board_offer_id": "bigint"}
+_PAIR = {"agency_fingerprint": FINGERPRINT, "board_fingerprint": FINGERPRINT, "days_apart": "int"}
 
 # Everything that is stored of an offer but the id, which a late line can lower.
 _OFFER = ["month", "feed", "fingerprint", "vacancy", "date_creation"]
@@ -33,8 +34,8 @@ class CrossFeedStream(DailyMergeJob):
     """Keeps the pairs of ``cross_feed.matches`` current.
 
     Partners are created within days of each other, however late they arrive, so offers and pairs
-    are stored by month of creation. A batch pairs only the months that it touches anew, which also
-    corrects a pair when a late line lowers the id of one of its offers.
+    are stored by month of creation. A batch looks up only its own vacancies, and appends only the
+    pairs of offers that are new or whose id it lowers. Readers see each pair with its lowest ids.
     """
 
     day_column = "month"
@@ -56,24 +57,39 @@ class CrossFeedStream(DailyMergeJob):
         self._max_days = max_days
         self._offers, self._pairs = (
             DatedTable(self.spark, f"{folder}/{name}", parquet_format(schema), day_column="month")
-            for name, schema in (("offers", _OFFERS), ("pairs", _PAIRS))
+            for name, schema in (("offers", _OFFERS), ("pairs", _IDS | _PAIR))
         )
+        self._appended_to.append(self._offers)
 
     def result(self) -> DataFrame:
-        return self._pairs.read().drop(self.day_column)
+        lowest = (F.min(name).alias(name) for name in _IDS)
+        return self._pairs.read().groupBy(*_PAIR).agg(*lowest).select(*_IDS, "days_apart")
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
-        known = _lowest_ids(self._offers.read(days, missing_ok=True))
-        news = (
-            batch.groupBy(_OFFER)
-            .agg(F.min("line_id").alias("line_id"))
-            .join(never_broadcast(known), _OFFER, "left")
-            .where("offer_id IS NULL OR line_id < offer_id")
+        months = self._months_near(days)
+        stored = touched(self._offers.read(months), batch, ["vacancy"])
+        known_id = F.min(F.when(F.col("origin") == "stored", F.col("line_id")))
+        offers = materialize(
+            stacked("origin", {"stored": stored, "batch": batch})
+            .groupBy(_OFFER)
+            .agg(
+                F.min("line_id").alias("offer_id"),
+                (~known_id.eqNullSafe(F.min("line_id"))).alias("is_new"),
+            )
         )
-        self._offers.append(news, days)
-        paired_months = self._months_near(days)
-        offers = _lowest_ids(self._offers.read(self._months_near(paired_months)))
-        self._pairs.replace(_with_month(cross_feed.matches(offers, self._max_days)), paired_months)
+        # New agency offers meet all of the board's, and the others meet only its new ones.
+        is_new = F.col("is_new")
+        meetings = F.when(F.col("feed") == "agency", F.array(is_new)).otherwise(
+            F.array_distinct(F.array(F.lit(True), ~is_new))
+        )
+        meeting = offers.withColumn("meeting", F.explode(meetings))
+        pairs = cross_feed.pairs(
+            meeting, ["vacancy", "meeting"], ["offer_id", "fingerprint"], self._max_days
+        )
+        # The pairs go first: after a crash between the two, the offers are still new.
+        self._pairs.append(_with_month(pairs))
+        self._offers.append(offers.where(is_new).withColumnRenamed("offer_id", "line_id"), days)
+        self._pairs.tidy(months)
 
     def _months_near(self, months: list[date]) -> list[date]:
         """The stored months that can hold a partner for an offer of one of ``months``."""
@@ -87,7 +103,3 @@ class CrossFeedStream(DailyMergeJob):
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("date_creation", "month"))
-
-
-def _lowest_ids(stored: DataFrame) -> DataFrame:
-    return stored.groupBy(_OFFER).agg(F.min("line_id").alias("offer_id"))

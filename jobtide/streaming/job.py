@@ -4,15 +4,20 @@ Files may land days late and none may be dropped, so no watermark could ever cle
 and one would grow with every line. Instead these jobs remember what they have seen in tables stored
 by day. A batch reads only the key columns of the days that it touches and adds what is new, so its
 cost does not grow with the history, and a batch that is replayed after a crash adds nothing.
+Figures are written anew only for the keys that a batch touches, and a day's small appends are
+merged as they pile up.
 """
 
 from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtide.operators.days import listed_days
+from jobtide.operators.joins import join_lookup
+from jobtide.sources.store import DatedTable
 
 
 class StreamJob(ABC):
@@ -47,12 +52,18 @@ class DailyMergeJob(StreamJob):
 
     day_column = "run_date"
 
+    def __init__(self, arrivals: DataFrame, folder: str):
+        super().__init__(arrivals, folder)
+        self._appended_to: list[DatedTable] = []
+
     def merge(self, batch: DataFrame) -> None:
         """Take in one batch of ``arrivals``. Doing so twice changes nothing."""
         batch.persist()
         try:
             if days := listed_days(batch, self.day_column):
                 self._merge_days(batch, days)
+                for table in self._appended_to:
+                    table.tidy(days)
         finally:
             batch.unpersist()
 
@@ -62,3 +73,10 @@ class DailyMergeJob(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         return self.arrivals.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
+
+
+def touched(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch. Null is a value like any other."""
+    keys = batch.select(F.struct(*key).alias("touched")).distinct()
+    keyed = stored.withColumn("touched", F.struct(*key))
+    return join_lookup(keyed, keys, ["touched"], "left_semi").drop("touched")

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobtide.analytics import agency_indicators, board_indicators
-from jobtide.operators import agency
+from jobtide.operators import agency, board
+from jobtide.operators.ranking import count_offers
 from jobtide.plans.agency import AgencyOffers
 from jobtide.plans.board import BoardOffers
 from jobtide.schemas import AGENCY_OFFER, FINGERPRINT
 from jobtide.sources.formats import parquet_format
-from jobtide.sources.store import DatedTable
-from jobtide.streaming.job import DailyMergeJob, StreamJob
+from jobtide.sources.store import DatedTable, KeyedTable
+from jobtide.streaming.job import DailyMergeJob, StreamJob, touched
 
 _SECTOR_FIGURES = {"secteur": "string", "nombre_offres": "bigint", "salaire_max": "float"}
 _COUNTED_OFFERS = {"fingerprint": FINGERPRINT, "code_commune": "string"}
+_COUNTS = {"code_commune": "string", "nombre_offres": "bigint"}
 _RANKING = {"rang": "int", "code_commune": "string", "ville": "string", "nombre_offres": "bigint"}
 
 
@@ -27,6 +29,7 @@ class AgencyLoadStream(DailyMergeJob):
         super().__init__(lines, folder)
         self._communes = communes
         self.offers = AgencyOffers(self.spark, folder)
+        self._appended_to.append(self.offers.stored)
 
     def result(self) -> DataFrame:
         return self.offers.read()
@@ -42,14 +45,16 @@ class BoardLoadStream(DailyMergeJob):
         super().__init__(lines, folder)
         self._lookup = lookup
         self.offers = BoardOffers(self.spark, folder)
-        self._figures = DatedTable(self.spark, f"{folder}/sectors", parquet_format(_SECTOR_FIGURES))
+        self._figures = KeyedTable(self.spark, f"{folder}/sectors", _SECTOR_FIGURES, ["secteur"])
+        self._appended_to += [self.offers.stored, self._figures]
 
     def result(self) -> DataFrame:
         return self._figures.read()
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         self.offers.add_lines(batch, self._lookup, days)
-        self._figures.replace(board_indicators.sector_figures(self.offers.read(days)), days)
+        offers = touched(self.offers.read(days), board.recoded(batch), self._figures.key)
+        self._figures.append(board_indicators.sector_figures(offers), days)
 
 
 class TopCommunesStream(DailyMergeJob):
@@ -62,14 +67,18 @@ class TopCommunesStream(DailyMergeJob):
         self._top = top
         self._counted = DatedTable(self.spark, f"{folder}/counted", parquet_format(_COUNTED_OFFERS))
         self._ranking = DatedTable(self.spark, f"{folder}/ranking", parquet_format(_RANKING))
+        self._counts = KeyedTable(self.spark, f"{folder}/counts", _COUNTS, ["code_commune"])
+        self._appended_to += [self._counted, self._counts]
 
     def result(self) -> DataFrame:
         return self._ranking.read()
 
     def _merge_days(self, batch: DataFrame, days: list[date]) -> None:
         self._counted.append(self._counted.unseen(batch, ["fingerprint"], days), days)
-        counted = self._counted.read(days)
-        ranking = agency_indicators.top_communes(counted, self._communes, self._top)
+        counted = touched(self._counted.read(days), batch, self._counts.key)
+        self._counts.append(count_offers(counted, *self._counts.key), days)
+        counts = self._counts.read(days)
+        ranking = agency_indicators.top_counted_communes(counts, self._communes, self._top)
         self._ranking.replace(ranking, days)
 
 

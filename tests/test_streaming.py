@@ -158,3 +158,31 @@ def test_a_pair_appears_once_across_a_month_end_and_takes_the_lowest_ids(streams
     assert pairs(order[1]) == [(10, 20, 3)]
     lowered = (5, 20, 3) if order[0] == "agency" else (10, 5, 3)
     assert pairs(order[0], line_id=5, run_date=TUESDAY) == [lowered]
+
+
+def test_a_batch_stores_only_its_own_pairs_even_if_it_is_replayed(
+    spark, streams, landing, monkeypatch
+):
+    def land(feed: str, *lines):
+        return after(
+            streams.cross_feed_matches, landing.numbered_lines[feed], f"{feed}_offers", *lines
+        )
+
+    def stored_pairs() -> int:
+        folder = streams.cross_feed_matches().folder
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/pairs").count()
+
+    def append_or_crash(store: DatedTable, *arguments) -> None:
+        if store.path.endswith("offers"):
+            raise OSError("lost after the pairs were stored")
+        append(store, *arguments)
+
+    landing.numbered_lines["board"].append(table(spark, "board_offers", board_line()))
+    land("agency", *(agency_line(description=str(number)) for number in range(50)))
+    land("agency", agency_line(description="0"), agency_line(description="new"))
+    assert stored_pairs() == 51
+    append = DatedTable.append
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DatedTable, "append", append_or_crash)
+        land("agency", agency_line(description="newer"))
+    assert land("board").count() == 52
