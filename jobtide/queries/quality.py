@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.analytics import collection, quality
+from jobtide.analytics import anomalies, census, collection, quality
 from jobtide.operators import agency, board, postcodes
 from jobtide.operators.days import listed_days
 from jobtide.operators.dimensions import CONTRACT, OCCUPATION
@@ -82,3 +82,17 @@ def feed_volume_alerts(
     """The days on which a contract type or a sector has far fewer offers than usual."""
     tables = Archive(spark, archive)
     return quality.volume_alerts(tables.agency_lines, tables.board_lines, min_usual, min_share)
+
+
+def response_key_census(spark: SparkSession, archive: str) -> DataFrame:
+    """Every JSON key and type that the feeds' offers carry each day, used or not."""
+    tables = Archive(spark, archive)
+    return census.key_census(tables.table("agency_responses"), tables.table("board_responses"))
+
+
+def salary_anomalies(
+    spark: SparkSession, archive: str, factor: float = anomalies.FACTOR
+) -> DataFrame:
+    """The offers of both feeds whose pay is implausible, with the reasons."""
+    tables = Archive(spark, archive)
+    return anomalies.salary_anomalies(tables.agency_lines, tables.board_lines, factor)
