@@ -1,12 +1,14 @@
 """Dealing records into shards of near-equal bytes, through a fixed number of virtual slots.
 
-A record's *virtual slot* is a hash of its key and never changes. A small, versioned map says which
-shard owns each slot. To add shards or to even them out, the map is edited, and only the records of
-the slots that change hands have to move.
+A record's *virtual slot* is a hash of its key columns and never changes. A small, versioned map
+says which shard owns each slot. To add shards or to even them out, the map is edited, and only the
+records of the slots that change hands have to move. The key is the id together with the text; name
+the id alone to be able to find a record's shard from it.
 
-Odd input: a null or empty text weighs one byte, like the separator after any text. Equal texts
-scatter like any others, as only the key decides. Rows that share a key, null included, share a
-slot, and each is kept. An empty table gives a map with equally many slots per shard, and no rows.
+Odd input: a null or empty text weighs one byte, like the separator after any text, and a long one
+stays whole. Copies of a text scatter, as do rows with a null or repeated id. Rows that are equal in
+the whole key share a slot, and each is kept. An empty table gives a map with equally many slots per
+shard, and no rows.
 
 One number per slot is collected, however large the table is.
 """
@@ -24,6 +26,7 @@ from jobtide.operators.joins import join_lookup
 from jobtide.session import materialize
 from jobtide.sources.filesystem import FileSystem
 
+KEY_COLUMNS = ("doc_id", "text")
 VIRTUAL_SLOTS = 4096
 TOLERANCE = 0.01
 FILE_BYTES = 64 * 2**20
@@ -125,20 +128,22 @@ def slot_loads(
     records: DataFrame,
     slots: int = VIRTUAL_SLOTS,
     *,
-    key_column: str = "doc_id",
+    key_columns: Sequence[str] = KEY_COLUMNS,
     text_column: str = "text",
 ) -> list[int]:
     """The bytes in each virtual slot."""
-    per_slot = records.groupBy(_virtual_slot(key_column, slots)).agg(
+    per_slot = records.groupBy(_virtual_slot(key_columns, slots)).agg(
         F.sum(record_size(text_column))
     )
     loads = dict(per_slot.collect())
     return [loads.get(slot, 0) for slot in range(slots)]
 
 
-def with_shard(records: DataFrame, slot_map: SlotMap, *, key_column: str = "doc_id") -> DataFrame:
+def with_shard(
+    records: DataFrame, slot_map: SlotMap, *, key_columns: Sequence[str] = KEY_COLUMNS
+) -> DataFrame:
     """The records with their ``virtual_slot`` and ``shard``. Nothing is shuffled."""
-    slot = _virtual_slot(key_column, len(slot_map.owners))
+    slot = _virtual_slot(key_columns, len(slot_map.owners))
     owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
     return records.withColumns({"virtual_slot": slot, "shard": owners[slot]})
 
@@ -149,7 +154,7 @@ def write_shards(
     shards: int,
     folder: str,
     *,
-    key_column: str = "doc_id",
+    key_columns: Sequence[str] = KEY_COLUMNS,
     text_column: str = "text",
     file_bytes: int = FILE_BYTES,
 ) -> SlotMap:
@@ -157,14 +162,14 @@ def write_shards(
 
     Each shard is a subfolder ``shard=<n>``, written by as many tasks as its size calls for.
     """
-    columns = {"key_column": key_column, "text_column": text_column}
+    columns = {"key_columns": key_columns, "text_column": text_column}
     loads = slot_loads(records, len(maps.load().owners), **columns)
     slot_map = maps.rebalance(loads, shards)
     writers = max(math.ceil(sum(loads) / shards / file_bytes), 1)
-    writer = F.col("shard") * writers + F.pmod(F.hash(key_column, text_column), F.lit(writers))
-    placed = with_shard(records, slot_map, key_column=key_column)
+    writer = F.col("shard") * writers + F.pmod(F.hash(*key_columns, text_column), F.lit(writers))
+    placed = with_shard(records, slot_map, key_columns=key_columns)
     dealt = placed.repartitionById(shards * writers, writer)
-    dealt.sortWithinPartitions("shard", key_column, text_column).write.parquet(
+    dealt.sortWithinPartitions("shard", *key_columns).write.parquet(
         folder, partitionBy="shard"
     )
     about = {"map_version": slot_map.version, "schema": placed.schema.jsonValue()}
@@ -192,5 +197,5 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(placed.alias("row")).select("row.*")
 
 
-def _virtual_slot(key_column: str, slots: int) -> Column:
-    return F.pmod(F.xxhash64(key_column), F.lit(slots)).cast("int")
+def _virtual_slot(key_columns: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*key_columns), F.lit(slots)).cast("int")

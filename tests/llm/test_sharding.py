@@ -66,6 +66,14 @@ def test_odd_rows_and_copies_come_back_in_the_order_of_their_files(spark, tmp_pa
     assert sorted(tuples(stored.where("shard = 1"), "position", "doc_id")) == list(enumerate(ids))
 
 
+def test_neither_copies_nor_a_shared_id_make_a_shard_heavy(spark):
+    hot = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 1, 'a copy', string(id)) AS text"
+    )
+    loads = sharding.slot_loads(hot)
+    assert spread(SlotMap.unassigned().rebalanced(loads, 8), loads) <= 0.01
+
+
 def test_an_empty_table_shares_the_slots_evenly(spark, tmp_path):
     store, folder = SlotMapStore(spark, str(tmp_path / "maps")), str(tmp_path / "shards")
     slot_map = sharding.write_shards(documents(spark, []), store, 8, folder)
