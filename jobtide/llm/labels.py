@@ -22,6 +22,9 @@ def labelled_examples(
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
     per_id = known.groupBy("id").agg(F.max("label").alias("label"))
-    chosen = per_id.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    # Hashes are uniform, so the lowest lie well below this, and no task need send any others.
+    ids = known.agg(F.approx_count_distinct("id")).first()[0]
+    is_low = F.xxhash64("id") / 2.0**64 + 0.5 <= (2 * max_examples + 100) / max(ids, 1)
+    chosen = per_id.where(is_low).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.join(F.broadcast(chosen), "id").where(F.isnotnull("text")).select("text", "label")
