@@ -132,8 +132,9 @@ class TextEncoder:
         pieces, text_borders = self._splitter.split(strings(texts))
         # Entries are numbered in the order in which they first occur, so known ones keep theirs.
         numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        known, self._pieces = len(self._pieces), numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[known:])])
+        known = len(self._pieces)
+        new_ids = self._encode_pieces(numbered.dictionary[known:])
+        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(numbered.indices[known:])
         self._forget()
         return lists(ids.offsets.to_numpy()[text_borders], ids.values)
