@@ -69,10 +69,9 @@ def one_edit_links(words: DataFrame, word: str, node: str, within: str) -> DataF
         spread(words.select(word, node).distinct(), word)
         .withColumn("gap_no", every_gap)
         .select(node, fingerprint(before, after).alias("pattern"))
-        .select(node, "pattern.*")
-        .withColumn("words", F.count("*").over(Window.partitionBy("high", "low")))
+        .withColumn("words", F.count("*").over(Window.partitionBy("pattern")))
         .where(F.col("words") > 1)
     )
     members = shared_patterns.join(never_broadcast(words.select(node, within)), node)
-    lowest = F.min(node).over(Window.partitionBy("high", "low", within))
+    lowest = F.min(node).over(Window.partitionBy("pattern", within))
     return members.select(node, lowest.alias("lowest"))
