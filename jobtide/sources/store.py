@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,25 +207,29 @@ class DatedTable(_JournaledTable):
             self._publish(self._read(merged).hint("rebalance", self.day_column), kept)
 
     def compact(self, days: Iterable[date], file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite days in files of about ``file_bytes``, if that at least halves their number."""
-        writers = {}
+        """Rewrite days in files of about ``file_bytes``, if that at least halves their number.
+
+        A split day is rewritten if that holds for one of its parts, and no part gets more files.
+        """
+        writers: dict[tuple, int] = {}
         for day in days:
-            parts: dict[str, list[int]] = {}
-            for path, size in self.files(day).items():
-                parts.setdefault(path.split("/")[-2], []).append(size)
+            parts = self._file_sizes(day)
             needed = {part: math.ceil(sum(sizes) / file_bytes) for part, sizes in parts.items()}
-            if parts and max(map(len, parts.values())) >= 2 * max(needed.values()):
-                writers[day] = max(needed.values())
+            if any(len(parts[part]) >= 2 * needed[part] for part in parts):
+                writers |= {part: min(len(parts[part]), needed[part]) for part in parts}
         if not writers:
             return
-        schema = {self.day_column: "date", "first_writer": "int", "writers": "int"}
-        shares = zip(writers, accumulate([0, *writers.values()]), writers.values(), strict=False)
-        per_day = F.broadcast(literal_rows(self.spark, schema, shares))
-        writer = F.col("first_writer") + F.pmod(F.hash(*self.format.schema), F.col("writers"))
-        rows = self.read(writers).join(per_day, self.day_column)
-        self.replace(rows.repartitionById(sum(writers.values()), writer), list(writers))
+        scattered = sorted({day for day, *_ in writers})
+        part = {self.day_column: "date"} | self._split
+        firsts = accumulate(writers.values(), initial=0)
+        shares = ((*key, next(firsts), count) for key, count in writers.items())
+        dealt = literal_rows(self.spark, part | {"first_writer": "int", "writers": "int"}, shares)
+        rows = self.read(scattered)
+        writer = F.col("first_writer") + F.pmod(F.hash(*rows.columns), F.col("writers"))
+        rows = rows.join(F.broadcast(dealt), list(part))
+        self.replace(rows.repartitionById(sum(writers.values()), writer), scattered)
         # Merged files compress better, so that fewer still may do.
-        self.compact(writers, file_bytes)
+        self.compact(scattered, file_bytes)
 
     def of_days(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """The rows that belong to some days."""
@@ -238,6 +243,14 @@ class DatedTable(_JournaledTable):
         stored = self.read(days, missing_ok=True).hint("merge")
         return rows.dropDuplicates(key).join(stored, key, "left_anti")
 
+    def _file_sizes(self, day: date) -> dict[tuple, list[int]]:
+        """By the day and, if the table is split, the value of that column."""
+        parts: dict[tuple, list[int]] = {}
+        for path, size in self.files(day).items():
+            value = unquote(path.split("/")[-2].partition("=")[2])
+            parts.setdefault((day, value) if self._split else (day,), []).append(size)
+        return parts
+
     def _folders(self, day: str, writes: list[str]) -> list[str]:
         return [f"{self.path}/{write}/{self.day_column}={day}" for write in writes]
 
