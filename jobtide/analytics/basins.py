@@ -58,9 +58,7 @@ def _ties(postings: DataFrame) -> DataFrame:
     """
     share = F.col("count") / F.sum("count").over(Window.partitionBy("employer"))
     in_department = Window.partitionBy("employer", "code_departement")
-    busier = in_department.orderBy(F.desc("count"), "code_commune").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    busier = in_department.orderBy(F.desc("count"), "code_commune")
     main = (F.nth_value("code_commune", no + 1).over(busier) for no in range(_MAIN_COMMUNES))
     return (
         postings.dropna(subset="employer")
@@ -85,8 +83,8 @@ def _with_all_placed(listed: DataFrame) -> DataFrame:
         steps = F.abs(met["place"] - place).alias("steps")
         sides.append(F.when(F.isnotnull(met), F.struct(steps, met["community"].alias("community"))))
     nearest = F.least(*sides)["community"]
-    reason = F.when(has_own, "employers").when(
-        F.isnull(nearest), "department"
-    ).otherwise("postcode")
+    reason = (
+        F.when(has_own, "employers").when(F.isnull(nearest), "department").otherwise("postcode")
+    )
     numbered = listed.withColumn("place", F.row_number().over(in_order))
     return numbered.withColumns({"community": nearest, "placed_by": reason})

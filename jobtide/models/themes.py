@@ -19,7 +19,6 @@ from jobtide.operators import agency, board
 from jobtide.operators.joins import join_lookup, never_broadcast
 from jobtide.operators.stacking import both_feeds
 from jobtide.session import materialize
-from jobtide.sources.literals import literal_rows
 
 CLUSTERS = 48
 HASHED_FEATURES = 2**14
@@ -35,6 +34,8 @@ SET_PHRASE_SHARE = 0.5
 # Clusters are one theme if the Bhattacharyya coefficient of their words is at least this.
 SAME_THEME = 0.55
 
+_MAX_ITERATIONS = 8
+
 
 def skill_themes(
     agency_lines: DataFrame, board_lines: DataFrame, clusters: int = CLUSTERS
@@ -66,29 +67,24 @@ def offer_themes(
     texts = materialize(texts.select("feed", "offer_id", "description"))
     uses = texts.select("feed", "offer_id", F.explode(words("description", 3)).alias("word"))
     telling = join_lookup(uses, _telling_words(texts, uses), ["word"], "left_semi")
-    bags = materialize(
-        telling.groupBy("feed", "offer_id").agg(F.collect_list("word").alias("words"))
-    )
-    offers = texts.drop("description")
+    bags = telling.groupBy("feed", "offer_id").agg(F.collect_list("word").alias("words"))
+    themed = _with_theme(materialize(bags), clusters)
+    # One row per cluster at most.
+    named = themed.drop("words").join(F.broadcast(_top_terms(themed)), "theme_id")
+    offers = texts.drop("description").join(never_broadcast(named), ["feed", "offer_id"], "left")
+    return offers.fillna({"theme_id": NO_THEME})
+
+
+def _with_theme(bags: DataFrame, clusters: int) -> DataFrame:
+    """Offers that have ``words``, with their ``theme_id``."""
     if bags.isEmpty():
-        return offers.withColumns(
-            {"theme_id": F.lit(NO_THEME), "top_terms": F.lit(None).cast("string")}
-        )
+        return bags.withColumn("theme_id", F.lit(NO_THEME))
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed.transform(bags))
-    model = KMeans(k=clusters, maxIter=8, seed=1, predictionCol="cluster").fit(vectors)
-    joined = _themes(np.array(model.clusterCenters()), model.summary.clusterSizes)
-    # Both tables that are broadcast have at most one row per cluster.
-    themes = F.broadcast(
-        literal_rows(texts.sparkSession, {"cluster": "int", "theme_id": "int"}, joined)
-    )
-    themed = materialize(
-        model.transform(vectors).join(themes, "cluster").select(*bags.columns, "theme_id")
-    )
-    named = themed.drop("words").join(F.broadcast(_top_terms(themed)), "theme_id")
-    return offers.join(never_broadcast(named), offers.columns, "left").fillna(
-        {"theme_id": NO_THEME}
-    )
+    model = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=1).fit(vectors)
+    theme_of = dict(_themes(np.array(model.clusterCenters()), model.summary.clusterSizes))
+    theme = F.lit([theme_of[cluster] for cluster in sorted(theme_of)])[F.col("prediction")]
+    return materialize(model.transform(vectors).select(*bags.columns, theme.alias("theme_id")))
 
 
 def _telling_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
@@ -104,11 +100,9 @@ def _telling_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
         .agg((F.max("count") / F.sum("count")).alias("phrase_share"))
         .where(F.col("phrase_share") <= SET_PHRASE_SHARE)
     )
-    specific = uses.groupBy("word").count().where(
-        F.col("count") <= COMMON_WORD_SHARE * texts.count()
-    )
-    lettered = specific.where(F.col("word").rlike(r"\p{L}"))
-    patterned = lettered.withColumn("pattern", F.regexp_replace("word", r"\p{Nd}+", "0"))
+    is_specific = F.col("count") <= COMMON_WORD_SHARE * texts.count()
+    specific = uses.groupBy("word").count().where(is_specific & F.col("word").rlike(r"\p{L}"))
+    patterned = specific.withColumn("pattern", F.regexp_replace("word", r"\p{Nd}+", "0"))
     return materialize(patterned.join(never_broadcast(free), "pattern", "left_semi").select("word"))
 
 

@@ -79,9 +79,8 @@ class CrossFeedStream(DailyMergeJob):
         )
         # New agency offers meet all of the board's, and the others meet only its new ones.
         is_new = F.col("is_new")
-        meetings = F.when(F.col("feed") == "agency", F.array(is_new)).otherwise(
-            F.array_distinct(F.array(F.lit(True), ~is_new))
-        )
+        of_board = F.array_distinct(F.array(F.lit(True), ~is_new))
+        meetings = F.when(F.col("feed") == "agency", F.array(is_new)).otherwise(of_board)
         meeting = offers.withColumn("meeting", F.explode(meetings))
         pairs = cross_feed.pairs(
             meeting, ["vacancy", "meeting"], ["offer_id", "fingerprint"], self._max_days
