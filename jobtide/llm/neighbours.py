@@ -57,6 +57,8 @@ def nearest_neighbours(
     Ids are integers. With ``exclude_self``, the corpus row with a query's own id is no candidate.
     The score is the inner product in double precision, summed from the first component to the last.
     """
+    if k < 1:
+        raise ValueError(f"at least one neighbour must be asked for, not {k}")
     blocks = {
         side: max(math.ceil(rows.count() / block_rows), 1)
         for side, rows in (("query_block", queries), ("corpus_block", corpus))
@@ -134,9 +136,8 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int, exclude_self: bool
         tile = _quantise(queries[some])
         estimates = (tile.codes.astype(exact) @ columns) * np.outer(tile.scales, coded.scales)
         # By Cauchy-Schwarz, for q.x - q'.x' = (q - q').x + q'.(x - x').
-        bounds = np.outer(tile.errors, coded.norms) + np.outer(
-            tile.norms + tile.errors, coded.errors
-        )
+        bounds = np.outer(tile.errors, coded.norms)
+        bounds += np.outer(tile.norms + tile.errors, coded.errors)
         barred = (query_ids[some, None] == ids) & exclude_self
         estimates[barred] = -np.inf
         floor = np.partition(estimates - bounds, kth, axis=1)[:, [kth]]

@@ -89,7 +89,10 @@ def judge_pages(
 def _links(crawled: DataFrame, redirects: DataFrame | None) -> DataFrame:
     declared = crawled.select("url", F.explode("references").alias("reference"))
     links = declared.select("url", urls.resolved(F.col("reference"), F.col("url")).alias("target"))
-    return links if redirects is None else links.union(redirects)
+    if redirects is not None:
+        links = links.union(redirects)
+    # Most canonical links name the page itself.
+    return links.where("url != target")
 
 
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
