@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -25,6 +27,8 @@ RECOMMENDED_SETTINGS = {
 
 T = TypeVar("T")
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, on the master that spark-submit names."""
@@ -39,7 +43,20 @@ def is_local(spark: SparkSession) -> bool:
 
 def working_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    return f"{_working_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = _passing_folder.get() or _working_folder(spark, _shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_paths(spark: SparkSession) -> Iterator[None]:
+    """Working paths that this thread takes inside the block last only until the block ends."""
+    parent = _working_folder(spark, _shared_folder(spark))
+    with FileSystem(spark, parent).passing_folder(parent) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Folder listings and small text files, on any storage that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -85,3 +87,13 @@ class FileSystem:
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, which is removed when the block ends."""
+        folder = f"{parent}/passing-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtide.operators.days import listed_days
 from jobtide.operators.joins import join_lookup
+from jobtide.session import short_lived_paths
 from jobtide.sources.store import DatedTable
 
 
@@ -61,7 +62,8 @@ class DailyMergeJob(StreamJob):
         batch.persist()
         try:
             if days := listed_days(batch, self.day_column):
-                self._merge_days(batch, days)
+                with short_lived_paths(self.spark):
+                    self._merge_days(batch, days)
                 for table in self._appended_to:
                     table.tidy(days)
         finally:

@@ -1,10 +1,11 @@
 """The shared working folder, and jobs that run side by side."""
 
+import os
 from unittest.mock import Mock
 
 import pytest
 
-from jobtide.session import materialize, run_together, working_path
+from jobtide.session import materialize, run_together, short_lived_paths, working_path
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
@@ -14,6 +15,17 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_what_was_stored_inside_a_short_lived_block_goes_with_it(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(1)).inputFiles()[0].removeprefix("file:")
+
+    before = stored_file()
+    with short_lived_paths(spark):
+        inside = stored_file()
+        assert os.path.exists(inside)
+    assert list(map(os.path.exists, [before, inside, stored_file()])) == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock()
