@@ -1,3 +1,3 @@
 """Labour-market indicators from two job-offer feeds, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

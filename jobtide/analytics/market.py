@@ -1,11 +1,13 @@
 """Demand, pay and employers, beyond the daily rankings."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import computed_once
 from jobtide.functions.salary import yearly_amounts, yearly_pay
 from jobtide.operators import agency, board
 from jobtide.operators.days import daily_counts
@@ -57,6 +59,27 @@ def salary_by_occupation(offers: DataFrame) -> DataFrame:
     return by_occupation.withColumnsRenamed({"rows": "nombre_offres", "known": "with_pay"})
 
 
+def local_pay_level(offers: DataFrame, communes: DataFrame) -> DataFrame:
+    """Per department, exact quartiles of its offers' pay over their occupations' national median.
+
+    Comparing like with like shows whether a department pays more, or only has other jobs. Offers
+    count if they have an occupation and a pay above zero.
+    """
+    pay = F.col("pay")
+    stated = offers.select(
+        "rome_code",
+        F.col("lieu_travail").alias("code_commune"),
+        computed_once(yearly_pay("salaire")).alias("pay"),
+    )
+    paid = materialize(stated.where(F.isnotnull("rome_code") & (pay > 0) & (pay < math.inf)))
+    national = exact_quantiles(paid, "rome_code", "pay", {"usual": 0.5})
+    compared = join_lookup(paid, materialize(national.select("rome_code", "usual")), ["rome_code"])
+    levels = with_department(compared, communes).withColumn("level", pay / F.col("usual"))
+    quartiles = {"level_q1": 0.25, "level_median": 0.5, "level_q3": 0.75}
+    by_department = exact_quantiles(levels, "code_departement", "level", quartiles)
+    return by_department.drop("rows").withColumnRenamed("known", "with_pay")
+
+
 def employer_concentration(offers: DataFrame, communes: DataFrame) -> DataFrame:
     """The largest employer's share and the Herfindahl index, by department and family."""
     named = offers.dropna(subset="rome_code").where(agency.named_employer().isNotNull())

@@ -130,6 +130,35 @@ def volume_alerts(
     return compared.withColumn("alert", F.ifnull(is_low, F.lit(False)))
 
 
+def arrival_delays(agency_lines: DataFrame, board_lines: DataFrame) -> DataFrame:
+    """Per feed and day: its files, when the last landed, and what a run at midnight misses.
+
+    ``late_files`` landed on a later date, and ``late_offers`` are in no other file of that day.
+    """
+    day, origin = ["feed", "run_date"], ("run_date", "file_id", "landed_at")
+    is_late = F.to_date("landed_at") > F.col("run_date")
+    lines = both_feeds(agency_lines.select(*origin), board_lines.select(*origin))
+    files = (
+        lines.groupBy(*day, "file_id")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .groupBy(day)
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(is_late).alias("late_files"),
+            F.max("landed_at").alias("complete_at"),
+        )
+    )
+    identified = (agency.identified(agency_lines), board.offer_lines(board_lines))
+    offers = (
+        both_feeds(*(rows.select(*origin, "fingerprint") for rows in identified))
+        .groupBy(*day, "fingerprint")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .groupBy(day)
+        .agg(F.count("*").alias("nombre_offres"), F.count_if(is_late).alias("late_offers"))
+    )
+    return files.join(offers, day, "left").fillna(0)
+
+
 def _with_lookup_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     matches = lookup.groupBy("place_key").agg(F.count("*").alias("lookup_rows"))
     keyed = postcodes.with_place_key(rows)

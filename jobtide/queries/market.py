@@ -27,6 +27,13 @@ def salary_by_occupation(spark: SparkSession, archive: str) -> DataFrame:
     return market.salary_by_occupation(agency.distinct_offers(lines, "rome_code", "salaire"))
 
 
+def local_pay_level(spark: SparkSession, archive: str) -> DataFrame:
+    """How each department pays, against the country's pay for the same occupations."""
+    tables = Archive(spark, archive)
+    offers = agency.distinct_offers(tables.agency_lines, "rome_code", "lieu_travail", "salaire")
+    return market.local_pay_level(offers, tables.communes)
+
+
 def employer_concentration(spark: SparkSession, archive: str) -> DataFrame:
     """How far hiring in each department and occupation family depends on a few employers."""
     tables = Archive(spark, archive)

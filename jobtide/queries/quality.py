@@ -84,6 +84,12 @@ def feed_volume_alerts(
     return quality.volume_alerts(tables.agency_lines, tables.board_lines, min_usual, min_share)
 
 
+def file_arrival_delays(spark: SparkSession, archive: str) -> DataFrame:
+    """When each day was complete, and how many offers a run on the day itself would miss."""
+    tables = Archive(spark, archive)
+    return quality.arrival_delays(tables.agency_lines, tables.board_lines)
+
+
 def response_key_census(spark: SparkSession, archive: str) -> DataFrame:
     """Every JSON key and type that the feeds' offers carry each day, used or not."""
     tables = Archive(spark, archive)

@@ -53,10 +53,14 @@ BOARD_LINES = [
     board_line(line_id=6, category="category", contract_type="contract_type"),
     board_line(line_id=7, contract_type="freelance"),
 ]
+PUNCTUAL = {"file_id": 1, "landed_at": datetime(2025, 3, 3, 23, 59, 59)}
+LATE = {"file_id": 2, "landed_at": datetime(2025, 3, 4)}
 NESTED = {"a": {"b": {"c": -1.5e3, "d": None}}, "a.b": {}, 'q"\\': '{"x": 1}', "list": [{"y": 1}]}
 TABLES = {
-    "agency_offers": AGENCY_LINES,
-    "board_offers": BOARD_LINES,
+    "agency_offers": [
+        line | (LATE if line["line_id"] in (2, 5) else PUNCTUAL) for line in AGENCY_LINES
+    ],
+    "board_offers": [line | (LATE if line["line_id"] > 5 else PUNCTUAL) for line in BOARD_LINES],
     "agency_responses": [
         response(1, agency_page("a", "b")),
         response(1, "cut off", crawl_id=2),
@@ -288,3 +292,17 @@ def test_the_census_enters_objects_but_neither_arrays_nor_texts(rows):
         (TUESDAY, "A", "boolean", 1, 1.0, TUESDAY),
         (TUESDAY, "a", "string", 1, 1.0, MONDAY),
     ]
+
+
+def test_pay_is_measured_against_the_same_occupation_anywhere(rows):
+    assert rows(market.local_pay_level) == [
+        ("69", 1, 1.0, 1.0, 1.0),
+        ("75", 3, pytest.approx(8 / 15), 1.0, 2.5),
+    ]
+
+
+def test_repeats_and_stray_lines_in_a_late_file_are_no_late_offers(rows):
+    assert rows(quality.file_arrival_delays, f"run_date = '{MONDAY}'") == [
+        ("agency", MONDAY, 2, 1, LATE["landed_at"], 4, 1),
+        ("board", MONDAY, 2, 1, LATE["landed_at"], 4, 0),
+    ]
