@@ -4,6 +4,7 @@ Grades are 0, 1, 2 and so on. One weight vector gives each example a *score*, an
 cut the scale of scores into grades: P(grade > k) = sigmoid(score - threshold k).
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -35,16 +36,22 @@ def fit(
     """The weights and the ``top_grade`` thresholds that make the grades likeliest.
 
     Weights are never negative and each unit of weight costs ``penalty``, so most end at zero. The
-    loss is convex; it is minimised by Adam steps that are projected on those bounds.
+    loss is convex; it is minimised by Adam steps that are projected on those bounds. Weights that
+    are zero and want to stay so are looked at again only now and then.
     """
     width = features.shape[1]
     # The weights, then the lowest threshold, then the gaps between thresholds.
     lowest = np.concatenate([np.zeros(width), [-np.inf], np.full(top_grade - 1, _LEAST_GAP)])
     point = np.concatenate([np.zeros(width), np.full(top_grade, 2.0)])
-    direction, scale = np.zeros_like(point), np.zeros_like(point)
+    direction, scale, in_play = np.zeros_like(point), np.zeros_like(point), features
     for step in range(_STEPS):
-        slope = _gradient(features, grades, point[:width], np.cumsum(point[width:]))
+        sees_all = math.isqrt(step) ** 2 == step
+        entries = features if sees_all else in_play
+        slope = _gradient(entries, grades, point[:width], np.cumsum(point[width:]))
         slope[:width] += penalty
+        if sees_all:
+            needed = ((point[:width] > 0) | (slope[:width] < 0))[features.columns]
+            in_play = SparseRows(*(part[needed] for part in features[:3]), features.shape)
         direction = _MOMENTUM * direction + (1 - _MOMENTUM) * slope
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * slope**2
         size = _FIRST_STEP_SIZE * (1 - step / _STEPS)

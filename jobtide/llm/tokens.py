@@ -39,3 +39,17 @@ class Tokens:
         stretch = self._sums[ends - 1] - self._sums[self._starts - 1]
         unshifted = stretch * self._powers[-1 - self._starts] * pow(_BASE, -len(self._sums), 2**64)
         return scramble(unshifted + (prefix or 0))
+
+
+def template_keys(texts: pa.Array) -> pa.Array:
+    """A number that near copies of a text mostly share: two MinHashes of its token triples."""
+    tokens = Tokens(texts)
+    triples = singles = tokens.hashes()
+    for back in (1, 2):
+        earlier = np.zeros_like(singles)
+        earlier[back:] = singles[:-back] * (tokens.rows[back:] == tokens.rows[:-back])
+        triples = scramble(triples) + earlier
+    least = np.full((2, len(texts)), 2**64 - 1, np.uint64)
+    np.minimum.at(least[0], tokens.rows, triples)
+    np.minimum.at(least[1], tokens.rows, ~triples)
+    return pa.array((scramble(least[0]) + least[1]).view(np.int64))

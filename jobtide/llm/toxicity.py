@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm import ordinal
 from jobtide.llm.arrays import lists, offsets, text_function, text_slices
-from jobtide.llm.tokens import Tokens
+from jobtide.llm.tokens import Tokens, template_keys
 from jobtide.session import materialize
 
 PENALTY = 0.5
@@ -30,9 +30,10 @@ _BUCKET_BITS = 22
 _BEGINNINGS = (4, 6)
 _USUAL_WORDS = 300
 
-# A feature is tried if toxic examples have it this often, and this many standard errors more often
-# than clean ones. The penalty would set nearly all others to zero.
+# A feature is tried if so many toxic examples have it, at this many times the rate of clean ones,
+# and this many standard errors above chance. The penalty would set nearly all others to zero.
 _LEAST_EXAMPLES = 2
+_LEAST_RATIO = 2
 _LEAST_EXCESS = 3.3
 
 
@@ -53,8 +54,12 @@ def fit(
     Labels of zero or less are clean, and the higher ones that occur become grades 1, 2 and so on.
     ``split_top_grade`` is for labels that only say yes or no: the half of the top grade's examples
     that a first fit scores higher gets a grade of its own.
+
+    Near copies count as one example, or every word of a much-copied text would pass for toxic.
     """
-    examples = materialize(examples.select("text", "label").dropna().distinct())
+    known = examples.select("text", "label").dropna()
+    templates = known.withColumn("template", text_function(template_keys, "long")("text"))
+    examples = materialize(templates.groupBy("template", "label").agg(F.min("text").alias("text")))
     toxic, total = examples.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
     if not toxic:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
@@ -115,9 +120,11 @@ def _telling_buckets(examples: DataFrame, toxic_share: float) -> np.ndarray:
     sums = counts.groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
     )
-    expected = F.col("total") * toxic_share
+    toxic, total = F.col("toxic"), F.col("total")
+    expected = total * toxic_share
     excess = _LEAST_EXCESS * F.sqrt(expected * (1 - toxic_share))
-    telling = sums.where((F.col("toxic") >= _LEAST_EXAMPLES) & (F.col("toxic") > expected + excess))
+    is_typical = toxic * (1 - toxic_share) >= _LEAST_RATIO * (total - toxic) * toxic_share
+    telling = sums.where((toxic >= _LEAST_EXAMPLES) & is_typical & (toxic > expected + excess))
     return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from jobtide.llm import ordinal, queries, toxicity
 from jobtide.llm.labels import labelled_examples
-from jobtide.llm.tokens import Tokens
+from jobtide.llm.tokens import Tokens, template_keys
 from tests.conftest import sample_folder
 from tests.llm.corpus import documents, has_extras_unchanged, odd_rows, prose, tuples
 
@@ -55,6 +55,15 @@ def test_a_token_hashes_alike_wherever_it_stands():
     assert beginnings[0] == beginnings[4] != hashes[0]
 
 
+def test_near_copies_mostly_share_a_template_and_other_texts_do_not():
+    random = Random(12)
+    original = prose(random, 1000)
+    copies = [f"{prose(random, 3)} {original}" for _ in range(100)]
+    others = [prose(random, 200) for _ in range(100)]
+    assert len(template_keys(pa.array(copies)).unique()) < 5
+    assert len(template_keys(pa.array([None, "a", *others])).unique()) == 102
+
+
 def test_held_out_documents_get_their_grades(spark, rows, model):
     assert len(model.thresholds) == 3
     assert (np.diff(model.thresholds) > 0).all()
