@@ -73,7 +73,9 @@ def drop_near_duplicates(
     prints = _stored_fingerprints(documents, shingle_words, id_column, text_column)
     distinct = _grouped_fingerprints(prints, max_distance, block_size)
     kept = distinct.groupBy("group").agg(F.min("first").alias("key"))
-    rows = documents.select(_key(id_column, text_column), F.struct("*").alias("row"))
+    # With the stored key's very type, the join and the removal of repeats share one shuffle.
+    key = _key(id_column, text_column).cast(kept.schema["key"].dataType)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     chosen = rows.join(never_broadcast(kept), "key", "left_semi")
     return chosen.dropDuplicates(["key"]).select("row.*")
 

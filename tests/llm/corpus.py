@@ -74,6 +74,12 @@ def has_extras_unchanged(rows: DataFrame) -> bool:
     return set(tuples(rows, *(f"`{name}`" for name in CLASHING_NAMES))) == {tuple(CLASHING_NAMES)}
 
 
+def shuffles_of_whole_rows(rows: DataFrame, capsys) -> int:
+    """How often the plan shuffles the input rows, which the operators pack into one column."""
+    rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:row|valueSet)#", capsys.readouterr().out))
+
+
 def words(text: str | None) -> list[str]:
     """The runs of characters between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

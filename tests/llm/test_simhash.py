@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     odd_rows,
     prose,
     read_rows,
+    shuffles_of_whole_rows,
     tuples,
     words,
 )
@@ -67,8 +68,9 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert len({lowest for *_, lowest in found}) < len({value for _, value, _ in found})
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
-    kept = simhash.drop_near_duplicates(documents(spark, rows)).cache()
+def test_exactly_one_row_of_each_group_stays(spark, rows, capsys):
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert shuffles_of_whole_rows(kept, capsys) == 1
     firsts = [(doc_id, value) for doc_id, value, lowest in plain_groups(rows) if doc_id == lowest]
     found = [(doc_id, plain_fingerprint(text)) for doc_id, text in tuples(kept, "doc_id", "text")]
     assert Counter(found) == Counter(firsts)
