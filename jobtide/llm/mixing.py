@@ -176,7 +176,9 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("start", "length", *fields))).alias("spans"),
             (F.sum("length") == F.max("size")).alias("whole"),
         )
-        return self._rows.dropDuplicates(["key"]).join(never_broadcast(spans), "key")
+        # With the stored key's very type, the removal of repeats and the join share one shuffle.
+        rows = self._rows.withColumn("key", F.col("key").cast(spans.schema["key"].dataType))
+        return rows.dropDuplicates(["key"]).join(never_broadcast(spans), "key")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

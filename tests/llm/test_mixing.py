@@ -8,7 +8,14 @@ import pytest
 
 from jobtide.llm import queries
 from jobtide.llm.mixing import Mix, Recipe, permuted, source_targets
-from tests.llm.corpus import documents, has_extras_unchanged, odd_rows, tuples, words
+from tests.llm.corpus import (
+    documents,
+    has_extras_unchanged,
+    odd_rows,
+    shuffles_of_whole_rows,
+    tuples,
+    words,
+)
 
 RECIPE = Recipe({"large": 1, "small": 5, None: 2, "unwanted": 0}, block_length=8, shard_blocks=20)
 
@@ -102,14 +109,15 @@ def test_a_rerun_on_other_partitions_agrees(spark, mix, rows):
     assert Counter(tuples(again.spans())) == Counter(tuples(mix.spans()))
 
 
-def test_odd_rows_are_documents_and_come_back_whole(spark):
+def test_odd_rows_are_documents_and_come_back_whole(spark, capsys):
     corpus = documents(spark, odd_rows())
     weights = queries.recipe_for(corpus).weights
     assert list(weights.items()) == [("a", 5), ("b", 2), (None, 1)]
     mix = Mix(corpus, Recipe(weights, share=2, max_epochs=2))
     sizes = [(doc_id, len(words(text)), 2 * len(words(text))) for doc_id, text, _ in odd_rows()]
     assert Counter(tuples(mix.taken(), "doc_id", "size", "taken")) == Counter(sizes)
-    mixed = mix.documents().cache()
+    mixed = mix.documents()
+    assert shuffles_of_whole_rows(mixed, capsys) == 1
     with_words = [row for row in odd_rows() if words(row[1])]
     assert Counter(tuples(mixed, "doc_id", "text", "source")) == Counter(2 * with_words)
     assert has_extras_unchanged(mixed)
