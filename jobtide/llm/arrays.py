@@ -28,6 +28,8 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield function(texts[rows])
+        # The worker may now idle beside others, and should not sit on memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result_type)
 

@@ -16,12 +16,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from jobtide.llm.arrays import byte_strings, code_points, lists, offsets, strings
 
-SLICE_BYTES = 3 * 2**20
-REMEMBERED_PIECES = 2**20
+SLICE_BYTES = 2 * 2**20
+REMEMBERED_PIECES = 400_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
