@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm import ordinal
 from jobtide.llm.arrays import lists, offsets, text_function, text_slices
+from jobtide.llm.labels import MAX_EXAMPLES
 from jobtide.llm.tokens import Tokens, template_keys
 from jobtide.session import materialize
 
@@ -47,19 +48,24 @@ class SeverityModel:
 
 
 def fit(
-    examples: DataFrame, split_top_grade: bool = False, penalty: float = PENALTY
+    examples: DataFrame,
+    split_top_grade: bool = False,
+    penalty: float = PENALTY,
+    max_examples: int = MAX_EXAMPLES,
 ) -> SeverityModel:
-    """Learn from a bounded table of ``text`` and ``label``, such as ``labelled_examples`` gives.
+    """Learn from a table of ``text`` and ``label``, such as ``labelled_examples`` gives.
 
     Labels of zero or less are clean, and the higher ones that occur become grades 1, 2 and so on.
     ``split_top_grade`` is for labels that only say yes or no: the half of the top grade's examples
     that a first fit scores higher gets a grade of its own.
 
     Near copies count as one example, or every word of a much-copied text would pass for toxic.
+    The weights are fitted in memory, so of more than ``max_examples`` that many are chosen by hash.
     """
     known = examples.select("text", "label").dropna()
     templates = known.withColumn("template", text_function(template_keys, "long")("text"))
-    examples = materialize(templates.groupBy("template", "label").agg(F.min("text").alias("text")))
+    distinct = materialize(templates.groupBy("template", "label").agg(F.min("text").alias("text")))
+    examples = _at_most(distinct, max_examples)
     toxic, total = examples.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
     if not toxic:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
@@ -114,6 +120,15 @@ def _chances_above(model: SeverityModel, text_column: str) -> list[Column]:
     return [1 / (1 + F.exp(threshold - score)) for threshold in model.thresholds.tolist()]
 
 
+def _at_most(examples: DataFrame, count: int) -> DataFrame:
+    """The examples that come first in a pseudorandom order. Only their keys are sorted."""
+    if examples.count() <= count:
+        return examples
+    key = F.struct(F.xxhash64("template", "label").alias("hash"), "template", "label")
+    lowest = examples.select(key.alias("key")).orderBy("key").limit(count)
+    return examples.join(F.broadcast(lowest), key == F.col("key"), "left_semi")
+
+
 def _telling_buckets(examples: DataFrame, toxic_share: float) -> np.ndarray:
     """The sorted buckets that are clearly more frequent in toxic examples."""
     counts = examples.mapInArrow(_count_examples, "bucket long, toxic long, total long")

@@ -96,9 +96,25 @@ def test_examples_without_a_telling_word_give_the_base_rate(spark):
 
 def test_the_labelled_sample_is_bounded(spark, rows):
     labels = spark.range(600).selectExpr("id AS doc_id", "1 AS toxic")
-    assert labelled_examples(
-        documents(spark, rows), labels.union(labels), "toxic", 25
-    ).count() == 25
+    examples = labelled_examples(documents(spark, rows), labels.union(labels), "toxic", 25)
+    assert examples.count() == 25
+
+
+def test_a_fit_is_bounded_however_many_texts_share_a_labelled_id(spark, rows, monkeypatch):
+    collected, collect = [], toxicity._collect_features
+
+    def counting(*arguments) -> tuple:
+        features, labels = collect(*arguments)
+        collected.append(len(labels))
+        return features, labels
+
+    monkeypatch.setattr(toxicity, "_collect_features", counting)
+    corpus = documents(spark, [(number % 4, text) for number, text in rows])
+    labels = spark.range(4).selectExpr("id AS doc_id", "id AS level")
+    model = toxicity.fit(labelled_examples(corpus, labels, "level"), max_examples=400)
+    assert collected == [400]
+    graded = toxicity.with_severity(corpus, model)
+    assert set(tuples(graded, "doc_id", "grade")) == {(0, 0), (1, 1), (2, 2), (3, 3)}
 
 
 def test_held_out_sample_documents(spark):
