@@ -144,8 +144,16 @@ def with_shard(
 ) -> DataFrame:
     """The records with their ``virtual_slot`` and ``shard``. Nothing is shuffled."""
     slot = _virtual_slot(key_columns, len(slot_map.owners))
-    owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
-    return records.withColumns({"virtual_slot": slot, "shard": owners[slot]})
+    return records.withColumns({"virtual_slot": slot, "shard": _owner(slot_map, slot)})
+
+
+def records_to_move(placed: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """The placed records that an edited map gives to another shard, with that ``new_shard``.
+
+    The stored ``virtual_slot`` decides, so no text is hashed again and nothing is shuffled.
+    """
+    new_shard = _owner(slot_map, F.col("virtual_slot"))
+    return placed.withColumn("new_shard", new_shard).where("new_shard != shard")
 
 
 def write_shards(
@@ -169,9 +177,7 @@ def write_shards(
     writer = F.col("shard") * writers + F.pmod(F.hash(*key_columns, text_column), F.lit(writers))
     placed = with_shard(records, slot_map, key_columns=key_columns)
     dealt = placed.repartitionById(shards * writers, writer)
-    dealt.sortWithinPartitions("shard", *key_columns).write.parquet(
-        folder, partitionBy="shard"
-    )
+    dealt.sortWithinPartitions("shard", *key_columns).write.parquet(folder, partitionBy="shard")
     about = {"map_version": slot_map.version, "schema": placed.schema.jsonValue()}
     FileSystem(records.sparkSession, folder).create_text(
         f"{folder}/_shards.json", json.dumps(about)
@@ -197,5 +203,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(placed.alias("row")).select("row.*")
 
 
+def _owner(slot_map: SlotMap, slot: Column) -> Column:
+    return F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")[slot]
+
+
 def _virtual_slot(key_columns: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*key_columns), F.lit(slots)).cast("int")

@@ -66,6 +66,18 @@ def test_odd_rows_and_copies_come_back_in_the_order_of_their_files(spark, tmp_pa
     assert sorted(tuples(stored.where("shard = 1"), "position", "doc_id")) == list(enumerate(ids))
 
 
+def test_moving_a_few_records_equals_placing_all_anew(spark):
+    corpus = documents(spark, odd_rows() + [(number, f"text {number}") for number in range(900)])
+    eight = SlotMap.unassigned().rebalanced([1] * 4096, 8)
+    nine = eight.rebalanced([1] * 4096, 9)
+    before, after = (sharding.with_shard(corpus, slot_map) for slot_map in (eight, nine))
+    old, new = (Counter(tuples(placed, "doc_id", "text", "shard")) for placed in (before, after))
+    moves = tuples(sharding.records_to_move(before, nine), "doc_id", "text", "new_shard")
+    assert Counter(moves) == new - old
+    assert 70 < len(moves) < 130
+    assert tuples(sharding.records_to_move(after, nine)) == []
+
+
 def test_neither_copies_nor_a_shared_id_make_a_shard_heavy(spark):
     hot = spark.range(9000).selectExpr(
         "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 1, 'a copy', string(id)) AS text"
