@@ -35,9 +35,11 @@ class Tokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, as an array of integers."""
         encoder = self._encoder
-        return text_function(
-            lambda texts: encoder().encode(texts), "array<int>", pieces.SLICE_BYTES
-        )(text)
+
+        def ids(texts: pa.Array) -> pa.Array:
+            return encoder().encode(texts)
+
+        return text_function(ids, "array<int>", pieces.SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids."""
@@ -120,9 +122,8 @@ class MergeTable:
         lowest, inner = own.copy(), np.flatnonzero(~opens_word[starts])
         lowest[inner] = np.minimum(own[inner], own[inner - 1])
         lowest[inner - 1] = np.minimum(lowest[inner - 1], own[inner])
-        ready = (
-            ranks == np.repeat(lowest, np.diff(starts, append=len(ranks)))
-        ) & (ranks != _NO_MERGE)
+        lowest_nearby = np.repeat(lowest, np.diff(starts, append=len(ranks)))
+        ready = (ranks == lowest_nearby) & (ranks != _NO_MERGE)
         # In a run of equal symbols the pairs overlap, and every second one from the left merges.
         overlapping = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] != _NO_MERGE)) + 1
         opens_run = np.diff(overlapping, prepend=-1) != 1

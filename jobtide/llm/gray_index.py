@@ -70,12 +70,11 @@ def _blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
     """The lowest level that is a table: each ``node`` with its ``members`` in Gray order."""
     ranked = fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
     placed = with_total_before(ranked, ["rank"], F.lit(1), "place")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "fingerprint")))
     blocks = placed.groupBy(F.expr(f"place DIV {block_size} AS node")).agg(
         F.expr("~(bit_and(fingerprint) ^ bit_or(fingerprint)) AS mask"),
         F.bit_and("fingerprint").alias("pattern"),
-        F.sort_array(
-            F.collect_list(F.struct("rank", "fingerprint"))
-        )["fingerprint"].alias("members"),
+        in_order["fingerprint"].alias("members"),
     )
     return materialize(blocks)
 

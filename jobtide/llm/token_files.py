@@ -122,9 +122,8 @@ class TokenFile:
         footer = file.read_at(_FOOTER_BYTES, max(file.size() - _FOOTER_BYTES, 0))
         if len(footer) < _FOOTER_BYTES or not footer.endswith(_MAGIC):
             raise ValueError("this is no complete token file")
-        id_bytes, boundary_bytes, name_bytes, self._lowest_id, width, _ = struct.unpack(
-            _FOOTER, footer
-        )
+        *sizes, self._lowest_id, width, _ = struct.unpack(_FOOTER, footer)
+        id_bytes, boundary_bytes, name_bytes = sizes
         index = file.read_at(boundary_bytes + name_bytes, id_bytes)
         self._boundaries = elias_fano.EliasFano(index[:boundary_bytes])
         self._names = elias_fano.EliasFano(index[boundary_bytes:])
@@ -234,9 +233,8 @@ def _read_files(
             names, boundaries = file.document_ids(), file.boundaries(0, len(file))
             for some in runs(np.diff(boundaries), _TOKENS_AT_ONCE):
                 borders = boundaries[some.start : some.stop + 1]
-                ids, local = file.tokens(
-                    borders[0], borders[-1]
-                ).astype("<i4"), borders - borders[0]
+                ids = file.tokens(borders[0], borders[-1]).astype("<i4")
+                local = borders - borders[0]
                 yield pa.record_batch(
                     {
                         "doc_id": names[some],

@@ -108,9 +108,8 @@ def test_references_are_resolved_against_their_page(spark):
         "#z": "https://a.test/one/two/page?q",
     }
     base = F.lit("https://a.test/one/two/page?q")
-    assert applied(
-        spark, lambda value: urls.resolved(value, base), list(cases)
-    ) == list(cases.values())
+    resolved = applied(spark, lambda value: urls.resolved(value, base), list(cases))
+    assert resolved == list(cases.values())
 
 
 def test_no_pages_and_no_rules(spark):
