@@ -2,11 +2,13 @@
 
 Queries and corpus are each cut into blocks, and one task call meets one block of each. There every
 vector is rounded to 8-bit integers. A product of two tiles of these gives all their scores, each
-within a known bound of the truth. Only pairs whose upper bound reaches a query's k-th best lower
-bound are computed again from the original vectors, and a heap per query merges the blocks' best.
+within a known bound of the truth. Only pairs whose upper bound reaches what k others are sure to
+score are computed again from the original vectors, and a heap per query merges the blocks' best.
 
 The bounds are strict, so the result is that of comparing everything: recall is 1. The work is
-queries times corpus, spread over as many tasks as there are pairs of blocks. Nothing is broadcast.
+queries times corpus, spread over as many tasks as there are pairs of blocks. A vector is sent once
+to each block of the other side, so blocks grow with the tables, as far as a task's memory allows.
+Nothing is broadcast.
 
 Odd input: vectors that are null, empty or zero, or hold a null or non-finite component, take no
 part, nor do rows without an id. Of rows that share an id, the least vector stands for all. Only
@@ -29,9 +31,11 @@ from pyspark.sql import functions as F
 from jobtide.llm.arrays import lists, offsets
 from jobtide.operators.skew import shuffle_partitions
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2**16
 
-_TILE_ROWS = 64
+_BLOCK_COMPONENTS = 2**22
+_CELLS_PER_TASK = 4
+_TILE_QUERIES, _TILE_CANDIDATES = 32, 4096
 _COMPONENTS_AT_ONCE = 2**20
 _QUERIES_PER_BATCH = 1024
 _LARGEST_CODE = 127
@@ -56,13 +60,11 @@ def nearest_neighbours(
 
     Ids are integers. With ``exclude_self``, the corpus row with a query's own id is no candidate.
     The score is the inner product in double precision, summed from the first component to the last.
+    ``block_rows`` limits the mean size of a block, and has no effect on the result.
     """
     if k < 1:
         raise ValueError(f"at least one neighbour must be asked for, not {k}")
-    blocks = {
-        side: max(math.ceil(rows.count() / block_rows), 1)
-        for side, rows in (("query_block", queries), ("corpus_block", corpus))
-    }
+    blocks = _block_counts(queries, corpus, vector_column, block_rows)
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = _usable(rows, id_column, vector_column).select(
@@ -93,6 +95,19 @@ def nearest_neighbours(
     )
 
 
+def _block_counts(
+    queries: DataFrame, corpus: DataFrame, vector_column: str, block_rows: int
+) -> dict[str, int]:
+    """Blocks of equal size on both sides copy the fewest vectors for a given number of cells."""
+    figures = (F.count("*"), F.avg(F.array_size(vector_column)))
+    counts, lengths = zip(*(rows.agg(*figures).first() for rows in (queries, corpus)), strict=True)
+    for_all_tasks = math.sqrt(math.prod(counts) / (_CELLS_PER_TASK * shuffle_partitions(corpus)))
+    fitting = _BLOCK_COMPONENTS / max(length or 1 for length in lengths)
+    size = min(max(for_all_tasks, _TILE_CANDIDATES), fitting, block_rows)
+    asked, offered = (max(math.ceil(count / size), 1) for count in counts)
+    return {"query_block": asked, "corpus_block": offered}
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     named = rows.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
@@ -112,43 +127,95 @@ class _Quantised(NamedTuple):
     norms: np.ndarray
 
 
+class _Pairs(NamedTuple):
+    """Rows of the queries and of the corpus, with their exact scores."""
+
+    query: np.ndarray
+    candidate: np.ndarray
+    score: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Pairs":
+        return _Pairs(*(column[rows] for column in self))
+
+
+_NO_PAIRS = _Pairs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+
 def _quantise(vectors: np.ndarray) -> _Quantised:
     scales = np.abs(vectors).max(axis=1) / _LARGEST_CODE
     stretched = vectors / scales[:, None]
     codes = np.rint(stretched).astype(np.int8)
     norms = np.linalg.norm(stretched, axis=1) * scales
     errors = np.linalg.norm(stretched - codes, axis=1) * scales + _SLACK * norms
-    return _Quantised(codes, scales, errors, norms)
+    # BLAS has no integer product, but floats hold these sums of integers exactly.
+    exact = np.float32 if vectors.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
+    return _Quantised(codes.astype(exact), scales, errors, norms)
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     """Each query's best of one corpus block, best first."""
     if not (asked.num_rows and offered.num_rows):
-        return _as_lists(*np.zeros((3, 0), np.int64), np.zeros(0))
+        return _as_lists(_NO_PAIRS.query, *_NO_PAIRS)
+    # One more than asked for, as a query's own row may be among them.
+    wanted = k + 1
     query_ids, queries = _matrix(asked)
-    ids, corpus = _without_surplus_copies(*_matrix(offered), k + 1)
-    coded = _quantise(corpus)
-    # BLAS has no integer product, but floats hold these sums of integers exactly.
-    exact = np.float32 if corpus.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
-    columns, kth, found = coded.codes.T.astype(exact), max(len(ids) - k, 0), []
-    for first in range(0, len(queries), _TILE_ROWS):
-        some = slice(first, first + _TILE_ROWS)
-        tile = _quantise(queries[some])
-        estimates = (tile.codes.astype(exact) @ columns) * np.outer(tile.scales, coded.scales)
-        # By Cauchy-Schwarz, for q.x - q'.x' = (q - q').x + q'.(x - x').
-        bounds = np.outer(tile.errors, coded.norms)
-        bounds += np.outer(tile.norms + tile.errors, coded.errors)
-        barred = (query_ids[some, None] == ids) & exclude_self
-        estimates[barred] = -np.inf
-        floor = np.partition(estimates - bounds, kth, axis=1)[:, [kth]]
-        query, candidate = np.nonzero((estimates + bounds >= floor) & ~barred)
-        scores = _inner_products(queries[some], corpus, query, candidate)
-        order = np.lexsort((candidate, -scores, query))
-        top = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append((first + query[top], ids[candidate[top]], scores[top]))
+    ids, corpus = _without_surplus_copies(*_matrix(offered), wanted)
+    tiles = {
+        first: _quantise(corpus[first : first + _TILE_CANDIDATES])
+        for first in range(0, len(corpus), _TILE_CANDIDATES)
+    }
+    found = []
+    for first in range(0, len(queries), _TILE_QUERIES):
+        best = _search_tiles(queries[first : first + _TILE_QUERIES], corpus, tiles, wanted)
+        if exclude_self:
+            best = best.take(query_ids[first + best.query] != ids[best.candidate])
+        best = best.take(_places(best.query) < k)
+        found.append((first + best.query, ids[best.candidate], best.score))
     return _as_lists(query_ids, *map(np.concatenate, zip(*found, strict=True)))
 
 
+def _search_tiles(
+    queries: np.ndarray, corpus: np.ndarray, tiles: dict[int, _Quantised], k: int
+) -> _Pairs:
+    """Each query's k best, in order. What the earlier tiles have found prunes the later ones."""
+    coded, floors, best = _quantise(queries), np.full(len(queries), -np.inf), _NO_PAIRS
+    for first, tile in tiles.items():
+        query, column = _survivors(coded, tile, floors, k)
+        new = _Pairs(query, first + column, _inner_products(queries, corpus, query, first + column))
+        best = _Pairs(*map(np.concatenate, zip(best, new, strict=True)))
+        best = best.take(np.lexsort((best.candidate, -best.score, best.query)))
+        places = _places(best.query)
+        last, best = best.take(places == k - 1), best.take(places < k)
+        floors[last.query] = last.score
+    return best
+
+
+def _survivors(
+    queries: _Quantised, tile: _Quantised, floors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may reach their query's floor.
+
+    If those are many, a pair must also reach the k-th best lower bound of the tile itself. Scores
+    and bounds are here in units of each query's own scale.
+    """
+    # By Cauchy-Schwarz, for q.x - q'.x' = (q - q').x + q'.(x - x').
+    factors = np.stack([queries.errors, queries.norms + queries.errors]) / queries.scales
+    bounds = factors.T @ np.stack([tile.norms, tile.errors])
+    highest = (queries.codes @ tile.codes.T) * tile.scales
+    highest += bounds
+    survives = highest >= (floors / queries.scales)[:, None]
+    if np.count_nonzero(survives) > 3 * k * len(floors):
+        lowest = -2 * bounds + highest
+        lowest.partition(-k, axis=1)
+        survives &= highest >= lowest[:, [-k]]
+    return np.divmod(np.flatnonzero(survives), survives.shape[1])
+
+
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids in ascending order, and their vectors as rows of doubles."""
     rows = rows.sort_by("id")
@@ -161,8 +228,7 @@ def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, most: int) ->
     as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
     kinds = np.unique(as_bytes, return_inverse=True)[1]
     order = np.argsort(kinds, kind="stable")
-    copy_no = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
-    needed = np.sort(order[copy_no < most])
+    needed = np.sort(order[_places(kinds[order]) < most])
     return ids[needed], vectors[needed]
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtide.llm import queries
+from jobtide.llm import neighbours, queries
 from jobtide.llm.neighbours import nearest_neighbours
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, tuples
@@ -38,6 +38,17 @@ def test_the_result_is_exact_with_copies_near_ties_and_mixed_scales(spark, lengt
     assert sorted(tuples(found)) == brute_force(vectors, range(0, 450, 3), 30)
 
 
+@pytest.mark.parametrize("k", [1, 7, 40])
+def test_a_block_of_many_tiles_is_exact_even_if_later_tiles_score_higher(spark, monkeypatch, k):
+    monkeypatch.setattr(neighbours, "_TILE_CANDIDATES", 25)
+    random = np.random.default_rng(k)
+    vectors = (random.normal(size=(1500, 6)) * np.linspace(1, 9, 1500)[:, None]).astype(np.float32)
+    vectors[::4] = np.sign(vectors[::4]) * 8
+    corpus = table(spark, EMBEDDING, enumerate(vectors.tolist()))
+    found = nearest_neighbours(corpus.where("vec_id % 3 = 0"), corpus, k)
+    assert sorted(tuples(found)) == brute_force(vectors, range(0, 1500, 3), k)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [
@@ -59,9 +70,8 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 def test_a_query_may_find_itself_and_empty_sides_find_nothing(spark):
     one, none = table(spark, EMBEDDING, [(1, [3.0])]), table(spark, EMBEDDING, [])
     assert tuples(nearest_neighbours(one, one, 2, exclude_self=False)) == [(1, 1, 1, 9.0)]
-    assert tuples(nearest_neighbours(one, none, 2)) == tuples(
-        nearest_neighbours(none, one, 2)
-    ) == []
+    assert tuples(nearest_neighbours(one, none, 2)) == []
+    assert tuples(nearest_neighbours(none, one, 2)) == []
 
 
 def test_the_sample_embeddings_against_sql(spark, archives):
