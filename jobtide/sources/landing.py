@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from jobtide.sources.literals import no_rows
 
 _DAY = {"run_date": "date"}
 
+# Remote storage takes long to open a file, and a large day has many.
+_FILES_AT_ONCE = 16
+
 
 def day_folders(files: FileSystem, folder: str, column: str = "run_date") -> list[date]:
     """The days that have a ``<column>=<day>`` folder inside a folder, in order."""
@@ -103,9 +107,12 @@ class LandingFolder:
 
     def _by_line_end(self, days: Iterable[date] | None = None) -> dict[str, list[str]]:
         """A file that stops without a line end is taken to have the format's."""
+        sizes = self.files(days)
+        starts = (max(size - len(CRLF), 0) for size in sizes.values())
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            tails = list(pool.map(self._files.read_from, sizes, starts))
         paths: dict[str, list[str]] = {CRLF: [], LF: []}
-        for path, size in self.files(days).items():
-            tail = self._files.read_from(path, max(size - len(CRLF), 0))
+        for path, tail in zip(sizes, tails, strict=True):
             own = (line_end for line_end in paths if tail.endswith(line_end.encode()))
             paths[next(own, self.format.options["lineSep"])].append(path)
         return paths
