@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from jobtide.operators import agency, board
 from jobtide.plans.indicators import Indicators
-from jobtide.queries import cross_feed, geography, history, indicators, market, quality
+from jobtide.queries import cross_feed, geography, history, indicators, market, models, quality
 from jobtide.queries.inputs import Archive
 from tests.rows import MONDAY, TUESDAY, agency_line, table
 
@@ -67,6 +67,14 @@ def test_a_line_is_fingerprinted_once(spark, archives, plan):
     assert plan(indicators.agency_top_communes(spark, archives["awkward"])).count("sha2(") == 1
 
 
+@pytest.mark.parametrize("query", [models.occupation_coding, models.industry_imputation])
+def test_a_classifier_shuffles_no_row_per_offer_and_class(spark, archives, plan, query):
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan(query(spark, archives["awkward"])))
+    of_offers = " ".join(columns for columns in shuffles if "offer_id#" in columns)
+    assert of_offers
+    assert not re.search(r"\b(of_class|classes|evidence|score|sum)#", of_offers)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, archives, plan):
     text = plan(market.top_employers_per_department(spark, archives["realistic"]))
     assert "row_number(), 10, Partial" in text
