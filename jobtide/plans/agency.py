@@ -17,7 +17,7 @@ from jobtide.sources.store import DatedTable
 
 RECOVERED = "recovered"
 
-_STORED_ROWS = formats.parquet_format(
+_STORED_ROWS = formats.offer_table_format(
     {"id_offre": "bigint"}
     | AGENCY_TABLE
     | {"reasons": "string", "date_text": "string", "fingerprint": FINGERPRINT}
@@ -112,8 +112,8 @@ class AgencyOffers:
 class AgencyFeed:
     """Raw files, cleaned files and the offer table, under one folder.
 
-    Each stage handles all its days in one Spark job, and fails if the stage before it has not
-    published one of them.
+    Each stage handles all its days at once, and fails if the stage before it has not published one
+    of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -128,7 +128,7 @@ class AgencyFeed:
 
     def clean(self, days: Days, landed: LandingFolder | None = None) -> None:
         """Replace the days' cleaned files, from the extracted raw files or from landed ones."""
-        self.cleaned.replace(agency.clean((landed or self.raw).read(days)), days)
+        self.cleaned.replace(agency.clean((landed or self.raw).read(days), sift=True), days)
 
     def load(self, communes: DataFrame, days: Days, *, strict: bool = False) -> None:
         """Replace the days' offers. With ``strict``, one invalid value refuses its whole day."""

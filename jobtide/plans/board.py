@@ -14,7 +14,9 @@ from jobtide.sources import formats
 from jobtide.sources.landing import LandingFolder
 from jobtide.sources.store import DatedTable
 
-_STORED_ROWS = formats.parquet_format(BOARD_TABLE | {"lieu": "string", "fingerprint": FINGERPRINT})
+_STORED_ROWS = formats.offer_table_format(
+    BOARD_TABLE | {"lieu": "string", "fingerprint": FINGERPRINT}
+)
 
 
 class BoardOffers:
@@ -74,7 +76,7 @@ class BoardFeed:
 
     def cleaned(self, days: Days, landed: LandingFolder | None = None) -> DataFrame:
         """The cleaned rows of extracted or landed raw files. They are not stored."""
-        return board.clean((landed or self.raw).read(days))
+        return board.clean((landed or self.raw).read(days), sift=True)
 
     def load(self, postal_file: str, days: Days, landed: LandingFolder | None = None) -> None:
         """Clean the raw files, match their places to postcodes and replace the days' offers."""

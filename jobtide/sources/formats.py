@@ -10,7 +10,11 @@ from jobtide import schemas
 from jobtide.schemas import Schema, ddl
 
 # A CSV file whose fields may span lines cannot be split, so its size bounds a reader's task.
-_ROWS_PER_CSV_FILE = 200_000
+ROWS_PER_CSV_FILE = 200_000
+
+# Spark fills a reader's task by compressed bytes plus a fixed cost for each file, so smaller files
+# keep the task's rows few enough to be sorted in memory.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 25_000}
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def csv_format(schema: Schema, *, header: bool, quote: str = '"') -> FileFormat:
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": _ROWS_PER_CSV_FILE,
+        "maxRecordsPerFile": ROWS_PER_CSV_FILE,
     }
     return FileFormat("csv", schema, options)
 
@@ -81,10 +85,15 @@ def parquet_format(schema: Schema) -> FileFormat:
     return FileFormat("parquet", schema)
 
 
+def offer_table_format(schema: Schema) -> FileFormat:
+    """Parquet with a codec that suits tables which are mostly prose."""
+    return parquet_format(schema).with_options(compression="zstd")
+
+
 AGENCY_RESPONSES = json_lines_format(schemas.AGENCY_RESPONSE)
 # Without a header, an unquoted first value could be taken for a byte-order mark.
 AGENCY_RAW = csv_format(schemas.AGENCY_OFFER, header=False, quote="|").with_options(quoteAll=True)
-AGENCY_CLEANED = csv_format(schemas.AGENCY_OFFER, header=True, quote="|")
+AGENCY_CLEANED = csv_format(schemas.AGENCY_OFFER, header=True, quote="|").with_options(**_GZIP)
 AGENCY_LINES = parquet_format({"line_id": "bigint"} | schemas.AGENCY_OFFER)
 BOARD_RESPONSES = json_lines_format(schemas.BOARD_RESPONSE)
 BOARD_RAW = csv_format(schemas.BOARD_OFFER, header=True)

@@ -71,7 +71,8 @@ class LandingFolder:
         if paths[LF]:
             rows = rows.unionByName(self._read(paths[LF], LF))
         if paths[CRLF]:
-            rows = rows.unionByName(read_crlf(self._read, paths[CRLF], list(self.format.schema)))
+            columns, quote = list(self.format.schema), self.format.options["quote"]
+            rows = rows.unionByName(read_crlf(self._read, paths[CRLF], columns, quote))
         return rows
 
     def append(self, rows: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import any_of, blank_to_null
@@ -12,32 +12,33 @@ LF, CRLF = "\n", "\r\n"
 
 
 def read_crlf(
-    read: Callable[[list[str], str], DataFrame], paths: list[str], columns: list[str]
+    read: Callable[[list[str], str], DataFrame], paths: list[str], columns: list[str], quote: str
 ) -> DataFrame:
     """The rows of CR LF files with every value as it was written.
 
     ``read`` takes paths and a line end. Told of CR LF, Spark also turns that pair into LF inside
     values. Told of LF, it leaves values alone but may add the CR to the last. So files with line
-    breaks in values, usually none, are read both ways, and those rows take the best of each.
+    breaks in values, usually none, are read both ways, and those rows take the best of each. Only
+    they are stored, so that each further pass over the result is a plain scan.
     """
     has_break = any_of(F.col(name).contains(LF) for name in columns)
     origin = {"file": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()}
-    rows = materialize(read(paths, CRLF).withColumns(origin))
-    plain = rows.where(~has_break).drop(*origin)
-    unescaped = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    affected = [path for (path,) in rows.where(has_break).select(unescaped).distinct().collect()]
+    rows = read(paths, CRLF)
+    affected = _may_have_breaks(rows.sparkSession, paths, quote)
     if not affected:
-        return plain
+        return rows
 
-    def numbered(of_files: DataFrame) -> DataFrame:
+    def numbered(line_end: str) -> DataFrame:
+        of_files = read(affected, line_end).withColumns(origin)
         in_file = Window.partitionBy("file").orderBy("place")
         return of_files.where(has_break).withColumn("place", F.row_number().over(in_file))
 
     last = F.col(columns[-1])
-    endings = numbered(rows).select(*origin, last.endswith("\r").alias("own_return"))
+    endings = numbered(CRLF).select(*origin, last.endswith("\r").alias("own_return"))
     exact = F.when(F.col("own_return"), last).otherwise(F.regexp_replace(last, r"\r\z", ""))
-    verbatim = numbered(read(affected, LF).withColumns(origin)).join(endings, list(origin))
-    return plain.union(verbatim.withColumn(columns[-1], blank_to_null(exact)).select(plain.columns))
+    verbatim = numbered(LF).join(endings, list(origin))
+    restored = verbatim.withColumn(columns[-1], blank_to_null(exact)).select(rows.columns)
+    return rows.where(~has_break).union(materialize(restored))
 
 
 def csv_record(columns: list[str], quote: str) -> Column:
@@ -49,3 +50,16 @@ def csv_record(columns: list[str], quote: str) -> Column:
         return F.when(value.rlike(rf"[,\{quote}\r\n﻿]"), quoted).otherwise(value)
 
     return F.concat_ws(",", *map(field, columns))
+
+
+def _may_have_breaks(spark: SparkSession, paths: list[str], quote: str) -> list[str]:
+    """The files in which some line has an LF of its own, or is not plainly one whole record.
+
+    They are searched as text, which unlike CSV can be split among tasks.
+    """
+    line, mark = F.col("value"), rf"\{quote}"
+    field = rf"(?:(?:{mark}[^{mark}]*+{mark})++|[^{mark},]*+)"
+    is_whole = ~line.contains(quote) | line.rlike(rf"\A{field}(?:,{field})*+\z")
+    doubtful = spark.read.text(paths, lineSep=CRLF).where(line.contains(LF) | ~is_whole)
+    unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return [path for (path,) in doubtful.select(unescaped).distinct().collect()]
